@@ -148,9 +148,10 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
                       F.col("distinct_values").alias("distinct_count"), "duplicate_rows"))
 
 
-def approx_distinct_counts(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Distinct counts from HyperLogLog++ sketches, exact for small columns.
+def approx_distinct_counts(spark: SparkSession, data_dir: str, lg_k: int = 14) -> DataFrame:
+    """Distinct counts from HyperLogLog sketches, exact for small columns.
 
+    ``lg_k`` = 14 gives a relative standard error near 0.8%.
     One pass builds a sketch per column; only per-task sketches are shuffled,
     never the values.  Columns the
     sketch puts at or below a few hundred values are then counted exactly,
@@ -161,14 +162,20 @@ def approx_distinct_counts(spark: SparkSession, data_dir: str, rsd: float = 0.01
     every = _union([spark.createDataFrame([(n, c) for c in df.columns], "table_name string, column_name string")
                     for n, df in raw.items()])
     sketched = long_df.groupBy("table_name", "column_name").agg(
-        F.approx_count_distinct("value", rsd).alias("approx_distinct"))
-    approx = every.join(sketched, ["table_name", "column_name"], "left").select(
-        "table_name", "column_name", F.coalesce("approx_distinct", F.lit(0)).alias("approx_distinct"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("value", lg_k)).alias("approx_distinct"))
+    # One row per column: the estimates are as small as the schema.
+    est = {(r["table_name"], r["column_name"]): r["approx_distinct"] for r in sketched.collect()}
     small_limit = 400
-    small = approx.where(F.col("approx_distinct") <= small_limit).select("table_name", "column_name")
-    long_small = long_df.join(small, ["table_name", "column_name"], "left_semi")
-    exact = (long_small.select("table_name", "column_name", "value").distinct()
-                       .groupBy("table_name", "column_name").agg(F.count(F.lit(1)).alias("_exact")))
+    small = [k for k, v in est.items() if v <= small_limit]
+    rows = [(n, c, int(est.get((n, c), 0))) for n, df in raw.items() for c in df.columns]
+    approx = spark.createDataFrame(rows, "table_name string, column_name string, approx_distinct bigint")
+    if not small:
+        return approx
+    pick = F.lit(False)
+    for t, c in small:
+        pick = pick | ((F.col("table_name") == t) & (F.col("column_name") == c))
+    exact = (long_df.where(pick).select("table_name", "column_name", "value").distinct()
+                    .groupBy("table_name", "column_name").agg(F.count(F.lit(1)).alias("_exact")))
     return approx.join(exact, ["table_name", "column_name"], "left").select(
         "table_name", "column_name",
         F.coalesce("_exact", "approx_distinct").cast("bigint").alias("approx_distinct"))
