@@ -82,18 +82,29 @@ def order_statistics(vc: DataFrame, by, ranks: DataFrame, value: str = "value",
 
 
 def exact_quantiles(long_df: DataFrame, by, probs, value: str = "value",
-                    buckets: int = QUANTILE_BUCKETS) -> DataFrame:
+                    buckets: int = QUANTILE_BUCKETS, bounded: bool = False) -> DataFrame:
     """Interpolated quantiles per group: (by..., prob, value).
 
     The quantile at ``p`` over n sorted values v_0..v_(n-1) is
     v_f + (pos − f)·(v_(f+1) − v_f) with pos = p·(n − 1), f = floor(pos):
     the linear rule of NumPy, pandas and Spark's ``percentile``.
+
+    ``bounded=True`` is for columns whose distinct values per group are few
+    by construction (whole days, scores, cent prices): Spark's ``percentile``
+    keeps one count per distinct value and answers in one aggregate.  The
+    default bucketed plan suits any column, however many distinct values.
     """
     by = _by(by)
     grouped = bool(by)
     if not grouped:
         long_df = long_df.withColumn(_G, F.lit(0))
         by = [_G]
+    if bounded:
+        ps = [float(p) for p in probs]
+        q = long_df.groupBy(*by).agg(F.percentile(F.col(value), F.array(*[F.lit(p) for p in ps])).alias("_qs"))
+        out = q.select(*by, F.inline(F.arrays_zip(F.array(*[F.lit(p) for p in ps]).alias("prob"),
+                                                  F.col("_qs").alias(value))))
+        return out if grouped else out.drop(_G)
     vc = value_counts(long_df, by, value)
     n = vc.groupBy(*by).agg(F.sum("_c").alias("_n"))
     probs_arr = F.array(*[F.lit(float(p)) for p in probs])
@@ -116,10 +127,11 @@ def exact_quantiles(long_df: DataFrame, by, probs, value: str = "value",
     return out if grouped else out.drop(_G)
 
 
-def quantile_columns(long_df: DataFrame, by, probs: dict[str, float], value: str = "value") -> DataFrame:
+def quantile_columns(long_df: DataFrame, by, probs: dict[str, float], value: str = "value",
+                     bounded: bool = False) -> DataFrame:
     """Quantiles pivoted wide: one row per group, one column per name in ``probs``."""
     by = _by(by)
-    q = exact_quantiles(long_df, by, sorted(set(probs.values())), value)
+    q = exact_quantiles(long_df, by, sorted(set(probs.values())), value, bounded=bounded)
     aggs = [F.max(F.when(F.col("prob") == F.lit(float(p)), F.col(value))).alias(name) for name, p in probs.items()]
     if by:
         return q.groupBy(*by).agg(*aggs)
@@ -261,11 +273,11 @@ def kde(long_df: DataFrame, by, points: int = 200, value: str = "value") -> Data
 
 # ------------------------------------------------------------- box statistics
 
-def box_stats(long_df: DataFrame, by, value: str = "value", k: float = 1.5) -> DataFrame:
+def box_stats(long_df: DataFrame, by, value: str = "value", k: float = 1.5, bounded: bool = False) -> DataFrame:
     """Per group: count, q1, median, q3, whiskers at the furthest values inside
     the 1.5·IQR fences, and the number of values beyond them."""
     by = _by(by)
-    q = quantile_columns(long_df, by, {"q1": 0.25, "median": 0.5, "q3": 0.75}, value)
+    q = quantile_columns(long_df, by, {"q1": 0.25, "median": 0.5, "q3": 0.75}, value, bounded)
     iqr = F.col("q3") - F.col("q1")
     q = q.withColumn("_lf", F.col("q1") - k * iqr).withColumn("_uf", F.col("q3") + k * iqr)
     x = long_df.join(q.select(*by, "_lf", "_uf"), by)
@@ -332,9 +344,9 @@ def correlation_extremes(matrix: DataFrame, top: int = 10) -> DataFrame:
     return strong.unionByName(weak).select("kind", F.col("rank").cast("int"), "col_a", "col_b", "corr")
 
 
-def iqr_fences(long_df: DataFrame, by, k: float = 1.5, value: str = "value") -> DataFrame:
+def iqr_fences(long_df: DataFrame, by, k: float = 1.5, value: str = "value", bounded: bool = False) -> DataFrame:
     """(by..., q1, q3, iqr, lower_fence, upper_fence) per group."""
-    q = quantile_columns(long_df, by, {"q1": 0.25, "q3": 0.75}, value)
+    q = quantile_columns(long_df, by, {"q1": 0.25, "q3": 0.75}, value, bounded)
     iqr = F.col("q3") - F.col("q1")
     return q.select(*_by(by), "q1", "q3", iqr.alias("iqr"), (F.col("q1") - k * iqr).alias("lower_fence"),
                     (F.col("q3") + k * iqr).alias("upper_fence"))

@@ -1,5 +1,9 @@
 """Marketplace analytics: sales, delivery, reviews, sellers and customers.
 
+Quantiles here are of whole days, review scores and cent prices, whose
+distinct values per group are bounded by the calendar span and the price
+list, so they use Spark's exact ``percentile`` (``bounded=True``).
+
 Each job is a function of (spark, data_dir) returning a DataFrame, composed
 from the current-state inputs and the generic operators.  Joins are plain
 equi-joins; Catalyst and adaptive execution choose broadcast or shuffle from
@@ -96,7 +100,7 @@ def review_delay_by_score(spark: SparkSession, data_dir: str) -> DataFrame:
     j = orders_with_reviews(spark, data_dir)
     j = j.where(F.col("review_score").isNotNull() & F.col("days_to_review").isNotNull())
     long_df = j.select("review_score", F.col("days_to_review").cast("double").alias("value"))
-    return _box_output(st.box_stats(long_df, "review_score"), "review_score")
+    return _box_output(st.box_stats(long_df, "review_score", bounded=True), "review_score")
 
 
 # ---------------------------------------------------------------------- sales
@@ -128,7 +132,7 @@ def price_by_category(spark: SparkSession, data_dir: str, top: int = 15) -> Data
     topk = agg.orderBy(F.col("lines").desc(), F.col(key).asc()).limit(top)
     med = st.quantile_columns(
         s.join(topk.select(key), key, "left_semi").select(key, F.col("price").alias("value")),
-        key, {"median_price": 0.5})
+        key, {"median_price": 0.5}, bounded=True)
     ranked = topk.join(med, key).withColumn(
         "rank", F.row_number().over(Window.orderBy(F.col("lines").desc(), F.col(key).asc())))
     return ranked.select(F.col("rank").cast("int"), key, F.col("lines").cast("bigint"), "mean_price",
@@ -142,7 +146,7 @@ def price_distribution(spark: SparkSession, data_dir: str, bins: int = 50) -> Da
     v = lines.join(p, "product_id").select(F.col("price").cast("double").alias("value"))
     h = st.histogram(v, None, bins)
     n = v.agg(F.count(F.lit(1)).alias("_n"))
-    p99 = st.quantile_columns(v, None, {"_p99": 0.99})
+    p99 = st.quantile_columns(v, None, {"_p99": 0.99}, bounded=True)
     out = with_scalars(h, n, p99)
     width = F.col("upper") - F.col("lower")
     return out.select("bin", "lower", "upper", "count",
@@ -196,7 +200,7 @@ def state_delivery_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
                  F.when(F.col(DELIVERED) > F.col(ESTIMATE), 1).otherwise(0).alias("_late"))
     agg = d.groupBy("customer_state").agg(F.count(F.lit(1)).alias("delivered_orders"),
                                           F.avg("_late").alias("late_share"))
-    q = st.quantile_columns(d, "customer_state", {"median_days": 0.5, "p90_days": 0.9})
+    q = st.quantile_columns(d, "customer_state", {"median_days": 0.5, "p90_days": 0.9}, bounded=True)
     return agg.join(q, "customer_state").select(
         "customer_state", "delivered_orders", "median_days", "p90_days", "late_share").orderBy("customer_state")
 
@@ -286,7 +290,7 @@ def _kept_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 def delivery_time_distribution(spark: SparkSession, data_dir: str, bins: int = 30) -> DataFrame:
     v = _kept_deliveries(spark, data_dir).select(F.col("actual_days").cast("double").alias("value"))
     h = st.histogram(v, None, bins)
-    med = st.quantile_columns(v, None, {"median_days": 0.5})
+    med = st.quantile_columns(v, None, {"median_days": 0.5}, bounded=True)
     return (with_scalars(h, med)
              .select("bin", "lower", "upper", "count", "median_days").orderBy("bin"))
 
@@ -326,7 +330,7 @@ def satisfaction_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
 def delivery_delay_by_score(spark: SparkSession, data_dir: str) -> DataFrame:
     f = satisfaction_facts(spark, data_dir)
     long_df = f.select("review_score", F.col("delivery_delay").cast("double").alias("value"))
-    return _box_output(st.box_stats(long_df, "review_score"), "review_score")
+    return _box_output(st.box_stats(long_df, "review_score", bounded=True), "review_score")
 
 
 def delivery_correlations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -59,3 +59,17 @@ def output_root(spark: SparkSession) -> str:
 def run_id() -> str:
     """A fresh, sortable-enough identifier for one run's output folder."""
     return uuid.uuid4().hex[:12]
+
+
+def materialize(df):
+    """Checkpoint ``df`` into the shared checkpoint folder and return the result.
+
+    Cuts the lineage, so later steps that read the result more than once
+    neither re-plan nor re-run it, and a lost executor costs a re-read of
+    the written files rather than a recomputation.
+    """
+    spark = df.sparkSession
+    sc = spark.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(checkpoint_root(spark))
+    return df.checkpoint(eager=True)
