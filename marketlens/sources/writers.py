@@ -1,10 +1,13 @@
 """Table writers whose output is replaced whole or not at all.
 
-A job writes each run to a fresh folder ``<path>/runs/run=<id>`` and, only
-after Spark has committed that write, appends one row naming the run to
+A job writes each run to a fresh folder ``<path>/runs/run=<id>`` (one
+sub-folder per table when several tables change together) and, only after
+Spark has committed those writes, appends one row naming the run to
 ``<path>/commits``.  Readers take the newest committed run, so a job stopped
 half-way leaves the previous result in place and a rerun replaces it whole.
-Nothing is deleted: older runs stay until an operator prunes them.
+A run may carry a tag (a stream's batch id): a replayed batch finds its tag
+already committed and is skipped.  Nothing is deleted: older runs stay until
+an operator prunes them.
 """
 
 from __future__ import annotations
@@ -15,44 +18,73 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+COMMIT_SCHEMA = "run string, format string, tag string, seq long"
+
 
 def _new_run() -> str:
     return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
-def write_committed(df: DataFrame, path: str, fmt: str = "parquet", **options) -> str:
-    """Write ``df`` as a new run of the table at ``path`` and commit it; returns the run id."""
-    spark = df.sparkSession
+def write_committed(df, path: str, fmt: str = "parquet", tag: str | None = None, **options) -> str:
+    """Write ``df`` (or a dict of name → DataFrame) as a new run at ``path`` and commit it."""
     path = path.rstrip("/")
     run = _new_run()
-    (df.write.mode("errorifexists").format(fmt).options(**options)
-       .save(f"{path}/runs/run={run}"))
-    commit = spark.createDataFrame([(run, fmt)], "run string, format string")
+    frames = df if isinstance(df, dict) else {None: df}
+    spark = None
+    for name, frame in frames.items():
+        spark = frame.sparkSession
+        dest = f"{path}/runs/run={run}" + (f"/{name}" if name else "")
+        frame.write.mode("errorifexists").format(fmt).options(**options).save(dest)
+    commit = spark.createDataFrame([(run, fmt, tag, time.time_ns())], COMMIT_SCHEMA)
     commit.coalesce(1).write.mode("append").parquet(f"{path}/commits")
     return run
 
 
-def latest_run(spark: SparkSession, path: str) -> tuple[str, str] | None:
-    path = path.rstrip("/")
+def _commits(spark: SparkSession, path: str):
     try:
-        commits = spark.read.parquet(f"{path}/commits")
+        return spark.read.schema(COMMIT_SCHEMA).parquet(f"{path.rstrip('/')}/commits")
     except Exception:
         return None
+
+
+def latest_run(spark: SparkSession, path: str) -> tuple[str, str] | None:
+    commits = _commits(spark, path)
+    if commits is None:
+        return None
     row = commits.agg(F.max_by(F.struct("run", "format"), "run").alias("r")).first()
     if row is None or row["r"] is None:
         return None
     return row["r"]["run"], row["r"]["format"]
 
 
-def read_committed(spark: SparkSession, path: str, **options) -> DataFrame:
-    """The newest committed run of the table at ``path``."""
+def read_committed(spark: SparkSession, path: str, name: str | None = None, **options) -> DataFrame:
+    """The newest committed run of the table at ``path`` (``name`` for multi-table runs)."""
     got = latest_run(spark, path)
     if got is None:
         raise FileNotFoundError(f"no committed run under {path}")
     run, fmt = got
-    reader = spark.read.format(fmt).options(**options)
-    return reader.load(f"{path.rstrip('/')}/runs/run={run}")
+    dest = f"{path.rstrip('/')}/runs/run={run}" + (f"/{name}" if name else "")
+    return spark.read.format(fmt).options(**options).load(dest)
 
 
 def has_committed(spark: SparkSession, path: str) -> bool:
     return latest_run(spark, path) is not None
+
+
+def committed_tags(spark: SparkSession, path: str) -> set[str]:
+    commits = _commits(spark, path)
+    if commits is None:
+        return set()
+    return {r["tag"] for r in commits.where(F.col("tag").isNotNull()).select("tag").distinct().collect()}
+
+
+def read_all_committed(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Union of the newest run of every tag: an append-only table built from tagged runs."""
+    commits = _commits(spark, path)
+    if commits is None:
+        return spark.createDataFrame([], schema)
+    runs = [r["run"] for r in commits.where(F.col("tag").isNotNull()).groupBy("tag")
+            .agg(F.max("run").alias("run")).collect()]
+    if not runs:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*[f"{path.rstrip('/')}/runs/run={r}" for r in runs])
