@@ -1,0 +1,6 @@
+-- Per seller over distinct line rows: lines, distinct orders, revenue and freight (the order-independent part
+-- of the seller scorecard).
+SELECT seller_id, count(*) AS lines, count(DISTINCT order_id) AS orders, sum(price) AS revenue,
+       sum(freight_value) AS freight
+FROM (SELECT DISTINCT * FROM order_lines)
+GROUP BY seller_id
