@@ -57,7 +57,8 @@ def weekday(ts) -> Column:
 
 def weekday_name(ts, names=WEEKDAY_NAMES) -> Column:
     arr = F.array(*[F.lit(n) for n in names])
-    return F.element_at(arr, (weekday(ts) + 1).cast("int"))
+    wd = weekday(ts)
+    return F.when(wd.isNotNull(), F.element_at(arr, (wd + 1).cast("int")))
 
 
 def is_weekend(ts) -> Column:

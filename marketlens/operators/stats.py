@@ -316,7 +316,9 @@ def correlation_matrix(df: DataFrame, cols: list[str], listwise: bool = False) -
             r = F.try_divide(F.covar_samp(ma, mb), F.stddev_samp(ma) * F.stddev_samp(mb))
             if i == j:
                 r = F.when(r.isNotNull(), F.lit(1.0))
-            aggs.append(F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0)).alias(f"c_{i}_{j}"))
+            # greatest/least skip nulls, so clamp only a present value.
+            clamped = F.when(r.isNotNull(), F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0)))
+            aggs.append(clamped.alias(f"c_{i}_{j}"))
     wide = x.agg(*aggs)
     rows = []
     for i, a in enumerate(cols):
