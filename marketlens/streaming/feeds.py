@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from marketlens.functions.timestamps import SECONDS_PER_DAY, parse_timestamp, year_month
 from marketlens.operators.dedup import last_per_key
 from marketlens.plans import inputs as inp
-from marketlens.session import checkpoint_root, output_root
+from marketlens.session import output_root
 from marketlens.sources import writers as wr
 from marketlens.sources.catalog import FILE_COL, ROW_COL, schema_of
 
@@ -35,9 +35,13 @@ def _slot(data_dir: str) -> str:
 
 
 def default_paths(spark: SparkSession, job: str, data_dir: str) -> tuple[str, str]:
-    """(state/output folder, stream checkpoint folder) for a job over a source folder."""
-    s = _slot(data_dir)
-    return f"{output_root(spark)}/streams/{job}/{s}", f"{checkpoint_root(spark)}/streams/{job}/{s}"
+    """(state/output folder, stream checkpoint folder) for a job over a source folder.
+
+    The stream's checkpoint lives inside its state folder: progress and the
+    state it describes must never be separated.
+    """
+    state = f"{output_root(spark)}/streams/{job}/{_slot(data_dir)}"
+    return state, f"{state}/_progress"
 
 
 def feed_stream(spark: SparkSession, data_dir: str, table: str, files_per_batch: int = 1) -> DataFrame:
@@ -78,7 +82,8 @@ def stream_order_upserts(spark: SparkSession, data_dir: str, state: str | None =
                          checkpoint: str | None = None) -> DataFrame:
     """Keep a current-orders table up to date from the order feed; returns the table."""
     d_state, d_ckpt = default_paths(spark, "order_upserts", data_dir)
-    state, checkpoint = state or d_state, checkpoint or d_ckpt
+    state = state or d_state
+    checkpoint = checkpoint or f"{state}/_progress"
 
     def handle(batch: DataFrame, batch_id: int):
         def apply():
@@ -118,7 +123,8 @@ def stream_daily_orders(spark: SparkSession, data_dir: str, state: str | None =
                         checkpoint: str | None = None) -> DataFrame:
     """Orders per purchase day from the order feed, by each order's latest version."""
     d_state, d_ckpt = default_paths(spark, "daily_orders", data_dir)
-    state, checkpoint = state or d_state, checkpoint or d_ckpt
+    state = state or d_state
+    checkpoint = checkpoint or f"{state}/_progress"
 
     def handle(batch: DataFrame, batch_id: int):
         def apply():
@@ -144,7 +150,8 @@ def stream_review_scores(spark: SparkSession, data_dir: str, state: str | None =
                          checkpoint: str | None = None) -> DataFrame:
     """Running review count and mean score per purchase month from the review feed."""
     d_state, d_ckpt = default_paths(spark, "review_scores", data_dir)
-    state, checkpoint = state or d_state, checkpoint or d_ckpt
+    state = state or d_state
+    checkpoint = checkpoint or f"{state}/_progress"
     keys = ["review_id", "order_id"]
     months = inp.current_orders(spark, data_dir, ["order_purchase_timestamp"]).select(
         "order_id", year_month("order_purchase_timestamp").alias("year_month"))
@@ -202,7 +209,8 @@ def stream_late_orders(spark: SparkSession, data_dir: str, state: str | None = N
                        checkpoint: str | None = None) -> DataFrame:
     """Rows whose purchase time is more than 48 hours before the file's running high mark."""
     d_state, d_ckpt = default_paths(spark, "late_orders", data_dir)
-    state, checkpoint = state or d_state, checkpoint or d_ckpt
+    state = state or d_state
+    checkpoint = checkpoint or f"{state}/_progress"
 
     def handle(batch: DataFrame, batch_id: int):
         def apply():
