@@ -60,7 +60,7 @@ def test_logistic_fit_reaches_the_penalised_optimum(spark):
     df = spark.createDataFrame([(float(a), float(b), float(c), int(t)) for (a, b, c), t in zip(X, y)],
                                "a double, b double, c double, label int")
     x = VectorAssembler(inputCols=["a", "b", "c"], outputCol="features").transform(df)
-    m = md.logistic_regression(C=1.0, max_iter=10000, n_rows=400).fit(x)
+    m = md.logistic_regression(C=1.0, max_iter=10000, n_rows=400, tol=1e-12).fit(x)
     w = np.zeros(4)
     Xb = np.hstack([X, np.ones((400, 1))])
     ys = 2 * y - 1
