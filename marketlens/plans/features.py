@@ -155,13 +155,20 @@ def _stratum_quota(sizes: DataFrame, strata_col: str, test_size: float) -> DataF
     return b.select(strata_col, (F.col("_fl") + F.when(F.col("_ord") <= need, 1).otherwise(0)).alias("_q"))
 
 
-def rank_within(df: DataFrame, group: str, order: str, tie: str, buckets: int = 64) -> DataFrame:
+ROWS_PER_RANK_BUCKET = 1_000_000
+
+
+def rank_within(df: DataFrame, group: str, order: str, tie: str, buckets: int | None = None) -> DataFrame:
     """Add ``_rk``, the zero-based rank by (order, tie) within ``group``.
 
     Rows are spread over hash-range buckets of ``order`` (a 64-bit hash, so
     buckets are even); each bucket is ranked in its own task and shifted by
-    the total of the buckets before it.
+    the total of the buckets before it.  By default there are enough buckets
+    for about a million rows each, so no task ranks more than that.
     """
+    if buckets is None:
+        n = df.count()
+        buckets = max(64, -(-n // ROWS_PER_RANK_BUCKET))
     b = F.floor((F.col(order).cast("double") + 9.223372036854776e18) / (1.8446744073709552e19 / buckets))
     x = df.withColumn("_b", F.least(F.greatest(b.cast("int"), F.lit(0)), F.lit(buckets - 1)))
     tot = x.groupBy(group, "_b").agg(F.count(F.lit(1)).alias("_bc"))
