@@ -88,3 +88,17 @@ def read_all_committed(spark: SparkSession, path: str, schema: str) -> DataFrame
     if not runs:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(*[f"{path.rstrip('/')}/runs/run={r}" for r in runs])
+
+
+def committed_runs(spark: SparkSession, path: str) -> list[tuple[str, str]]:
+    """(tag, run) of the newest run of every tag, ordered by tag as a number."""
+    commits = _commits(spark, path)
+    if commits is None:
+        return []
+    rows = commits.where(F.col("tag").isNotNull()).groupBy("tag").agg(F.max("run").alias("run")).collect()
+    return sorted(((r["tag"], r["run"]) for r in rows), key=lambda t: int(t[0]))
+
+
+def read_run(spark: SparkSession, path: str, run: str, name: str | None = None, fmt: str = "parquet") -> DataFrame:
+    dest = f"{path.rstrip('/')}/runs/run={run}" + (f"/{name}" if name else "")
+    return spark.read.format(fmt).load(dest)

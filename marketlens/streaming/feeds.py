@@ -2,10 +2,11 @@
 
 The order and review exports are read as file streams: each new file is a
 micro-batch, rows keep their file path and row index, and progress is kept in
-the stream's checkpoint.  Each batch is folded into committed state tables
-(see :mod:`marketlens.sources.writers`) tagged with the batch id, so a batch
+the stream's checkpoint.  Each batch commits its changes (see
+:mod:`marketlens.sources.writers`) tagged with the batch id, so a batch
 replayed after a stop is recognised and skipped: restarts neither lose nor
-double-apply rows.
+double-apply rows.  Current tables grow by one delta per batch and are
+compacted periodically, so a batch costs in proportion to its own size.
 
 Counts per day or month are kept incrementally: a batch turns each changed
 order or review into −1 for its old bucket and +1 for its new one, and only
@@ -24,7 +25,7 @@ from marketlens.operators.dedup import last_per_key
 from marketlens.plans import inputs as inp
 from marketlens.session import output_root
 from marketlens.sources import writers as wr
-from marketlens.sources.catalog import FILE_COL, ROW_COL, schema_of
+from marketlens.sources.catalog import FILE_COL, ROW_COL, TABLE_COLUMNS, schema_of
 
 LATE_SECONDS = 2 * SECONDS_PER_DAY
 BLOCK_ROWS = 1 << 20  # rows per block when computing running marks
@@ -67,33 +68,92 @@ def _once(spark, state: str, batch_id: int, fn):
 
 
 # ---------------------------------------------------------------- upserts
-
-def _merge(spark, current: DataFrame | None, latest: DataFrame, keys) -> DataFrame:
-    if current is None:
-        return latest
-    return current.join(latest.select(*keys), keys, "left_anti").unionByName(latest)
+#
+# A current table is kept as a compacted base plus one delta run per batch.
+# A batch writes only its own latest rows (O(batch), not O(table)); readers
+# take, per key, the row of the newest batch over the base and the deltas
+# after it; every COMPACT_EVERY batches the base is rewritten.
+
+COMPACT_EVERY = 16
+SEQ_COL = "_seq"
+
+
+class KeyedState:
+    """Latest row per key over a base run and the delta runs after it."""
+
+    def __init__(self, spark: SparkSession, path: str, keys: list[str]):
+        self.spark, self.path, self.keys = spark, path.rstrip("/"), list(keys)
+
+    def _base(self):
+        runs = wr.committed_runs(self.spark, f"{self.path}/base")
+        return runs[-1] if runs else None
+
+    def _deltas(self, after: int):
+        return [(t, r) for t, r in wr.committed_runs(self.spark, f"{self.path}/delta") if int(t) > after]
+
+    def applied(self, batch_id: int) -> bool:
+        return str(batch_id) in wr.committed_tags(self.spark, f"{self.path}/delta")
+
+    def rows(self, name: str = "rows") -> DataFrame | None:
+        """Current rows with their ordering columns, or None before the first batch."""
+        base = self._base()
+        after = int(base[0]) if base else -1
+        parts = [wr.read_run(self.spark, f"{self.path}/base", base[1], name)] if base else []
+        parts += [wr.read_run(self.spark, f"{self.path}/delta", r, name) for _, r in self._deltas(after)]
+        if not parts:
+            return None
+        u = parts[0]
+        for p in parts[1:]:
+            u = u.unionByName(p)
+        order = F.struct(F.col(SEQ_COL), F.col(FILE_COL), F.col(ROW_COL))
+        payload = [c for c in u.columns if c not in self.keys]
+        picked = u.groupBy(*self.keys).agg(F.max_by(F.struct(*payload), order).alias("_r"))
+        return picked.select(*self.keys, *[F.col("_r")[c].alias(c) for c in payload])
+
+    def latest_side(self, name: str) -> DataFrame | None:
+        """The newest copy of a small side table carried by every run."""
+        base = self._base()
+        after = int(base[0]) if base else -1
+        deltas = self._deltas(after)
+        if deltas:
+            return wr.read_run(self.spark, f"{self.path}/delta", deltas[-1][1], name)
+        return wr.read_run(self.spark, f"{self.path}/base", base[1], name) if base else None
+
+    def commit(self, batch_id: int, latest: DataFrame, sides: dict[str, DataFrame] | None = None):
+        """Write the batch's latest rows (and side tables); compact when due."""
+        frames = {"rows": latest.withColumn(SEQ_COL, F.lit(int(batch_id)).cast("bigint"))}
+        frames.update(sides or {})
+        wr.write_committed(frames, f"{self.path}/delta", tag=str(batch_id))
+        if (batch_id + 1) % COMPACT_EVERY == 0:
+            base = {"rows": self.rows()}
+            for k in (sides or {}):
+                base[k] = self.latest_side(k)
+            wr.write_committed(base, f"{self.path}/base", tag=str(batch_id))
 
 
 def _current(spark, state: str, name: str):
     return wr.read_committed(spark, state, name) if wr.has_committed(spark, state) else None
 
 
+def _public(df: DataFrame) -> DataFrame:
+    return df.drop(SEQ_COL, FILE_COL, ROW_COL)
+
+
 def stream_order_upserts(spark: SparkSession, data_dir: str, state: str | None = None,
                          checkpoint: str | None = None) -> DataFrame:
     """Keep a current-orders table up to date from the order feed; returns the table."""
     d_state, d_ckpt = default_paths(spark, "order_upserts", data_dir)
     state = state or d_state
     checkpoint = checkpoint or f"{state}/_progress"
+    ks = KeyedState(spark, state, ["order_id"])
 
     def handle(batch: DataFrame, batch_id: int):
-        def apply():
-            latest = last_per_key(batch, "order_id")
-            merged = _merge(spark, _current(spark, state, "orders"), latest, ["order_id"])
-            wr.write_committed({"orders": merged}, state, tag=str(batch_id))
-        _once(spark, state, batch_id, apply)
+        if not ks.applied(batch_id):
+            ks.commit(batch_id, last_per_key(batch, "order_id", keep_order=True))
 
     run_stream(feed_stream(spark, data_dir, "market_orders"), handle, checkpoint)
-    return wr.read_committed(spark, state, "orders")
+    cols = [c for c, _ in TABLE_COLUMNS["market_orders"]]
+    return _public(ks.rows()).select(*cols)
 
 
 def _bucket_deltas(old: DataFrame, new: DataFrame, bucket: str, measures: list[str]) -> DataFrame:
@@ -125,25 +185,26 @@ def stream_daily_orders(spark: SparkSession, data_dir: str, state: str | None =
     d_state, d_ckpt = default_paths(spark, "daily_orders", data_dir)
     state = state or d_state
     checkpoint = checkpoint or f"{state}/_progress"
+    ks = KeyedState(spark, state, ["order_id"])
 
     def handle(batch: DataFrame, batch_id: int):
-        def apply():
-            latest = last_per_key(batch.select("order_id", "order_purchase_timestamp", FILE_COL, ROW_COL),
-                                  "order_id").withColumn(
-                "purchase_date", F.to_date(parse_timestamp("order_purchase_timestamp")))
-            cur = _current(spark, state, "orders")
-            cur_days = _current(spark, state, "days")
-            old = (cur.join(latest.select("order_id"), "order_id") if cur is not None
-                   else latest.limit(0)).select("purchase_date")
-            deltas = _bucket_deltas(old, latest.select("purchase_date"), "purchase_date", [])
-            days = _apply_deltas(cur_days, deltas, "purchase_date", "orders", {})
-            merged = _merge(spark, cur, latest.select("order_id", "order_purchase_timestamp", "purchase_date"),
-                            ["order_id"])
-            wr.write_committed({"orders": merged, "days": days}, state, tag=str(batch_id))
-        _once(spark, state, batch_id, apply)
+        if ks.applied(batch_id):
+            return
+        latest = last_per_key(batch.select("order_id", "order_purchase_timestamp", FILE_COL, ROW_COL),
+                              "order_id", keep_order=True).withColumn(
+            "purchase_date", F.to_date(parse_timestamp("order_purchase_timestamp")))
+        cur = ks.rows()
+        old = (cur.join(latest.select("order_id"), "order_id") if cur is not None
+               else latest.limit(0)).select("purchase_date")
+        deltas = _bucket_deltas(old, latest.select("purchase_date"), "purchase_date", [])
+        days = _apply_deltas(ks.latest_side("days"), deltas, "purchase_date", "orders", {})
+        ks.commit(batch_id, latest.select("order_id", "purchase_date", FILE_COL, ROW_COL), {"days": days})
 
     run_stream(feed_stream(spark, data_dir, "market_orders"), handle, checkpoint)
-    return wr.read_committed(spark, state, "days").select("purchase_date", F.col("orders").cast("bigint"))
+    days = ks.latest_side("days")
+    if days is None:
+        return spark.createDataFrame([], "purchase_date date, orders bigint")
+    return days.select("purchase_date", F.col("orders").cast("bigint"))
 
 
 def stream_review_scores(spark: SparkSession, data_dir: str, state: str | None = None,
@@ -153,27 +214,28 @@ def stream_review_scores(spark: SparkSession, data_dir: str, state: str | None =
     state = state or d_state
     checkpoint = checkpoint or f"{state}/_progress"
     keys = ["review_id", "order_id"]
+    ks = KeyedState(spark, state, keys)
     months = inp.current_orders(spark, data_dir, ["order_purchase_timestamp"]).select(
         "order_id", year_month("order_purchase_timestamp").alias("year_month"))
 
+    def scored(df):
+        return (df.where(F.col("review_score").isNotNull()).join(months, "order_id")
+                  .select("year_month", F.col("review_score").cast("double").alias("score")))
+
     def handle(batch: DataFrame, batch_id: int):
-        def apply():
-            latest = last_per_key(batch.select(*keys, "review_score", FILE_COL, ROW_COL), keys)
-            cur = _current(spark, state, "reviews")
-            cur_months = _current(spark, state, "months")
-            old = cur.join(latest.select(*keys), keys) if cur is not None else latest.limit(0)
-
-            def scored(df):
-                return (df.where(F.col("review_score").isNotNull()).join(months, "order_id")
-                          .select("year_month", F.col("review_score").cast("double").alias("score")))
-            deltas = _bucket_deltas(scored(old), scored(latest), "year_month", ["score"])
-            table = _apply_deltas(cur_months, deltas, "year_month", "reviews", {"score": "score_sum"})
-            merged = _merge(spark, cur, latest.select(*keys, "review_score"), keys)
-            wr.write_committed({"reviews": merged, "months": table}, state, tag=str(batch_id))
-        _once(spark, state, batch_id, apply)
+        if ks.applied(batch_id):
+            return
+        latest = last_per_key(batch.select(*keys, "review_score", FILE_COL, ROW_COL), keys, keep_order=True)
+        cur = ks.rows()
+        old = cur.join(latest.select(*keys), keys) if cur is not None else latest.limit(0)
+        deltas = _bucket_deltas(scored(old), scored(latest), "year_month", ["score"])
+        table = _apply_deltas(ks.latest_side("months"), deltas, "year_month", "reviews", {"score": "score_sum"})
+        ks.commit(batch_id, latest, {"months": table})
 
     run_stream(feed_stream(spark, data_dir, "order_reviews"), handle, checkpoint)
-    m = wr.read_committed(spark, state, "months")
+    m = ks.latest_side("months")
+    if m is None:
+        return spark.createDataFrame([], "year_month string, reviews bigint, mean_score double")
     return m.select("year_month", F.col("reviews").cast("bigint"),
                     (F.col("score_sum") / F.col("reviews")).alias("mean_score"))
 

@@ -57,3 +57,26 @@ def test_stream_late_orders_match_running_mark(spark, data_root, scratch):
     late = p.notna() & ((mark - p).dt.total_seconds() > 172800)
     assert len(got) == int(late.sum())
     assert sorted(got.lateness_seconds) == sorted((mark - p)[late].dt.total_seconds().astype(int))
+
+
+def test_streams_over_several_arriving_files_with_compaction(spark, data_root, scratch, monkeypatch):
+    raw = brute.read(f"{data_root}/odd", "market_orders")
+    feed = scratch + "/feed"
+    import os
+    import time
+    os.makedirs(feed)
+    monkeypatch.setattr(feeds, "COMPACT_EVERY", 2)
+    parts = [raw[j * 900:(j + 1) * 900] for j in range(4)]
+    seen = []
+    for i, part in enumerate(parts):
+        part.to_parquet(f"{feed}/market_orders_{i}.parquet", index=False)
+        time.sleep(1.1)
+        seen.append(part)
+        got = feeds.stream_order_upserts(spark, feed, scratch + "/s", scratch + "/c").toPandas()
+        days = feeds.stream_daily_orders(spark, feed, scratch + "/d", scratch + "/dc").toPandas()
+        want = pd.concat(seen).groupby("order_id").tail(1)
+        key = "order_id"
+        pd.testing.assert_frame_equal(got.sort_values(key).reset_index(drop=True)[want.columns],
+                                      want.sort_values(key).reset_index(drop=True))
+        p = brute.parse(want.order_purchase_timestamp).dropna()
+        assert dict(zip(days.purchase_date, days.orders)) == dict(p.dt.date.value_counts())
