@@ -226,16 +226,22 @@ def merge_current(spark: SparkSession, feed: DataFrame, keys: list[str], target:
     return wr.read_committed(spark, target)
 
 
+def _source_slot(data_dir: str) -> str:
+    """A stable folder name per source folder, so feeds from different sources never mix."""
+    import hashlib
+    return hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
+
+
 def upsert_orders(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Merge the order feed into the persistent current-orders table (every column as text)."""
-    target = target or output_root(spark) + "/current_orders"
+    target = target or f"{output_root(spark)}/current_orders/{_source_slot(data_dir)}"
     feed = read_table(spark, data_dir, "market_orders", ordered=True)
     return merge_current(spark, feed, ["order_id"], target)
 
 
 def merge_reviews(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Merge review versions into the persistent current-reviews table by (review_id, order_id)."""
-    target = target or output_root(spark) + "/current_reviews"
+    target = target or f"{output_root(spark)}/current_reviews/{_source_slot(data_dir)}"
     feed = read_table(spark, data_dir, "order_reviews", ordered=True)
     return merge_current(spark, feed, ["review_id", "order_id"], target)
 

@@ -198,6 +198,15 @@ def describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
         cv.alias("cv_percent"))
 
 
+def write_numeric_summaries(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    """Write one statistics table per source table (rows: its numeric columns); returns the summary."""
+    from marketlens.sources import writers as wr
+    summary = describe_numeric(spark, data_dir).cache()
+    for name in NUMERIC_TABLES:
+        wr.write_committed(summary.where(F.col("table_name") == name).drop("table_name"), f"{out_dir}/{name}")
+    return summary
+
+
 QUANTILE_PROBS = [0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99]
 
 
