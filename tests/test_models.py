@@ -97,3 +97,14 @@ def test_scaler_uses_training_rows_only(spark):
     const = prep.fit_scaler(spark.createDataFrame([(5.0,), (5.0,)], "x double"), ["x"])["x"]
     assert const["scale"] == 1.0
     assert F is not None
+
+
+def test_categorical_mode_fill_and_one_hot(spark):
+    from marketlens.ml import prep
+    train = spark.createDataFrame([("b", 1.0), ("a", 2.0), ("b", 3.0), ("a", 4.0), (None, 5.0)], "s string, x double")
+    p = prep.fit_categorical(train, ["s"])
+    assert p["s"] == {"fill_value": "a", "categories": ["a", "b"]}
+    test = spark.createDataFrame([("b", 1.0), ("z", 2.0), (None, 3.0)], "s string, x double")
+    num = prep.fit_scaler(train, ["x"])
+    rows = prep.apply_preprocessor(test, num, ["x"], p, ["s"], ["s"]).collect()
+    assert [list(r.features)[1:] for r in rows] == [[0.0, 1.0], [0.0, 0.0], [1.0, 0.0]]
