@@ -1,11 +1,10 @@
 """The order feature table and the labels, splits and folds the model jobs use.
 
 One row per order that has a line, built from current orders, deduplicated
-lines, first product listings and current reviews.  Lines are joined to every
-review of their order before aggregating, so an order with two reviews counts
-each line twice in ``price`` and ``items_count``; the model jobs were fitted on
-features built this way.  ``fanout=False`` aggregates lines and reviews
-separately and gives true totals.
+lines, first product listings and current reviews.  Totals follow a join of
+every line to every review of its order, so an order with two reviews counts
+each line twice in ``price`` and ``items_count``; the model jobs were fitted
+on features defined this way.  ``fanout=False`` gives true totals.
 
 Splits and folds are reproducible from a seed and the order ids alone: each
 order gets a rank from ``xxhash64(seed, salt, order_id)``, never from row
@@ -54,7 +53,15 @@ def fill_with_median(df: DataFrame, cols: list[str], bounded: bool = True) -> tu
 
 
 def order_features(spark: SparkSession, data_dir: str, fanout: bool = True, fill: bool = True) -> DataFrame:
-    """One feature row per order with at least one line (see the module notes)."""
+    """One feature row per order with at least one line (see the module notes).
+
+    The line-by-review fan-out is computed without materialising it: an
+    order with n lines and r reviews contributes every line r times and
+    every review n times, so sums over the fanned-out rows are r × the line
+    sums, counts are n × max(r, 1), and means are unchanged.  Lines and
+    reviews are aggregated per order first and meet only as one row each,
+    and every join is on ``order_id``, so one partitioning serves them all.
+    """
     o = inp.current_orders(spark, data_dir, [PURCHASE, DELIVERED, ESTIMATE])
     lines = inp.order_lines(spark, data_dir).select("order_id", "product_id", "price", "freight_value")
     prods = inp.first_products(spark, data_dir, SIZE_MEASURES)
@@ -63,32 +70,20 @@ def order_features(spark: SparkSession, data_dir: str, fanout: bool = True, fill
     est = ts.days_between(ESTIMATE, PURCHASE)
     odf = o.select("order_id", PURCHASE, dt.alias("delivery_time"), est.alias("estimated_delivery_time"),
                    (est - dt).alias("delivery_diff"))
-    lp = odf.join(lines, "order_id").join(prods, "product_id", "left")
-    r = rev.select("order_id", "review_score", "review_creation_date")
-    if fanout:
-        j = lp.join(r, "order_id", "left").withColumn(
-            "review_delay", ts.days_between("review_creation_date", PURCHASE))
-        agg = j.groupBy("order_id").agg(
-            F.max("delivery_time").alias("delivery_time"),
-            F.max("estimated_delivery_time").alias("estimated_delivery_time"),
-            F.max("delivery_diff").alias("delivery_diff"),
-            F.avg("review_score").alias("review_score"), F.avg("review_delay").alias("review_delay"),
-            F.sum("price").alias("price"), F.avg("freight_value").alias("freight_value"),
-            *[F.avg(c).alias(c) for c in SIZE_MEASURES],
-            F.count(F.lit(1)).alias("items_count"))
-    else:
-        la = lp.groupBy("order_id").agg(
-            F.max("delivery_time").alias("delivery_time"),
-            F.max("estimated_delivery_time").alias("estimated_delivery_time"),
-            F.max("delivery_diff").alias("delivery_diff"), F.max(PURCHASE).alias(PURCHASE),
-            F.sum("price").alias("price"), F.avg("freight_value").alias("freight_value"),
-            *[F.avg(c).alias(c) for c in SIZE_MEASURES], F.count(F.lit(1)).alias("items_count"))
-        ra = r.groupBy("order_id").agg(F.avg("review_score").alias("review_score"),
-                                       F.collect_list("review_creation_date").alias("_rc"))
-        agg = la.join(ra, "order_id", "left").withColumn(
-            "review_delay", F.aggregate(F.transform("_rc", lambda c: ts.days_between(c, F.col(PURCHASE))
-                                                    .cast("double")), F.lit(0.0), lambda a, b: a + b)
-            / F.size("_rc"))
+    per_line = lines.join(prods, "product_id", "left")
+    la = per_line.groupBy("order_id").agg(
+        F.count(F.lit(1)).alias("_n"), F.sum("price").alias("_price"), F.avg("freight_value").alias("freight_value"),
+        *[F.avg(c).alias(c) for c in SIZE_MEASURES])
+    ra = (rev.join(odf.select("order_id", PURCHASE), "order_id")
+             .withColumn("_delay", ts.days_between("review_creation_date", PURCHASE))
+             .groupBy("order_id").agg(F.count(F.lit(1)).alias("_r"), F.avg("review_score").alias("review_score"),
+                                      F.avg("_delay").alias("review_delay")))
+    j = odf.join(la, "order_id").join(ra, "order_id", "left")
+    mult = F.greatest(F.coalesce(F.col("_r"), F.lit(0)), F.lit(1)) if fanout else F.lit(1)
+    agg = j.select("order_id", "delivery_time", "estimated_delivery_time", "delivery_diff",
+                   F.col("review_score").cast("double"), F.col("review_delay").cast("double"),
+                   (F.col("_price") * mult).alias("price"), "freight_value", *SIZE_MEASURES,
+                   (F.col("_n") * mult).cast("bigint").alias("items_count"))
     agg = agg.select(*FEATURE_COLUMNS)
     if fill:
         # The medians need the whole aggregate first; checkpointing it in the

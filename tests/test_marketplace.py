@@ -88,3 +88,12 @@ def test_results_do_not_depend_on_partitioning(spark, data_root):
     spark.conf.set("spark.sql.shuffle.partitions", "8")
     b = _sorted(marketplace.state_delivery_quantiles(spark, d).toPandas(), "customer_state")
     pd.testing.assert_frame_equal(a, b)
+
+
+def test_order_features_without_fanout_give_true_totals(spark, data_root):
+    d = f"{data_root}/odd"
+    got = features.order_features(spark, d, fanout=False).toPandas().set_index("order_id").sort_index()
+    lines = brute.read(d, "order_lines").drop_duplicates()
+    o = brute.current_orders(d)[["order_id"]]
+    want = lines.merge(o, on="order_id").groupby("order_id").agg(price=("price", "sum"), n=("price", "size"))
+    assert np.allclose(got.price, want.price.sort_index()) and (got.items_count == want.n.sort_index()).all()
