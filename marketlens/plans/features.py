@@ -13,8 +13,6 @@ order or partitioning.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -120,7 +118,6 @@ def assign_holdout(df: DataFrame, key: str, test_size: float = 0.2, seed: int =
     key inside each stratum; ranks are computed per hash-range bucket with a
     broadcast of cumulative bucket totals, so no stratum is sorted in one task.
     """
-    strata = [stratify] if stratify else []
     x = df.withColumn("_h", hash_rank_key(key, seed, salt))
     if not stratify:
         x = x.withColumn("_s", F.lit(0))
@@ -132,8 +129,7 @@ def assign_holdout(df: DataFrame, key: str, test_size: float = 0.2, seed: int =
     quota = _stratum_quota(sizes, strata_col, test_size)
     out = ranked.join(quota, strata_col).withColumn(
         "split", F.when(F.col("_rk") < F.col("_q"), F.lit("test")).otherwise(F.lit("train")))
-    keep = [c for c in df.columns] + ["split"]
-    return out.select(*keep) if strata else out.select(*keep)
+    return out.select(*df.columns, "split")
 
 
 def _stratum_quota(sizes: DataFrame, strata_col: str, test_size: float) -> DataFrame:
@@ -204,7 +200,3 @@ def feature_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     nb = rs_long.groupBy("column_name").agg(F.count_distinct("value").alias("_nb"))
     rs = st.histogram(rs_long, "column_name", nb)
     return dt.unionByName(rs).select(F.col("column_name").alias("feature"), "bin", "lower", "upper", "count")
-
-
-def ceil_frac(n: int, frac: float) -> int:
-    return int(math.ceil(n * frac))
