@@ -366,3 +366,26 @@ def order_lines_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     j = o.join(lines, "order_id").join(p, "product_id", "left").join(r, "order_id", "left")
     return j.select("order_id", "order_item_id", "product_id", "price", "freight_value", "product_weight_g",
                     "review_id", "review_score")
+
+
+def order_cohort_retention(spark: SparkSession, data_dir: str, windows=(90, 180, 365)) -> DataFrame:
+    """Per first-purchase month: persons, and the share who order again within each window.
+
+    A person (customer_unique_id) spans their customer records.  Their first
+    purchase is their earliest valid purchase time; "again" is the earliest
+    purchase strictly after it.  Two grouped aggregates (first, then next
+    after first) keep every step a map-side-combined aggregate, however many
+    orders one person holds.
+    """
+    o = inp.current_orders(spark, data_dir, ["customer_id", PURCHASE]).where(F.col(PURCHASE).isNotNull())
+    c = inp.first_customers(spark, data_dir, ["customer_unique_id"])
+    p = o.join(c, "customer_id").select("customer_unique_id", PURCHASE)
+    first = p.groupBy("customer_unique_id").agg(F.min(PURCHASE).alias("_first"))
+    nxt = (p.join(first, "customer_unique_id").where(F.col(PURCHASE) > F.col("_first"))
+            .groupBy("customer_unique_id").agg(F.min(PURCHASE).alias("_next")))
+    per = first.join(nxt, "customer_unique_id", "left")
+    gap = ts.seconds_between("_next", "_first")
+    aggs = [F.count(F.lit(1)).alias("persons")]
+    for w in windows:
+        aggs.append(F.avg(F.when(gap <= w * ts.SECONDS_PER_DAY, 1.0).otherwise(0.0)).alias(f"retained_{w}d"))
+    return per.groupBy(ts.year_month("_first").alias("cohort_month")).agg(*aggs).orderBy("cohort_month")

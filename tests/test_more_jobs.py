@@ -141,3 +141,22 @@ def test_top_customer_states_and_facts(spark, data_root):
     assert list(top.customer_state) == list(want.customer_state) and list(top.orders) == list(want.order_id)
     facts = marketplace.satisfaction_facts(spark, d).toPandas()
     assert facts.isna().sum().sum() == 0
+
+
+def test_order_cohort_retention(spark, data_root):
+    d = _d(data_root)
+    got = marketplace.order_cohort_retention(spark, d).toPandas().set_index("cohort_month")
+    c = brute.read(d, "customers").groupby("customer_id").head(1)
+    j = brute.current_orders(d).merge(c, on="customer_id").dropna(subset=["order_purchase_timestamp"])
+    rows = []
+    for person, g in j.groupby("customer_unique_id"):
+        t = g.order_purchase_timestamp.sort_values()
+        first = t.iloc[0]
+        later = t[t > first]
+        gap = (later.iloc[0] - first).total_seconds() if len(later) else None
+        rows.append((first.strftime("%Y-%m"), gap))
+    b = pd.DataFrame(rows, columns=["m", "gap"])
+    want = b.groupby("m").agg(persons=("gap", "size"),
+                              r90=("gap", lambda s: (s.fillna(1e18) <= 90 * 86400).mean()))
+    assert list(got.index) == list(want.index) and list(got.persons) == list(want.persons)
+    assert np.allclose(got.retained_90d, want.r90)
