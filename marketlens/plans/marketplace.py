@@ -389,3 +389,29 @@ def order_cohort_retention(spark: SparkSession, data_dir: str, windows=(90, 180,
     for w in windows:
         aggs.append(F.avg(F.when(gap <= w * ts.SECONDS_PER_DAY, 1.0).otherwise(0.0)).alias(f"retained_{w}d"))
     return per.groupBy(ts.year_month("_first").alias("cohort_month")).agg(*aggs).orderBy("cohort_month")
+
+
+def seller_delivery_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per seller: how often lines reach the carrier after their shipping limit, and
+    how often the customer then gets the order after the estimate.
+
+    Lines (repeats removed) of current orders with a valid hand-over time and
+    shipping limit.  late_handover_share is the share of such lines handed
+    over after the limit; late_delivery_after_late_handover and
+    late_delivery_after_on_time_handover are the shares of those lines whose
+    order was delivered after its estimate (undelivered lines left out of
+    both), null when the seller has no such line.
+    """
+    lines = inp.order_lines(spark, data_dir).select(
+        "order_id", "seller_id", ts.parse_timestamp("shipping_limit_date").alias("_limit"))
+    o = inp.current_orders(spark, data_dir, ["order_delivered_carrier_date", DELIVERED, ESTIMATE])
+    j = lines.join(o, "order_id").where(F.col("_limit").isNotNull()
+                                        & F.col("order_delivered_carrier_date").isNotNull())
+    late_hand = F.col("order_delivered_carrier_date") > F.col("_limit")
+    delivered = F.col(DELIVERED).isNotNull()
+    late_dlv = F.when(delivered, (F.col(DELIVERED) > F.coalesce(F.col(ESTIMATE), F.col(DELIVERED))).cast("double"))
+    return j.groupBy("seller_id").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.avg(late_hand.cast("double")).alias("late_handover_share"),
+        F.avg(F.when(late_hand, late_dlv)).alias("late_delivery_after_late_handover"),
+        F.avg(F.when(~late_hand, late_dlv)).alias("late_delivery_after_on_time_handover"))

@@ -160,3 +160,18 @@ def test_order_cohort_retention(spark, data_root):
                               r90=("gap", lambda s: (s.fillna(1e18) <= 90 * 86400).mean()))
     assert list(got.index) == list(want.index) and list(got.persons) == list(want.persons)
     assert np.allclose(got.retained_90d, want.r90)
+
+
+def test_seller_delivery_reliability(spark, data_root):
+    d = _d(data_root)
+    got = marketplace.seller_delivery_reliability(spark, d).toPandas().set_index("seller_id").sort_index()
+    lines = brute.read(d, "order_lines").drop_duplicates()
+    lines["lim"] = brute.parse(lines.shipping_limit_date)
+    o = brute.read(d, "market_orders").groupby("order_id").tail(1).copy()
+    for c in ["order_delivered_carrier_date", "order_delivered_customer_date", "order_estimated_delivery_date"]:
+        o[c] = brute.parse(o[c])
+    j = lines.merge(o, on="order_id").dropna(subset=["lim", "order_delivered_carrier_date"])
+    j["lh"] = (j.order_delivered_carrier_date > j.lim).astype(float)
+    g = j.groupby("seller_id")
+    assert (got.lines == g.size().sort_index()).all()
+    assert np.allclose(got.late_handover_share, g.lh.mean().sort_index())
