@@ -415,3 +415,22 @@ def seller_delivery_reliability(spark: SparkSession, data_dir: str) -> DataFrame
         F.avg(late_hand.cast("double")).alias("late_handover_share"),
         F.avg(F.when(late_hand, late_dlv)).alias("late_delivery_after_late_handover"),
         F.avg(F.when(~late_hand, late_dlv)).alias("late_delivery_after_on_time_handover"))
+
+
+def review_text_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per review score over current reviews: reviews, share with a comment message,
+    and the median and 90th percentile of message length in characters.
+
+    Lengths are of whole messages (line breaks, accents and emoji included,
+    counted as characters); whole-number lengths keep the exact percentile to
+    one count per distinct length.
+    """
+    r = inp.current_reviews(spark, data_dir, ["review_score", "review_comment_message"], parse=False)
+    r = r.where(F.col("review_score").isNotNull())
+    base = r.groupBy("review_score").agg(
+        F.count(F.lit(1)).alias("reviews"),
+        F.avg(F.col("review_comment_message").isNotNull().cast("double")).alias("comment_share"))
+    lengths = r.where(F.col("review_comment_message").isNotNull()).select(
+        "review_score", F.char_length("review_comment_message").cast("double").alias("value"))
+    q = st.quantile_columns(lengths, "review_score", {"median_length": 0.5, "p90_length": 0.9}, bounded=True)
+    return base.join(q, "review_score", "left").orderBy("review_score")

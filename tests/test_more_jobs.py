@@ -175,3 +175,15 @@ def test_seller_delivery_reliability(spark, data_root):
     g = j.groupby("seller_id")
     assert (got.lines == g.size().sort_index()).all()
     assert np.allclose(got.late_handover_share, g.lh.mean().sort_index())
+
+
+def test_review_text_stats(spark, data_root):
+    d = _d(data_root)
+    got = marketplace.review_text_stats(spark, d).toPandas().set_index("review_score")
+    r = brute.read(d, "order_reviews").groupby(["review_id", "order_id"]).tail(1).dropna(subset=["review_score"])
+    for s, g in r.groupby("review_score"):
+        msg = g.review_comment_message.dropna()
+        row = got.loc[int(s)]
+        assert row.reviews == len(g) and np.isclose(row.comment_share, len(msg) / len(g))
+        if len(msg):
+            assert row.median_length == msg.str.len().quantile(0.5)
