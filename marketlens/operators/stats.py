@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions.timestamps import percent
+from marketlens.session import materialize
 
 QUANTILE_BUCKETS = 1024
 _G = "_grp"  # placeholder group column for ungrouped inputs
@@ -99,13 +100,25 @@ def exact_quantiles(long_df: DataFrame, by, probs, value: str = "value",
     if not grouped:
         long_df = long_df.withColumn(_G, F.lit(0))
         by = [_G]
+    if not bounded:
+        # The value counts feed several branches (sizes, ranges, bucket totals,
+        # the sorted buckets): checkpointing them once means the source is read
+        # once, and every branch reads the much smaller (value, count) table.
+        out = quantiles_from_counts(materialize(value_counts(long_df, by, value)), by, probs, value, buckets)
+        return out if grouped else out.drop(_G)
     if bounded:
         ps = [float(p) for p in probs]
         q = long_df.groupBy(*by).agg(F.percentile(F.col(value), F.array(*[F.lit(p) for p in ps])).alias("_qs"))
         out = q.select(*by, F.inline(F.arrays_zip(F.array(*[F.lit(p) for p in ps]).alias("prob"),
                                                   F.col("_qs").alias(value))))
         return out if grouped else out.drop(_G)
-    vc = value_counts(long_df, by, value)
+    raise AssertionError("unreachable")
+
+
+def quantiles_from_counts(vc: DataFrame, by, probs, value: str = "value",
+                          buckets: int = QUANTILE_BUCKETS) -> DataFrame:
+    """Interpolated quantiles from (by..., value, _c) value counts: (by..., prob, value)."""
+    by = _by(by)
     n = vc.groupBy(*by).agg(F.sum("_c").alias("_n"))
     probs_arr = F.array(*[F.lit(float(p)) for p in probs])
     t = (n.select(*by, "_n", F.explode(probs_arr).alias("prob"))
@@ -123,8 +136,7 @@ def exact_quantiles(long_df: DataFrame, by, probs, value: str = "value",
         F.max(F.when(F.col("_which") == 1, F.col(value))).alias("_v1"))
     frac = F.col("_pos") - F.col("_k0")
     val = F.when(frac == 0, F.col("_v0")).otherwise(F.col("_v0") + frac * (F.col("_v1") - F.col("_v0")))
-    out = res.select(*by, "prob", val.alias(value))
-    return out if grouped else out.drop(_G)
+    return res.select(*by, "prob", val.alias(value))
 
 
 def quantile_columns(long_df: DataFrame, by, probs: dict[str, float], value: str = "value",

@@ -238,18 +238,29 @@ def approx_quantiles(spark: SparkSession, data_dir: str, rel_error: float = 0.00
 
 
 def iqr_outliers(spark: SparkSession, data_dir: str, k: float = 1.5) -> DataFrame:
-    """Numeric columns with values beyond the 1.5·IQR fences: count, share of all rows, fences."""
-    long_df = numeric_long(spark, data_dir)
+    """Numeric columns with values beyond the 1.5·IQR fences: count, share of all rows, fences.
+
+    Everything after one pass over the tables works on the checkpointed
+    (table, column, value, count) table: quartiles, fences, outlier counts,
+    minimum and maximum.
+    """
+    from marketlens.session import materialize
     keys = ["table_name", "column_name"]
-    fences = st.iqr_fences(long_df, keys, k)
-    x = long_df.join(fences, keys)
+    vc = materialize(st.value_counts(numeric_long(spark, data_dir), keys))
+    q = st.quantiles_from_counts(vc, keys, [0.25, 0.75])
+    qq = q.groupBy(*keys).agg(F.max(F.when(F.col("prob") == 0.25, F.col("value"))).alias("q1"),
+                              F.max(F.when(F.col("prob") == 0.75, F.col("value"))).alias("q3"))
+    iqr = F.col("q3") - F.col("q1")
+    fences = qq.select(*keys, iqr.alias("iqr"), (F.col("q1") - k * iqr).alias("lower_fence"),
+                       (F.col("q3") + k * iqr).alias("upper_fence"))
     v = F.col("value")
-    agg = x.groupBy(*keys).agg(
-        F.count_if((v < F.col("lower_fence")) | (v > F.col("upper_fence"))).alias("outlier_count"),
-        F.min(v).alias("min"), F.max(v).alias("max"))
+    out = vc.join(fences, keys).groupBy(*keys, "iqr", "lower_fence", "upper_fence").agg(
+        F.sum(F.when((v < F.col("lower_fence")) | (v > F.col("upper_fence")), F.col("_c")).otherwise(0))
+        .alias("outlier_count"), F.min(v).alias("min"), F.max(v).alias("max"))
     rows = _row_counts(spark, data_dir, NUMERIC_TABLES)
-    return (agg.where(F.col("outlier_count") > 0).join(fences, keys).join(rows, "table_name")
-               .select(*keys, "outlier_count", percent("outlier_count", "row_count").alias("outlier_percent"),
+    return (out.where(F.col("outlier_count") > 0).join(rows, "table_name")
+               .select(*keys, F.col("outlier_count").cast("bigint"),
+                       percent("outlier_count", "row_count").alias("outlier_percent"),
                        "min", "max", "iqr", "lower_fence", "upper_fence"))
 
 

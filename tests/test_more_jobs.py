@@ -187,3 +187,23 @@ def test_review_text_stats(spark, data_root):
         assert row.reviews == len(g) and np.isclose(row.comment_share, len(msg) / len(g))
         if len(msg):
             assert row.median_length == msg.str.len().quantile(0.5)
+
+
+def test_iqr_outliers_against_pandas(spark, data_root):
+    from marketlens.plans import profiling
+    d = _d(data_root)
+    got = profiling.iqr_outliers(spark, d).toPandas().set_index(["table_name", "column_name"])
+    want = {}
+    for t in ["order_lines", "order_payments", "products", "geolocation"]:
+        df = brute.read(d, t)
+        for c in df.select_dtypes("number").columns:
+            s = df[c].dropna()
+            q1, q3 = s.quantile(0.25), s.quantile(0.75)
+            lo, hi = q1 - 1.5 * (q3 - q1), q3 + 1.5 * (q3 - q1)
+            n = int(((s < lo) | (s > hi)).sum())
+            if n:
+                want[(t, c)] = (n, round(n / len(df) * 100, 2), lo, hi)
+    for key, (n, pct, lo, hi) in want.items():
+        row = got.loc[key]
+        assert row.outlier_count == n and np.isclose(row.outlier_percent, pct)
+        assert np.isclose(row.lower_fence, lo) and np.isclose(row.upper_fence, hi)
