@@ -192,11 +192,13 @@ def widen_zero_range(lo: Column, hi: Column) -> tuple[Column, Column]:
     return (F.when(hi > lo, lo).otherwise(lo - 0.5), F.when(hi > lo, hi).otherwise(hi + 0.5))
 
 
-def histogram(long_df: DataFrame, by, bins: DataFrame | int, value: str = "value") -> DataFrame:
+def histogram(long_df: DataFrame, by, bins: DataFrame | int, value: str = "value",
+              weight: str | None = None) -> DataFrame:
     """Equal-width histogram per group over [min, max], empty bins kept.
 
     ``bins`` is a fixed count or a DataFrame (by..., _nb) with a count per
-    group.  A zero range is widened to [min − 0.5, min + 0.5].  Returns
+    group.  A zero range is widened to [min − 0.5, min + 0.5].  ``weight``
+    names a multiplicity column (value counts as input).  Returns
     (by..., bin, lower, upper, count).
     """
     by = _by(by)
@@ -212,8 +214,10 @@ def histogram(long_df: DataFrame, by, bins: DataFrame | int, value: str = "value
     else:
         rng = rng.join(bins.select(*by, F.col("_nb").cast("int").alias("_nb")), by)
     x = long_df.join(rng, by)
-    counts = (x.select(*by, bin_index(F.col(value), F.col("_lo"), F.col("_hi"), F.col("_nb")).alias("bin"))
-               .groupBy(*by, "bin").agg(F.count(F.lit(1)).alias("count")))
+    w = F.col(weight) if weight else F.lit(1)
+    counts = (x.select(*by, bin_index(F.col(value), F.col("_lo"), F.col("_hi"), F.col("_nb")).alias("bin"),
+                       w.alias("_w"))
+               .groupBy(*by, "bin").agg(F.sum("_w").alias("count")))
     grid = rng.select(*by, "_lo", "_hi", "_nb", F.explode(F.sequence(F.lit(0), F.col("_nb") - 1)).alias("bin"))
     out = (grid.join(counts, by + ["bin"], "left")
                .select(*by, F.col("bin").cast("int").alias("bin"),
@@ -223,6 +227,27 @@ def histogram(long_df: DataFrame, by, bins: DataFrame | int, value: str = "value
     return out if grouped else out.drop(_G)
 
 
+def auto_bin_counts_from_counts(vc: DataFrame, by, value: str = "value") -> DataFrame:
+    """As :func:`auto_bin_counts`, from (by..., value, _c) value counts."""
+    by = _by(by)
+    mom = vc.groupBy(*by).agg(F.sum("_c").alias("_n"), F.min(value).alias("_lo"), F.max(value).alias("_hi"))
+    q = quantiles_from_counts(vc, by, [0.25, 0.75], value)
+    q = q.groupBy(*by).agg(F.max(F.when(F.col("prob") == 0.25, F.col(value))).alias("_q1"),
+                           F.max(F.when(F.col("prob") == 0.75, F.col(value))).alias("_q3"))
+    return _auto_bins(mom.join(q, by), by)
+
+
+def _auto_bins(m: DataFrame, by: list[str]) -> DataFrame:
+    r = F.col("_hi") - F.col("_lo")
+    n = F.col("_n").cast("double")
+    sturges = r / (F.log2(n) + 1.0)
+    iqr = F.col("_q3") - F.col("_q1")
+    fd = 2.0 * iqr * F.pow(n, F.lit(-1.0 / 3.0))
+    w = F.when(iqr > 0, F.least(sturges, fd)).otherwise(sturges)
+    nb = F.when(r > 0, F.greatest(F.ceil(r / w), F.lit(1))).otherwise(F.lit(1))
+    return m.select(*by, nb.cast("int").alias("_nb"))
+
+
 def auto_bin_counts(long_df: DataFrame, by, value: str = "value") -> DataFrame:
     """Bin count per group from the smaller of the Sturges and Freedman–Diaconis widths.
 

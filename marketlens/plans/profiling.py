@@ -303,10 +303,15 @@ def category_frequencies(spark: SparkSession, data_dir: str, top: int = 10) -> D
 
 
 def value_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Equal-width histograms of every numeric column with an automatic bin count."""
-    long_df = numeric_long(spark, data_dir)
+    """Equal-width histograms of every numeric column with an automatic bin count.
+
+    One pass over the tables builds checkpointed value counts; sizes, ranges,
+    quartiles, bin counts and bin totals all come from them.
+    """
+    from marketlens.session import materialize
     keys = ["table_name", "column_name"]
-    return st.histogram(long_df, keys, st.auto_bin_counts(long_df, keys))
+    vc = materialize(st.value_counts(numeric_long(spark, data_dir), keys))
+    return st.histogram(vc, keys, st.auto_bin_counts_from_counts(vc, keys), weight="_c")
 
 
 def density_curves(spark: SparkSession, data_dir: str, points: int = 200) -> DataFrame:

@@ -207,3 +207,23 @@ def test_iqr_outliers_against_pandas(spark, data_root):
         row = got.loc[key]
         assert row.outlier_count == n and np.isclose(row.outlier_percent, pct)
         assert np.isclose(row.lower_fence, lo) and np.isclose(row.upper_fence, hi)
+
+
+def test_value_histograms_match_numpy_auto_bins(spark, data_root):
+    from marketlens.plans import profiling
+    d = _d(data_root)
+    h = profiling.value_histograms(spark, d).toPandas()
+    for t in ["order_lines", "products", "geolocation", "order_payments"]:
+        df = brute.read(d, t)
+        for c in df.select_dtypes("number").columns:
+            s = df[c].dropna().to_numpy()
+            n, r = len(s), s.max() - s.min()
+            q1, q3 = np.quantile(s, [0.25, 0.75])
+            w = r / (np.log2(n) + 1)
+            if q3 > q1:
+                w = min(w, 2 * (q3 - q1) * n ** (-1 / 3))
+            b = max(1, int(np.ceil(r / w))) if r > 0 else 1
+            lo, hi = (s.min(), s.max()) if r > 0 else (s.min() - 0.5, s.max() + 0.5)
+            want, _ = np.histogram(s, bins=b, range=(lo, hi))
+            got = h[(h.table_name == t) & (h.column_name == c)].sort_values("bin")["count"].to_numpy()
+            assert len(got) == b and (got == want).all(), (t, c)
