@@ -168,6 +168,23 @@ def column_moments(df: DataFrame, cols: list[str]) -> DataFrame:
     return wide.select(F.inline(rows))
 
 
+def moments_from_counts(vc: DataFrame, by, value: str = "value") -> DataFrame:
+    """(by..., count, mean, std, min, max) from (by..., value, _c) value counts.
+
+    The mean comes first and the squared deviations are summed around it
+    (no sum-of-squares cancellation); ``std`` is the sample standard
+    deviation, null below two values.
+    """
+    by = _by(by)
+    v, c = F.col(value), F.col("_c")
+    first = vc.groupBy(*by).agg(F.sum("_c").alias("count"), (F.sum(c * v) / F.sum("_c")).alias("mean"),
+                                F.min(value).alias("min"), F.max(value).alias("max"))
+    dev = vc.join(first.select(*by, "mean"), by).groupBy(*by).agg(
+        F.sum(c * (v - F.col("mean")) * (v - F.col("mean"))).alias("_ss"))
+    std = F.when(F.col("count") >= 2, F.sqrt(F.col("_ss") / (F.col("count") - 1)))
+    return first.join(dev, by).select(*by, F.col("count").cast("bigint"), "mean", std.alias("std"), "min", "max")
+
+
 # ---------------------------------------------------------------- histograms
 
 def bin_edge(i: Column, lo: Column, hi: Column, nb: Column) -> Column:
@@ -289,9 +306,10 @@ def kde(long_df: DataFrame, by, points: int = 200, value: str = "value") -> Data
     if not grouped:
         long_df = long_df.withColumn(_G, F.lit(0))
         by = [_G]
-    vc = value_counts(long_df, by, value)
-    p = long_df.groupBy(*by).agg(F.count(F.lit(1)).alias("_n"), F.stddev_samp(value).alias("_s"),
-                                 F.min(value).alias("_lo"), F.max(value).alias("_hi"))
+    vc = materialize(value_counts(long_df, by, value))
+    p = moments_from_counts(vc, by, value).select(
+        *by, F.col("count").alias("_n"), F.col("std").alias("_s"), F.col("min").alias("_lo"),
+        F.col("max").alias("_hi"))
     p = p.where((F.col("_n") >= 2) & (F.col("_s") > 0) & (F.col("_hi") > F.col("_lo")))
     p = p.withColumn("_h", F.col("_s") * F.pow(F.col("_n").cast("double"), F.lit(-0.2)))
     grid = p.select(*by, "_n", "_h", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point"),

@@ -184,18 +184,25 @@ def approx_distinct_counts(spark: SparkSession, data_dir: str, lg_k: int = 14) -
 # ---------------------------------------------------------- numeric summaries
 
 def describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
-    """count, mean, sample std, min, quartiles, max and CV% of every numeric column."""
-    parts = []
-    for n, df in _raw(spark, data_dir, NUMERIC_TABLES).items():
-        parts.append(st.column_moments(df, numeric_columns(df)).withColumn("table_name", F.lit(n)))
-    mom = _union(parts)
-    q = st.quantile_columns(numeric_long(spark, data_dir), ["table_name", "column_name"],
-                            {"q25": 0.25, "q50": 0.5, "q75": 0.75})
+    """count, mean, sample std, min, quartiles, max and CV% of every numeric column.
+
+    One pass over the tables builds checkpointed value counts; moments and
+    quartiles both come from them.  All-null columns report count 0.
+    """
+    from marketlens.session import materialize
+    keys = ["table_name", "column_name"]
+    vc = materialize(st.value_counts(numeric_long(spark, data_dir), keys))
+    mom = st.moments_from_counts(vc, keys)
+    q = st.quantiles_from_counts(vc, keys, [0.25, 0.5, 0.75])
+    q = q.groupBy(*keys).agg(*[F.max(F.when(F.col("prob") == p, F.col("value"))).alias(n)
+                               for n, p in (("q25", 0.25), ("q50", 0.5), ("q75", 0.75))])
+    every = _union([spark.createDataFrame([(n, c) for c in numeric_columns(df)], "table_name string, column_name string")
+                    for n, df in _raw(spark, data_dir, NUMERIC_TABLES).items()])
     cv = F.when((F.col("mean") != 0) & F.col("std").isNotNull(),
                 F.rint(F.col("std") / F.col("mean") * 10000.0) / 100.0)
-    return mom.join(q, ["table_name", "column_name"], "left").select(
-        "table_name", "column_name", "count", "mean", "std", "min", "q25", "q50", "q75", "max",
-        cv.alias("cv_percent"))
+    return (every.join(mom, keys, "left").join(q, keys, "left")
+                 .select(*keys, F.coalesce("count", F.lit(0)).cast("bigint").alias("count"), "mean", "std", "min",
+                         "q25", "q50", "q75", "max", cv.alias("cv_percent")))
 
 
 def write_numeric_summaries(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:

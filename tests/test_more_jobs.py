@@ -227,3 +227,19 @@ def test_value_histograms_match_numpy_auto_bins(spark, data_root):
             want, _ = np.histogram(s, bins=b, range=(lo, hi))
             got = h[(h.table_name == t) & (h.column_name == c)].sort_values("bin")["count"].to_numpy()
             assert len(got) == b and (got == want).all(), (t, c)
+
+
+def test_describe_numeric_against_pandas(spark, data_root):
+    from marketlens.plans import profiling
+    d = _d(data_root)
+    got = profiling.describe_numeric(spark, d).toPandas().set_index(["table_name", "column_name"])
+    for t in ["order_lines", "products", "geolocation", "customers"]:
+        df = brute.read(d, t)
+        for c in df.select_dtypes("number").columns:
+            s = df[c].dropna().astype(float)
+            row = got.loc[(t, c)]
+            assert row["count"] == len(s)
+            assert np.isclose(row["mean"], s.mean(), rtol=1e-12) and np.isclose(row["std"], s.std(), rtol=1e-9)
+            assert (row.q25, row.q50, row.q75) == tuple(s.quantile([0.25, 0.5, 0.75]))
+            assert row.cv_percent == round(s.std() / s.mean() * 100, 2) or np.isclose(
+                row.cv_percent, s.std() / s.mean() * 100, atol=0.006)
