@@ -103,7 +103,13 @@ def unknown_category_count(df: DataFrame) -> DataFrame:
 
 
 def impute_with_report(products: DataFrame):
-    filled, report = fe.fill_with_median(products, PRODUCT_MEASURES, bounded=False)
+    """Median-fill the seven product measures and default a null category.
+
+    The measures are whole numbers (characters, photos, grams, centimetres)
+    with a bounded range, so the exact median is one ``percentile``
+    aggregate keeping a count per distinct value.
+    """
+    filled, report = fe.fill_with_median(products, PRODUCT_MEASURES, bounded=True)
     filled = cl.fill_constant(filled, ["product_category_name"])
     return filled, report
 
@@ -194,13 +200,15 @@ def clean_tables(spark: SparkSession, data_dir: str):
 
 def clean_catalog(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Clean every raw table, write the eight cleaned tables, report rows before and after."""
+    from concurrent.futures import ThreadPoolExecutor
     out_dir = out_dir or output_root(spark) + "/clean"
     raw, cleaned, _ = clean_tables(spark, data_dir)
-    rows = []
-    for n, df in cleaned.items():
-        wr.write_committed(df, f"{out_dir}/{n}")
-        rows.append(wr.read_committed(spark, f"{out_dir}/{n}").agg(F.count(F.lit(1)).alias("rows_out"))
-                    .select(F.lit(n).alias("table_name"), "rows_out"))
+    # The eight writes are independent jobs: submitting them together lets
+    # the scheduler overlap them instead of running eight small jobs in turn.
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        list(pool.map(lambda item: wr.write_committed(item[1], f"{out_dir}/{item[0]}"), cleaned.items()))
+    rows = [wr.read_committed(spark, f"{out_dir}/{n}").agg(F.count(F.lit(1)).alias("rows_out"))
+            .select(F.lit(n).alias("table_name"), "rows_out") for n in cleaned]
     rows_in = _union([raw[n].agg(F.count(F.lit(1)).alias("rows_in")).select(F.lit(n).alias("table_name"), "rows_in")
                       for n in cleaned])
     return rows_in.join(_union(rows), "table_name").select("table_name", "rows_in", "rows_out")
