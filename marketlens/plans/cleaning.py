@@ -20,8 +20,9 @@ from marketlens.plans import features as fe
 from marketlens.plans import inputs as inp
 from marketlens.session import materialize, output_root
 from marketlens.sources import writers as wr
-from marketlens.sources.catalog import (FILE_COL, ORDER_TIMESTAMPS, PRODUCT_MEASURES, REVIEW_TIMESTAMPS, ROW_COL,
-                                        TABLE_COLUMNS, TABLES, read_table, schema_of, table_path)
+from marketlens.sources.keyed_state import KeyedState
+from marketlens.sources.catalog import (ORDER_TIMESTAMPS, PRODUCT_MEASURES, REVIEW_TIMESTAMPS, TABLE_COLUMNS,
+                                        TABLES, data_columns, read_table, schema_of, table_path)
 
 ORDER_STATUSES = ["delivered", "shipped", "canceled", "unavailable", "invoiced", "processing", "created",
                   "approved"]
@@ -217,21 +218,18 @@ def clean_catalog(spark: SparkSession, data_dir: str, out_dir: str | None = None
 # -------------------------------------------------------------------- merge
 
 def merge_current(spark: SparkSession, feed: DataFrame, keys: list[str], target: str) -> DataFrame:
-    """Fold a change feed into the committed current table at ``target``.
+    """Fold a change feed into the current table at ``target``; returns the table.
 
     Within the feed the last row per key in arrival order wins; it then
-    replaces the stored row of that key.  Applying the same feed twice, or a
-    prefix and then the rest, gives the same table.  Returns the new table.
+    replaces the stored row of that key.  The merge writes only the feed's
+    latest rows (one delta on a periodically compacted base), so its cost
+    follows the feed, not the table.  Applying the same feed twice, or a
+    prefix and then the rest, gives the same table.
     """
-    latest = last_per_key(feed, keys)
-    if wr.has_committed(spark, target):
-        cur = wr.read_committed(spark, target)
-        kept = cur.join(latest.select(*keys), keys, "left_anti")
-        merged = kept.unionByName(latest)
-    else:
-        merged = latest
-    wr.write_committed(materialize(merged), target)
-    return wr.read_committed(spark, target)
+    ks = KeyedState(spark, target, keys)
+    ks.commit(ks.next_batch(), last_per_key(feed, keys, keep_order=True))
+    cols = data_columns(feed)
+    return ks.rows().select(*cols)
 
 
 def _source_slot(data_dir: str) -> str:

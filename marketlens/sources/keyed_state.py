@@ -1,0 +1,80 @@
+"""Current tables kept as a compacted base plus one delta run per change batch.
+
+A batch writes only its own latest rows (O(batch), not O(table)); readers
+take, per key, the row of the newest batch over the base and the deltas
+after it (arrival order within a batch); every ``compact_every`` batches the
+base is rewritten.  Runs are committed through
+:mod:`marketlens.sources.writers` and tagged with their batch number, so a
+replayed batch is recognised and skipped.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from marketlens.sources import writers as wr
+from marketlens.sources.catalog import FILE_COL, ROW_COL
+
+COMPACT_EVERY = 16
+SEQ_COL = "_seq"
+
+
+class KeyedState:
+    """Latest row per key over a base run and the delta runs after it."""
+
+    def __init__(self, spark: SparkSession, path: str, keys: list[str], compact_every: int | None = None):
+        self.spark, self.path, self.keys = spark, path.rstrip("/"), list(keys)
+        self.compact_every = compact_every
+
+    def _base(self):
+        runs = wr.committed_runs(self.spark, f"{self.path}/base")
+        return runs[-1] if runs else None
+
+    def _deltas(self, after: int):
+        return [(t, r) for t, r in wr.committed_runs(self.spark, f"{self.path}/delta") if int(t) > after]
+
+    def next_batch(self) -> int:
+        """The number after the highest committed batch (0 for a new table)."""
+        runs = wr.committed_runs(self.spark, f"{self.path}/delta")
+        return int(runs[-1][0]) + 1 if runs else 0
+
+    def applied(self, batch_id: int) -> bool:
+        return str(batch_id) in wr.committed_tags(self.spark, f"{self.path}/delta")
+
+    def rows(self, name: str = "rows") -> DataFrame | None:
+        """Current rows with their ordering columns, or None before the first batch."""
+        base = self._base()
+        after = int(base[0]) if base else -1
+        parts = [wr.read_run(self.spark, f"{self.path}/base", base[1], name)] if base else []
+        parts += [wr.read_run(self.spark, f"{self.path}/delta", r, name) for _, r in self._deltas(after)]
+        if not parts:
+            return None
+        u = parts[0]
+        for p in parts[1:]:
+            u = u.unionByName(p)
+        order = F.struct(F.col(SEQ_COL), F.col(FILE_COL), F.col(ROW_COL))
+        payload = [c for c in u.columns if c not in self.keys]
+        picked = u.groupBy(*self.keys).agg(F.max_by(F.struct(*payload), order).alias("_r"))
+        return picked.select(*self.keys, *[F.col("_r")[c].alias(c) for c in payload])
+
+    def latest_side(self, name: str) -> DataFrame | None:
+        """The newest copy of a small side table carried by every run."""
+        base = self._base()
+        after = int(base[0]) if base else -1
+        deltas = self._deltas(after)
+        if deltas:
+            return wr.read_run(self.spark, f"{self.path}/delta", deltas[-1][1], name)
+        return wr.read_run(self.spark, f"{self.path}/base", base[1], name) if base else None
+
+    def commit(self, batch_id: int, latest: DataFrame, sides: dict[str, DataFrame] | None = None):
+        """Write the batch's latest rows (and side tables); compact when due."""
+        frames = {"rows": latest.withColumn(SEQ_COL, F.lit(int(batch_id)).cast("bigint"))}
+        frames.update(sides or {})
+        wr.write_committed(frames, f"{self.path}/delta", tag=str(batch_id))
+        every = self.compact_every or COMPACT_EVERY
+        if (batch_id + 1) % every == 0:
+            base = {"rows": self.rows()}
+            for k in (sides or {}):
+                base[k] = self.latest_side(k)
+            wr.write_committed(base, f"{self.path}/base", tag=str(batch_id))

@@ -1,6 +1,7 @@
 import pandas as pd
 
 from marketlens.plans import cleaning
+from marketlens.sources import keyed_state
 from marketlens.sources import writers as wr
 from marketlens.streaming import feeds
 from tests import brute
@@ -65,7 +66,7 @@ def test_streams_over_several_arriving_files_with_compaction(spark, data_root, s
     import os
     import time
     os.makedirs(feed)
-    monkeypatch.setattr(feeds, "COMPACT_EVERY", 2)
+    monkeypatch.setattr(keyed_state, "COMPACT_EVERY", 2)
     parts = [raw[j * 900:(j + 1) * 900] for j in range(4)]
     seen = []
     for i, part in enumerate(parts):
@@ -80,3 +81,18 @@ def test_streams_over_several_arriving_files_with_compaction(spark, data_root, s
                                       want.sort_values(key).reset_index(drop=True))
         p = brute.parse(want.order_purchase_timestamp).dropna()
         assert dict(zip(days.purchase_date, days.orders)) == dict(p.dt.date.value_counts())
+
+
+def test_batch_upsert_prefix_then_whole_feed_gives_the_same_table(spark, data_root, scratch):
+    import os
+    d = f"{data_root}/odd"
+    raw = brute.read(d, "market_orders")
+    os.makedirs(scratch + "/prefix")
+    raw.iloc[: len(raw) // 2].to_parquet(scratch + "/prefix/market_orders.parquet", index=False)
+    target = scratch + "/current"
+    cleaning.upsert_orders(spark, scratch + "/prefix", target)
+    got = cleaning.upsert_orders(spark, d, target).toPandas()
+    want = raw.groupby("order_id").tail(1)
+    key = "order_id"
+    pd.testing.assert_frame_equal(got.sort_values(key).reset_index(drop=True)[want.columns],
+                                  want.sort_values(key).reset_index(drop=True))
