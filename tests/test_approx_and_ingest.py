@@ -56,3 +56,33 @@ def test_ingest_reports_a_missing_table_and_loads_the_rest(spark, data_root, scr
     assert rows["market_orders"].row_count == len(brute.read(src, "market_orders"))
     assert rows["products"].status == "failed" and rows["products"].row_count is None
     assert np.isnan(rows["geolocation"].column_count or np.nan)
+
+
+def test_clean_catalog_writes_eight_clean_tables(spark, data_root, scratch):
+    from marketlens.sources import writers as wr
+    d = f"{data_root}/odd"
+    rep = {r.table_name: r for r in cleaning.clean_catalog(spark, d, scratch + "/clean").collect()}
+    assert set(rep) == {"market_orders", "order_lines", "order_reviews", "order_payments", "products", "customers",
+                        "sellers", "geolocation"}
+    geo = brute.read(d, "geolocation")
+    assert rep["geolocation"].rows_in == len(geo) and rep["geolocation"].rows_out == len(geo.drop_duplicates())
+    prods = wr.read_committed(spark, scratch + "/clean/products").toPandas()
+    assert prods.product_id.is_unique and prods.product_category_name_english.notna().all()
+    assert prods[["product_weight_g", "product_photos_qty"]].notna().all().all()
+    orders = wr.read_committed(spark, scratch + "/clean/market_orders")
+    assert dict(orders.dtypes)["order_purchase_timestamp"] == "timestamp_ntz"
+
+
+def test_split_laws_on_the_feature_table(spark, data_root):
+    from marketlens.plans import features
+    d = f"{data_root}/sf0.01"
+    s = features.satisfaction_holdout_split(spark, d).toPandas()
+    n = len(s)
+    assert (s.split == "test").sum() == math.ceil(0.2 * n) and s.order_id.is_unique
+    for _, g in s.groupby("satisfied"):
+        assert abs((g.split == "test").sum() - 0.2 * len(g)) < 1
+    f = features.cv_fold_assignment(spark, d).toPandas()
+    sizes = f.fold.value_counts()
+    assert len(f) == n and sizes.max() - sizes.min() <= 1
+    t = s.merge(f, on="order_id")
+    assert t.groupby("fold").split.apply(lambda x: (x == "test").mean()).std() < 0.1
