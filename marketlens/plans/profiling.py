@@ -136,16 +136,39 @@ def distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return _exact_distincts(spark, data_dir)
 
 
+def _column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per (table, column): type, rows, nulls and exact distinct non-null values, in one pass.
+
+    Values (nulls included, as their own group) are counted per column; the
+    column's rows, nulls and distinct values are then sums over those counts.
+    """
+    raw = _raw(spark, data_dir, TABLES)
+    long_df = _union([_long_text(df, n) for n, df in raw.items()])
+    per_value = long_df.groupBy("table_name", "column_name", "value").agg(F.count(F.lit(1)).alias("_c"))
+    prof = per_value.groupBy("table_name", "column_name").agg(
+        F.sum("_c").alias("row_count"),
+        F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("_c"))), F.lit(0)).alias("null_count"),
+        F.count("value").alias("distinct_count"))
+    types = spark.createDataFrame([(n, f.name, _type_name(f.dataType)) for n, df in raw.items()
+                                   for f in df.schema.fields], "table_name string, column_name string, data_type string")
+    return types.join(prof, ["table_name", "column_name"], "left")
+
+
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per column: type, table rows, nulls, percent null, distinct values, table repeats."""
+    """Per column: type, table rows, nulls, percent null, distinct values, table repeats.
+
+    Two passes over each table: one for the column profile, one grouping
+    whole rows for repeats.
+    """
     raw = _raw(spark, data_dir, TABLES)
-    nc = _union([_null_counts(df, n) for n, df in raw.items()])
-    dc = _exact_distincts(spark, data_dir)
-    dup = _union([_duplicates(df, n) for n, df in raw.items()]).select("table_name", "duplicate_rows")
-    return (nc.join(dc, ["table_name", "column_name"]).join(dup, "table_name")
-              .select("table_name", "column_name", "data_type", "row_count", "null_count",
-                      percent("null_count", "row_count").alias("null_percent"),
-                      F.col("distinct_values").alias("distinct_count"), "duplicate_rows"))
+    prof = _column_profile(spark, data_dir)
+    dup = _union([_duplicates(df, n) for n, df in raw.items()])
+    return (prof.drop("row_count").join(dup, "table_name")
+                .select("table_name", "column_name", "data_type", "row_count",
+                        F.coalesce("null_count", F.lit(0)).cast("bigint").alias("null_count"),
+                        percent(F.coalesce("null_count", F.lit(0)), "row_count").alias("null_percent"),
+                        F.coalesce("distinct_count", F.lit(0)).cast("bigint").alias("distinct_count"),
+                        "duplicate_rows"))
 
 
 def approx_distinct_counts(spark: SparkSession, data_dir: str, lg_k: int = 14) -> DataFrame:
