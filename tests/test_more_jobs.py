@@ -243,3 +243,17 @@ def test_describe_numeric_against_pandas(spark, data_root):
             assert (row.q25, row.q50, row.q75) == tuple(s.quantile([0.25, 0.5, 0.75]))
             assert row.cv_percent == round(s.std() / s.mean() * 100, 2) or np.isclose(
                 row.cv_percent, s.std() / s.mean() * 100, atol=0.006)
+
+
+def test_quality_report_against_pandas(spark, data_root):
+    from marketlens.plans import profiling
+    d = _d(data_root)
+    q = profiling.quality_report(spark, d).toPandas().set_index(["table_name", "column_name"])
+    for t in ["market_orders", "order_reviews", "products", "geolocation"]:
+        df = brute.read(d, t)
+        dups = len(df) - len(df.drop_duplicates())
+        for c in df.columns:
+            r = q.loc[(t, c)]
+            assert (r.row_count, r.null_count, r.duplicate_rows) == (len(df), df[c].isna().sum(), dups)
+            assert r.distinct_count == df[c].nunique()
+            assert np.isclose(r.null_percent, round(df[c].isna().sum() / len(df) * 100, 2))
