@@ -18,6 +18,8 @@ from marketlens.sources.catalog import FILE_COL, ROW_COL
 
 COMPACT_EVERY = 16
 SEQ_COL = "_seq"
+BUCKET_COL = "_kb"
+KEY_BUCKETS = 64  # state files are partitioned by a hash bucket of the key
 
 
 class KeyedState:
@@ -42,14 +44,26 @@ class KeyedState:
     def applied(self, batch_id: int) -> bool:
         return str(batch_id) in wr.committed_tags(self.spark, f"{self.path}/delta")
 
-    def rows(self, name: str = "rows") -> DataFrame | None:
-        """Current rows with their ordering columns, or None before the first batch."""
+    def bucket(self):
+        return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(KEY_BUCKETS)).cast("int")
+
+    def rows(self, name: str = "rows", only_keys: DataFrame | None = None) -> DataFrame | None:
+        """Current rows with their ordering columns, or None before the first batch.
+
+        With ``only_keys`` (rows holding the key columns) only the key buckets
+        those keys fall in are read: a small batch reads a small part of the
+        state, found by partition pruning.
+        """
         base = self._base()
         after = int(base[0]) if base else -1
         parts = [wr.read_run(self.spark, f"{self.path}/base", base[1], name)] if base else []
         parts += [wr.read_run(self.spark, f"{self.path}/delta", r, name) for _, r in self._deltas(after)]
         if not parts:
             return None
+        if only_keys is not None:
+            # At most KEY_BUCKETS values.
+            wanted = [r[0] for r in only_keys.select(self.bucket().alias("_b")).distinct().collect()]
+            parts = [p.where(F.col(BUCKET_COL).isin(wanted)) for p in parts]
         u = parts[0]
         for p in parts[1:]:
             u = u.unionByName(p)
@@ -69,12 +83,14 @@ class KeyedState:
 
     def commit(self, batch_id: int, latest: DataFrame, sides: dict[str, DataFrame] | None = None):
         """Write the batch's latest rows (and side tables); compact when due."""
-        frames = {"rows": latest.withColumn(SEQ_COL, F.lit(int(batch_id)).cast("bigint"))}
+        frames = {"rows": latest.withColumn(SEQ_COL, F.lit(int(batch_id)).cast("bigint"))
+                                .withColumn(BUCKET_COL, self.bucket())}
         frames.update(sides or {})
-        wr.write_committed(frames, f"{self.path}/delta", tag=str(batch_id))
+        parts = {"rows": [BUCKET_COL]}
+        wr.write_committed(frames, f"{self.path}/delta", tag=str(batch_id), partition_by=parts)
         every = self.compact_every or COMPACT_EVERY
         if (batch_id + 1) % every == 0:
             base = {"rows": self.rows()}
             for k in (sides or {}):
                 base[k] = self.latest_side(k)
-            wr.write_committed(base, f"{self.path}/base", tag=str(batch_id))
+            wr.write_committed(base, f"{self.path}/base", tag=str(batch_id), partition_by=parts)

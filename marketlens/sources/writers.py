@@ -25,8 +25,13 @@ def _new_run() -> str:
     return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
-def write_committed(df, path: str, fmt: str = "parquet", tag: str | None = None, **options) -> str:
-    """Write ``df`` (or a dict of name → DataFrame) as a new run at ``path`` and commit it."""
+def write_committed(df, path: str, fmt: str = "parquet", tag: str | None = None,
+                    partition_by: dict | None = None, **options) -> str:
+    """Write ``df`` (or a dict of name → DataFrame) as a new run at ``path`` and commit it.
+
+    ``partition_by`` maps a table name (None for a single table) to its
+    partition columns.
+    """
     path = path.rstrip("/")
     run = _new_run()
     frames = df if isinstance(df, dict) else {None: df}
@@ -34,7 +39,11 @@ def write_committed(df, path: str, fmt: str = "parquet", tag: str | None = None,
     for name, frame in frames.items():
         spark = frame.sparkSession
         dest = f"{path}/runs/run={run}" + (f"/{name}" if name else "")
-        frame.write.mode("errorifexists").format(fmt).options(**options).save(dest)
+        w = frame.write.mode("errorifexists").format(fmt).options(**options)
+        cols = (partition_by or {}).get(name)
+        if cols:
+            w = w.partitionBy(*cols)
+        w.save(dest)
     commit = spark.createDataFrame([(run, fmt, tag, time.time_ns())], COMMIT_SCHEMA)
     commit.coalesce(1).write.mode("append").parquet(f"{path}/commits")
     return run

@@ -25,7 +25,7 @@ from marketlens.operators.dedup import last_per_key
 from marketlens.plans import inputs as inp
 from marketlens.session import output_root
 from marketlens.sources import writers as wr
-from marketlens.sources.keyed_state import SEQ_COL, KeyedState
+from marketlens.sources.keyed_state import BUCKET_COL, SEQ_COL, KeyedState
 from marketlens.sources.catalog import FILE_COL, ROW_COL, TABLE_COLUMNS, schema_of
 
 LATE_SECONDS = 2 * SECONDS_PER_DAY
@@ -76,7 +76,7 @@ def _current(spark, state: str, name: str):
 
 
 def _public(df: DataFrame) -> DataFrame:
-    return df.drop(SEQ_COL, FILE_COL, ROW_COL)
+    return df.drop(SEQ_COL, FILE_COL, ROW_COL, BUCKET_COL)
 
 
 def stream_order_upserts(spark: SparkSession, data_dir: str, state: str | None = None,
@@ -133,7 +133,7 @@ def stream_daily_orders(spark: SparkSession, data_dir: str, state: str | None =
         latest = last_per_key(batch.select("order_id", "order_purchase_timestamp", FILE_COL, ROW_COL),
                               "order_id", keep_order=True).withColumn(
             "purchase_date", F.to_date(parse_timestamp("order_purchase_timestamp")))
-        cur = ks.rows()
+        cur = ks.rows(only_keys=latest)
         old = (cur.join(latest.select("order_id"), "order_id") if cur is not None
                else latest.limit(0)).select("purchase_date")
         deltas = _bucket_deltas(old, latest.select("purchase_date"), "purchase_date", [])
@@ -166,7 +166,7 @@ def stream_review_scores(spark: SparkSession, data_dir: str, state: str | None =
         if ks.applied(batch_id):
             return
         latest = last_per_key(batch.select(*keys, "review_score", FILE_COL, ROW_COL), keys, keep_order=True)
-        cur = ks.rows()
+        cur = ks.rows(only_keys=latest)
         old = cur.join(latest.select(*keys), keys) if cur is not None else latest.limit(0)
         deltas = _bucket_deltas(scored(old), scored(latest), "year_month", ["score"])
         table = _apply_deltas(ks.latest_side("months"), deltas, "year_month", "reviews", {"score": "score_sum"})
