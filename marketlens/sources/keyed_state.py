@@ -81,16 +81,22 @@ class KeyedState:
             return wr.read_run(self.spark, f"{self.path}/delta", deltas[-1][1], name)
         return wr.read_run(self.spark, f"{self.path}/base", base[1], name) if base else None
 
+    def _laid_out(self, df: DataFrame) -> DataFrame:
+        """Range-partition by (bucket, key) so each task writes a contiguous run of
+        buckets: about one file per task and bucket boundary, not one file per
+        task and bucket."""
+        return df.repartitionByRange(F.col(BUCKET_COL), *[F.col(k) for k in self.keys])
+
     def commit(self, batch_id: int, latest: DataFrame, sides: dict[str, DataFrame] | None = None):
         """Write the batch's latest rows (and side tables); compact when due."""
-        frames = {"rows": latest.withColumn(SEQ_COL, F.lit(int(batch_id)).cast("bigint"))
-                                .withColumn(BUCKET_COL, self.bucket())}
+        frames = {"rows": self._laid_out(latest.withColumn(SEQ_COL, F.lit(int(batch_id)).cast("bigint"))
+                                                .withColumn(BUCKET_COL, self.bucket()))}
         frames.update(sides or {})
         parts = {"rows": [BUCKET_COL]}
         wr.write_committed(frames, f"{self.path}/delta", tag=str(batch_id), partition_by=parts)
         every = self.compact_every or COMPACT_EVERY
         if (batch_id + 1) % every == 0:
-            base = {"rows": self.rows()}
+            base = {"rows": self._laid_out(self.rows())}
             for k in (sides or {}):
                 base[k] = self.latest_side(k)
             wr.write_committed(base, f"{self.path}/base", tag=str(batch_id), partition_by=parts)
