@@ -6,13 +6,11 @@
    keeps the smallest of each; empty bins copy the bin that a fixed random
    order reaches first (optimal densification: Shrivastava, 2017).
 2. Documents with equal sets collapse to one representative.
-3. Representatives that share a band hash form a bucket.  Shingles that only one
-   candidate has bound how similar it can be to any other; documents whose
-   bound is too low leave.
-4. Each member is compared with its bucket's centre only (the one with the
-   largest share of common shingles), so a bucket of m gives m - 1 candidates.
-5. Members of a bucket that are in different components after that are compared
-   where their bounds allow it, so a link that the stars missed is found.
+3. Representatives that share a band hash form a bucket.  Each is compared with
+   the bucket's smallest id only, so a bucket of m gives m - 1 candidates.
+4. Members of a bucket that are in different components after that are compared
+   too, so a link that the stars missed is found.  Small bitmaps of the sets
+   rule out nearly all pairs that aren't similar enough, and no others.
 
 Every candidate is confirmed on the two whole shingle sets.
 """
@@ -109,9 +107,19 @@ def minima(values: np.ndarray, bounds: np.ndarray, bins: int) -> np.ndarray:
     return out
 
 
+#: Longs that mark which of 1,024 cells a set's shingle hashes fall in.
+_MARKS = 16
+
+
 def _can_reach(how: NearDuplicates) -> Column:
-    """Whether two sets can be similar enough, given their sizes and how many of their shingles others have."""
-    return F.expr(f"100 * least(open_a, open_b) >= {how.percent} * (n_a + n_b - least(open_a, open_b))")
+    """Whether two sets can be similar enough, given their sizes and marks.
+
+    A cell that only the first set marks holds a shingle that the second lacks,
+    so the marks bound the intersection from above and no similar pair is lost.
+    """
+    lacking = " + ".join(f"bit_count(marks_a[{k}] & ~marks_b[{k}])" for k in range(_MARKS))
+    return F.expr(f"100 * least(n_a, n_b) >= {how.percent} * greatest(n_a, n_b)") \
+        & F.expr(f"{100 + how.percent} * (n_a - ({lacking})) >= {how.percent} * (n_a + n_b)")
 
 
 def sketches(docs: DataFrame, how: NearDuplicates = NearDuplicates()) -> DataFrame:
@@ -139,16 +147,20 @@ def sketches(docs: DataFrame, how: NearDuplicates = NearDuplicates()) -> DataFra
 
 
 def _full_sets(docs: DataFrame, ids: DataFrame, how: NearDuplicates) -> DataFrame:
-    """doc_id and whole shingle set of the documents in ``ids``."""
+    """doc_id, whole shingle set and marks of the documents in ``ids``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start, end, data, offsets in pieces(batch.column("text")):
                 values, bounds = shingle_sets(data, offsets, how.words)
+                marks = np.zeros((end - start, 64 * _MARKS), bool)
+                marks[np.repeat(np.arange(end - start), np.diff(bounds)), values % np.uint64(64 * _MARKS)] = True
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id").slice(start, end - start),
-                     pa.ListArray.from_arrays(bounds.astype(np.int32), values.view(np.int64))], ["doc_id", "shingles"])
+                     pa.ListArray.from_arrays(bounds.astype(np.int32), values.view(np.int64)),
+                     pa.ListArray.from_arrays(np.arange(end - start + 1, dtype=np.int32) * _MARKS,
+                                              np.packbits(marks, axis=1).view(np.int64).ravel())], ["doc_id", "shingles", "marks"])
     texts = docs.select(F.col("doc_id").cast("long"), "text").join(ids, "doc_id", "left_semi")
-    return texts.groupBy("doc_id").agg(F.max("text").alias("text")).mapInArrow(run, "doc_id long, shingles array<long>")
+    return texts.groupBy("doc_id").agg(F.max("text").alias("text")).mapInArrow(run, "doc_id long, shingles array<long>, marks array<long>")
 
 
 def _links(pairs: DataFrame, sets: DataFrame, how: NearDuplicates) -> DataFrame:
@@ -184,30 +196,17 @@ def near_duplicates(docs: DataFrame, how: NearDuplicates = NearDuplicates()) ->
     members = saved(banded.join(shared_keys, "key").distinct(), "buckets")
     sets = saved(_full_sets(docs, members.select("doc_id").distinct(), how), "shingles")
 
-    # A shingle that no other candidate has can't be shared, which bounds every similarity of its document.
-    alone = (sets.select("doc_id", F.explode("shingles").alias("shingle"))
-             .groupBy("shingle").agg(F.count("*").alias("holders"), F.min("doc_id").alias("doc_id"))
-             .where("holders = 1").groupBy("doc_id").agg(F.count("*").alias("alone")))
-    sizes = sets.select("doc_id", F.size("shingles").alias("n")).join(alone, "doc_id", "left") \
-        .select("doc_id", "n", (F.col("n") - F.coalesce("alone", F.lit(0))).alias("open"))
-    # No pair with this document can reach the threshold if its own open share doesn't.
-    members = saved(members.join(sizes.where(f"100 * open >= {how.percent} * n"), "doc_id"), "buckets")
-
-    centre = F.max(F.struct((F.col("open") / F.col("n")).alias("share"), (-F.col("doc_id")).alias("last"), "n", "open"))
-    stars = (members.join(members.groupBy("key").agg(centre.alias("hub")), "key")
-             .select(F.col("doc_id").alias("a"), (-F.col("hub.last")).alias("b"), F.col("n").alias("n_a"),
-                     F.col("hub.n").alias("n_b"), F.col("open").alias("open_a"), F.col("hub.open").alias("open_b"))
-             .where(F.expr("a != b") & _can_reach(how))
-             .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
-    stars = saved(stars, "stars")
+    stars = saved(members.join(members.groupBy("key").agg(F.min("doc_id").alias("b")), "key")
+                  .select(F.col("doc_id").alias("a"), "b").where("a != b").distinct(), "stars")
     links = saved(_links(stars, sets, how), "links")
 
     # What stars can't show: similar members of one bucket that are still in different components.
     parts = members.join(connected_components(links).withColumnRenamed("id", "doc_id"), "doc_id", "left") \
         .withColumn("part", F.coalesce("component_id", "doc_id"))
     split = parts.groupBy("key").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low != high")
-    parts = saved(parts.join(split.select("key"), "key", "left_semi"), "buckets")
-    first, second = (parts.select("key", *(F.col(c).alias(f"{c}_{side}") for c in ("doc_id", "n", "open", "part")))
+    parts = saved(parts.join(split.select("key"), "key", "left_semi")
+                  .join(sets.select("doc_id", F.size("shingles").alias("n"), "marks"), "doc_id"), "buckets")
+    first, second = (parts.select("key", *(F.col(c).alias(f"{c}_{side}") for c in ("doc_id", "n", "marks", "part")))
                      for side in "ab")
     across = (first.join(second, "key").where(F.expr("part_a < part_b") & _can_reach(how))
               .select(F.greatest("doc_id_a", "doc_id_b").alias("a"), F.least("doc_id_a", "doc_id_b").alias("b"))
