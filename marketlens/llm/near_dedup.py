@@ -7,7 +7,8 @@
    order reaches first (optimal densification: Shrivastava, 2017).
 2. Documents with equal sets collapse to one representative.
 3. Representatives that share a band hash form a bucket.  Each is compared with
-   the bucket's smallest id only, so a bucket of m gives m - 1 candidates.
+   the bucket's smallest and largest id only, so a bucket of m gives fewer than
+   2 m candidates.
 4. Members of a bucket that are in different components after that are compared
    too, so a link that the stars missed is found.  Small bitmaps of the sets
    rule out nearly all pairs that aren't similar enough, and no others.
@@ -196,8 +197,9 @@ def near_duplicates(docs: DataFrame, how: NearDuplicates = NearDuplicates()) ->
     members = saved(banded.join(shared_keys, "key").distinct(), "buckets")
     sets = saved(_full_sets(docs, members.select("doc_id").distinct(), how), "shingles")
 
-    stars = saved(members.join(members.groupBy("key").agg(F.min("doc_id").alias("b")), "key")
-                  .select(F.col("doc_id").alias("a"), "b").where("a != b").distinct(), "stars")
+    centres = members.groupBy("key").agg(F.array(F.min("doc_id"), F.max("doc_id")).alias("centres"))
+    stars = saved(members.join(centres, "key").select("doc_id", F.explode("centres").alias("centre")).where("doc_id != centre")
+                  .select(F.greatest("doc_id", "centre").alias("a"), F.least("doc_id", "centre").alias("b")).distinct(), "stars")
     links = saved(_links(stars, sets, how), "links")
 
     # What stars can't show: similar members of one bucket that are still in different components.
