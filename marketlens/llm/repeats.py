@@ -13,14 +13,16 @@ itself for suffixes that agree; then levels of equal size are merged, so a
 suffix is rewritten only about log2(batches) times.
 
 Suffixes that agree are resolved exactly.  Each stands for a range of window
-starts.  Ranges with equal text repeat as a whole; where texts differ, single
-windows are compared.
+starts.  Ranges with equal text repeat as a whole.  Where texts differ, ranges
+are cut into blocks of a few starts; a block can only matter if the bytes that
+all its windows share occur again.  What is still open after that is compared
+window by window.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.llm.storage import saved
-from marketlens.llm.textarrays import RangeHashes, mix, pieces
+from marketlens.llm.textarrays import RangeHashes, mix, pieces, utf8_bytes
 
 
 def anchors(data: np.ndarray, offsets: np.ndarray, hashes: RangeHashes, length: int,
@@ -59,7 +61,7 @@ def suffixes(docs: DataFrame, length: int, reach: int) -> DataFrame:
 
     Every row also has one entry without a suffix that carries its doc_id, size and SHA-256.
     """
-    names = ["doc_id", "doc", "suffix", "range", "low", "high", "sha256"]
+    names = ["doc_id", "doc", "suffix", "range", "low", "high", "lead", "sha256"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -74,11 +76,13 @@ def suffixes(docs: DataFrame, length: int, reach: int) -> DataFrame:
                 totals = [hashlib.sha256(raw[a:b]).digest() for a, b in zip(offsets[:-1], offsets[1:])]
                 yield pa.RecordBatch.from_arrays(
                     [pa.nulls(len(low), pa.int64()), doc.take(pa.array(source)), pa.array(suffix.view(np.int64)), pa.array(whole.view(np.int64)),
-                     pa.array(low - offsets[source]), pa.array(high - offsets[source]), pa.nulls(len(low), pa.binary())], names)
+                     pa.array(low - offsets[source]), pa.array(high - offsets[source]),
+                     pa.array(anchor - low), pa.nulls(len(low), pa.binary())], names)
                 empty = pa.nulls(end - row, pa.int64())
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id").slice(row, end - row), doc, empty, empty, pa.array(np.zeros(end - row, np.int64)), pa.array(np.diff(offsets)), pa.array(totals, pa.binary())], names)
-    return docs.mapInArrow(run, "doc_id long, doc long, suffix long, range long, low long, high long, sha256 binary")
+                    [batch.column("doc_id").slice(row, end - row), doc, empty, empty, pa.array(np.zeros(end - row, np.int64)), pa.array(np.diff(offsets)), empty,
+                     pa.array(totals, pa.binary())], names)
+    return docs.mapInArrow(run, "doc_id long, doc long, suffix long, range long, low long, high long, lead long, sha256 binary")
 
 
 class SuffixFamily:
@@ -108,18 +112,56 @@ class SuffixFamily:
         return out.distinct()
 
 
-def _window_hashes(ranges: DataFrame, length: int) -> DataFrame:
-    """(doc, start, hash) of every window of the rows (doc, text, ranges of low and high)."""
+#: Window starts per block.
+_BLOCK = 16
+
+
+def _each_text(ranges: DataFrame, names: list[str], schema: str, made: Callable[..., list[np.ndarray]]) -> DataFrame:
+    """Rows that ``made`` derives from each text's hashes and its ranges (arrays low, high and lead)."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for text, doc, own in zip(batch.column("text"), batch.column("doc").to_pylist(), batch.column("ranges").to_pylist()):
-                for _, _, data, _ in pieces(pa.array([text.as_py()], pa.string())):
-                    hashes = RangeHashes(data)
-                    start = np.unique(np.concatenate([np.arange(r["low"], r["high"] + 1) for r in own]))
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.full(len(start), doc)), pa.array(start), pa.array(hashes.of(start, start + length).view(np.int64))],
-                        ["doc", "start", "hash"])
-    return ranges.mapInArrow(run, "doc long, start long, hash long")
+            for k, doc in enumerate(batch.column("doc").to_pylist()):
+                data, _ = utf8_bytes(batch.column("text").slice(k, 1))
+                own = batch.column("ranges")[k].values
+                columns = made(RangeHashes(data), *(own.field(j).to_numpy() for j in range(3)))
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(columns[0]), doc)), *map(pa.array, columns)], ["doc", *names])
+    return ranges.mapInArrow(run, schema)
+
+
+def _blocks(ranges: DataFrame, length: int) -> DataFrame:
+    """Ranges cut into blocks, in the columns of ``suffixes``: suffix is what all windows of a block share."""
+    def made(hashes: RangeHashes, low: np.ndarray, high: np.ndarray, lead: np.ndarray) -> list[np.ndarray]:
+        anchor = low + lead
+        first = (anchor - high) // _BLOCK
+        count = lead // _BLOCK - first + 1
+        of = np.repeat(np.arange(len(low)), count)
+        # Counted back from the anchor, so that equal windows are in equal blocks.
+        start = anchor[of] - (first[of] + np.arange(len(of)) - np.repeat(np.cumsum(count) - count, count)) * _BLOCK
+        begin, end = np.maximum(low[of], start - _BLOCK + 1), np.minimum(high[of], start)
+        whole = mix(hashes.of(begin, end + length) ^ mix(((start - begin) * _BLOCK + end - begin).astype(np.uint64)))
+        return [hashes.of(start, start - _BLOCK + 1 + length).view(np.int64), whole.view(np.int64), begin, end, start - begin]
+    return _each_text(ranges, ["suffix", "range", "low", "high", "lead"],
+                      "doc long, suffix long, range long, low long, high long, lead long", made)
+
+
+def _windows(ranges: DataFrame, length: int) -> DataFrame:
+    """(doc, low, hash) of every window in the ranges."""
+    def made(hashes: RangeHashes, low: np.ndarray, high: np.ndarray, _: np.ndarray) -> list[np.ndarray]:
+        start = np.unique(np.concatenate([np.arange(a, b + 1) for a, b in zip(low, high)]))
+        return [start, hashes.of(start, start + length).view(np.int64)]
+    return _each_text(ranges, ["low", "hash"], "doc long, low long, hash long", made)
+
+
+def _resolve(hits: DataFrame, length: int) -> tuple[DataFrame, DataFrame]:
+    """Spans of ranges that repeat as a whole, and per doc the ranges whose suffix also stands before other text."""
+    kinds = saved(hits.groupBy("suffix", "range")
+                  .agg(F.count("*").alias("times"), F.min(F.struct("doc", "low", "high", "lead")).alias("one")), "ranges")
+    whole = hits.join(kinds.where("times > 1").select("suffix", "range"), ["suffix", "range"], "left_semi") \
+        .select("doc", "low", (F.col("high") + length).alias("end"))
+    # Text that occurs several times is settled; it matters here only where other text is not.
+    mixed = kinds.groupBy("suffix").agg(F.count("*").alias("kinds"), F.min("times").alias("least")).where("kinds > 1 and least = 1")
+    unclear = kinds.join(mixed.select("suffix"), "suffix").select("one.*")
+    return whole, unclear.groupBy("doc").agg(F.collect_list(F.struct("low", "high", "lead")).alias("ranges"))
 
 
 def remove_repeats(docs: DataFrame, length: int = 400, reach: int = 256, batches: int = 4) -> DataFrame:
@@ -143,18 +185,16 @@ def remove_repeats(docs: DataFrame, length: int = 400, reach: int = 256, batches
         family.add(found.where(F.pmod("doc", F.lit(batches)) == k).select("suffix"))
     hits = saved(found.join(family.repeated(), "suffix", "left_semi"), "hits")
 
-    kinds = saved(hits.groupBy("suffix", "range").agg(F.count("*").alias("times"), F.min(F.struct("doc", "low", "high")).alias("one")), "ranges")
-    whole = hits.join(kinds.where("times > 1").select("suffix", "range"), ["suffix", "range"], "left_semi") \
-        .select("doc", "low", (F.col("high") + length).alias("end"))
-    mixed = kinds.groupBy("suffix").agg(F.count("*").alias("kinds")).where("kinds > 1").select("suffix")
-    unclear = kinds.join(mixed, "suffix").select("one.*", (F.col("times") == 1).alias("open"))
-    ranges = unclear.groupBy("doc").agg(F.collect_list(F.struct("low", "high")).alias("ranges"))
-
     touched = saved(keyed.join(hits.select("doc").distinct(), "doc", "left_semi").dropDuplicates(["doc"]).select("doc", "text"), "texts")
-    windows = saved(_window_hashes(touched.join(ranges, "doc"), length), "windows")
+    whole, unclear = _resolve(hits, length)
+    blocks = saved(_blocks(touched.join(unclear, "doc"), length), "blocks")
+    again = blocks.groupBy("suffix").agg(F.count("*").alias("times")).where("times > 1").select("suffix")
+    whole_blocks, unclear = _resolve(saved(blocks.join(again, "suffix", "left_semi"), "hits"), length)
+    windows = saved(_windows(touched.join(unclear, "doc"), length), "windows")
     twice = windows.groupBy("hash").agg(F.count("*").alias("times")).where("times > 1").select("hash")
-    single = windows.join(twice, "hash", "left_semi").select("doc", F.col("start").alias("low"), (F.col("start") + length).alias("end"))
-    spans = whole.unionAll(single).groupBy("doc").agg(F.collect_list(F.struct("low", "end")).alias("spans"))
+    single = windows.join(twice, "hash", "left_semi").select("doc", "low", (F.col("low") + length).alias("end"))
+    spans = whole.unionAll(whole_blocks).unionAll(single).distinct() \
+        .groupBy("doc").agg(F.collect_list(F.struct("low", "end")).alias("spans"))
     cut = saved(_cut(touched.join(spans, "doc")), "cut")
 
     rows = entries.where("suffix is null").select("doc_id", "doc", F.col("high").alias("n_bytes"), "sha256")
