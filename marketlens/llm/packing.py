@@ -159,6 +159,7 @@ def numbered(cut: DataFrame) -> DataFrame:
     before = buckets.select("length", (F.sum("bucket").over(Window.orderBy(F.desc("length"))) - F.col("bucket")).alias("base"))
     tasks = counts.select("length", "task", (F.sum("rows").over(Window.partitionBy("length").orderBy("task"))
                                              - F.col("rows")).alias("earlier"))
-    return (cut.join(tasks.join(before, "length"), ["length", "task"])
+    # A few small rows per writing task, so the pieces themselves needn't move.
+    return (cut.join(F.broadcast(tasks.join(before, "length")), ["length", "task"])
             .withColumn("sequence_id", F.col("base") + F.col("earlier") + F.col("place"))
             .withColumn("offset", F.lit(0).cast("long")).drop("base", "earlier", "task", "place"))
