@@ -71,8 +71,8 @@ def year_month(ts) -> Column:
 
 
 def percent(part, whole) -> Column:
-    """``part / whole × 100`` rounded to two places, halves to even (binary value)."""
-    return F.rint(F.try_divide(_col(part).cast("double"), _col(whole).cast("double")) * 10000.0) / 100.0
+    """``part / whole × 100`` rounded to two places, halves to even."""
+    return F.rint(F.try_divide(_col(part).cast("double") * 10000.0, _col(whole).cast("double"))) / 100.0
 
 
 def round_half_even(c, digits: int) -> Column:

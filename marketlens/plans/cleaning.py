@@ -151,17 +151,19 @@ def validate_orders_split(spark: SparkSession, data_dir: str):
     return good, bad
 
 
-def validate_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quarantined order rows: order_id, status as read, reasons."""
-    return validate_orders_split(spark, data_dir)[1].select("order_id", "order_status", "reasons")
-
-
-def write_validated_orders(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write passing and quarantined rows; returns counts (rows_in, passed, quarantined)."""
+def validate_orders(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write passing and quarantined rows; returns the quarantined: order_id, status as read, reasons."""
     out_dir = out_dir or output_root(spark) + "/validated_orders"
     good, bad = validate_orders_split(spark, data_dir)
     wr.write_committed(good, out_dir + "/passed")
     wr.write_committed(bad, out_dir + "/quarantined")
+    return wr.read_committed(spark, out_dir + "/quarantined").select("order_id", "order_status", "reasons")
+
+
+def write_validated_orders(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Validate and write as ``validate_orders``; returns counts (rows_in, passed, quarantined)."""
+    out_dir = out_dir or output_root(spark) + "/validated_orders"
+    validate_orders(spark, data_dir, out_dir)
     passed = wr.read_committed(spark, out_dir + "/passed").count()
     quarantined = wr.read_committed(spark, out_dir + "/quarantined").count()
     rows_in = read_table(spark, data_dir, "market_orders").count()

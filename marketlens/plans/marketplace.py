@@ -220,7 +220,8 @@ def seller_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     so = lines.select("seller_id", "order_id").distinct()
     o = inp.current_orders(spark, data_dir, [DELIVERED, ESTIMATE]).select(
         "order_id", (F.col(DELIVERED) > F.col(ESTIMATE)).alias("_late"))
-    per = so.join(o, "order_id", "left").join(_order_scores(spark, data_dir), "order_id", "left")
+    # A line whose order is missing has no score, even if a review names that order.
+    per = so.join(o.join(_order_scores(spark, data_dir), "order_id", "left"), "order_id", "left")
     orders = per.groupBy("seller_id").agg(
         F.count(F.lit(1)).alias("orders"), F.avg("_score").alias("mean_review_score"),
         F.count(F.when(F.col("_late"), F.lit(1))).alias("late_orders"))

@@ -188,25 +188,11 @@ def approx_distinct_counts(spark: SparkSession, data_dir: str, lg_k: int = 14) -
         F.hll_sketch_estimate(F.hll_sketch_agg("value", lg_k)).alias("approx_distinct"))
     # One row per column: the estimates are as small as the schema.
     est = {(r["table_name"], r["column_name"]): r["approx_distinct"] for r in sketched.collect()}
-    small_limit = 400
-    small = [k for k, v in est.items() if v <= small_limit]
     rows = [(n, c, int(est.get((n, c), 0))) for n, df in raw.items() for c in df.columns]
-    approx = spark.createDataFrame(rows, "table_name string, column_name string, approx_distinct bigint")
-    if not small:
-        return approx
-    pick = F.lit(False)
-    for t, c in small:
-        pick = pick | ((F.col("table_name") == t) & (F.col("column_name") == c))
-    exact = (long_df.where(pick).select("table_name", "column_name", "value").distinct()
-                    .groupBy("table_name", "column_name").agg(F.count(F.lit(1)).alias("_exact")))
-    return approx.join(exact, ["table_name", "column_name"], "left").select(
-        "table_name", "column_name",
-        F.coalesce("_exact", "approx_distinct").cast("bigint").alias("approx_distinct"))
-
-
-# ---------------------------------------------------------- numeric summaries
-
-def describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spark.createDataFrame(rows, "table_name string, column_name string, approx_distinct bigint")
+
+
+def numeric_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """count, mean, sample std, min, quartiles, max and CV% of every numeric column.
 
     One pass over the tables builds checkpointed value counts; moments and
@@ -228,10 +214,12 @@ def describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
                          "q25", "q50", "q75", "max", cv.alias("cv_percent")))
 
 
-def write_numeric_summaries(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
-    """Write one statistics table per source table (rows: its numeric columns); returns the summary."""
+def describe_numeric(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write one statistics table per source table (rows: its numeric columns); returns all of them together."""
+    from marketlens.session import materialize, output_root
     from marketlens.sources import writers as wr
-    summary = describe_numeric(spark, data_dir).cache()
+    out_dir = out_dir or output_root(spark) + "/numeric_summaries"
+    summary = materialize(numeric_summary(spark, data_dir))
     for name in NUMERIC_TABLES:
         wr.write_committed(summary.where(F.col("table_name") == name).drop("table_name"), f"{out_dir}/{name}")
     return summary

@@ -46,12 +46,20 @@ def default_paths(spark: SparkSession, job: str, data_dir: str) -> tuple[str, st
     return state, f"{state}/_progress"
 
 
-def feed_stream(spark: SparkSession, data_dir: str, table: str, files_per_batch: int = 1) -> DataFrame:
-    """A table's files in ``data_dir`` as a stream, with arrival-order columns."""
-    return (spark.readStream.schema(schema_of(table)).option("maxFilesPerTrigger", files_per_batch)
-            .option("pathGlobFilter", f"{table}*.parquet").parquet(data_dir)
-            .select("*", F.col("_metadata.file_path").alias(FILE_COL),
-                    F.col("_metadata.row_index").alias(ROW_COL)))
+def feed_stream(spark: SparkSession, data_dir: str, table: str, files_per_batch: int = 32) -> DataFrame:
+    """All files of a table in ``data_dir`` as a stream, with arrival-order columns.
+
+    A table is a folder of part files or one file.  File streams read folders
+    only, so a single file is picked by name from the folder around it.
+    """
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{data_dir}/{table}.parquet")
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    stream = spark.readStream.schema(schema_of(table)).option("maxFilesPerTrigger", files_per_batch)
+    if files.getFileStatus(path).isDirectory():
+        stream = stream.parquet(f"{data_dir}/{table}.parquet")
+    else:
+        stream = stream.option("pathGlobFilter", f"{table}.parquet").parquet(data_dir)
+    return stream.select("*", F.col("_metadata.file_path").alias(FILE_COL), F.col("_metadata.row_index").alias(ROW_COL))
 
 
 def run_stream(stream: DataFrame, handler, checkpoint: str):
@@ -61,13 +69,6 @@ def run_stream(stream: DataFrame, handler, checkpoint: str):
     q.awaitTermination()
 
 
-def _once(spark, state: str, batch_id: int, fn):
-    """Apply ``fn`` for a batch unless that batch's state is already committed."""
-    if str(batch_id) in wr.committed_tags(spark, state):
-        return
-    fn()
-
-
 # ---------------------------------------------------------------- upserts
 # Current tables are KeyedState: a compacted base plus one delta per batch.
 
@@ -155,29 +156,20 @@ def stream_review_scores(spark: SparkSession, data_dir: str, state: str | None =
     checkpoint = checkpoint or f"{state}/_progress"
     keys = ["review_id", "order_id"]
     ks = KeyedState(spark, state, keys)
-    months = inp.current_orders(spark, data_dir, ["order_purchase_timestamp"]).select(
-        "order_id", year_month("order_purchase_timestamp").alias("year_month"))
-
-    def scored(df):
-        return (df.where(F.col("review_score").isNotNull()).join(months, "order_id")
-                  .select("year_month", F.col("review_score").cast("double").alias("score")))
 
     def handle(batch: DataFrame, batch_id: int):
-        if ks.applied(batch_id):
-            return
-        latest = last_per_key(batch.select(*keys, "review_score", FILE_COL, ROW_COL), keys, keep_order=True)
-        cur = ks.rows(only_keys=latest)
-        old = cur.join(latest.select(*keys), keys) if cur is not None else latest.limit(0)
-        deltas = _bucket_deltas(scored(old), scored(latest), "year_month", ["score"])
-        table = _apply_deltas(ks.latest_side("months"), deltas, "year_month", "reviews", {"score": "score_sum"})
-        ks.commit(batch_id, latest, {"months": table})
+        if not ks.applied(batch_id):
+            ks.commit(batch_id, last_per_key(batch.select(*keys, "review_score", FILE_COL, ROW_COL), keys, keep_order=True))
 
     run_stream(feed_stream(spark, data_dir, "order_reviews"), handle, checkpoint)
-    m = ks.latest_side("months")
-    if m is None:
+    current = ks.rows()
+    if current is None:
         return spark.createDataFrame([], "year_month string, reviews bigint, mean_score double")
-    return m.select("year_month", F.col("reviews").cast("bigint"),
-                    (F.col("score_sum") / F.col("reviews")).alias("mean_score"))
+    # Joined only now, so a review that came before its order counts as soon as the order is there.
+    months = inp.current_orders(spark, data_dir, ["order_purchase_timestamp"]).select(
+        "order_id", year_month("order_purchase_timestamp").alias("year_month"))
+    return (current.where(F.col("review_score").isNotNull()).join(months, "order_id").where(F.col("year_month").isNotNull())
+            .groupBy("year_month").agg(F.count(F.lit(1)).alias("reviews"), F.avg("review_score").alias("mean_score")))
 
 
 # ---------------------------------------------------------------- late rows

@@ -110,15 +110,10 @@ def test_categorical_mode_fill_and_one_hot(spark):
     assert [list(r.features)[1:] for r in rows] == [[0.0, 1.0], [0.0, 0.0], [1.0, 0.0]]
 
 
-def test_residuals_and_importances_reuse_committed_outputs(spark, data_root):
+def test_model_outputs_belong_to_the_data_they_came_from(spark, scratch):
     from marketlens.plans import modeling
-    from marketlens.sources import writers as wr
-    d = f"{data_root}/sf0.001"
-    out = modeling.delivery_models_dir(spark, d)
-    res = spark.createDataFrame([("LinearRegression", "o1", 3.0, 2.5, 0.5)],
-                                "model string, order_id string, actual double, predicted double, residual double")
-    imp = spark.createDataFrame([("price", 1.0)], "feature string, importance double")
-    wr.write_committed(res, out + "/residuals")
-    wr.write_committed(imp, out + "/importances")
-    assert modeling.delivery_residuals(spark, d).collect() == res.collect()
-    assert modeling.delivery_feature_importances(spark, d).collect() == imp.collect()
+    spark.range(3).write.parquet(scratch + "/market_orders.parquet")
+    before = modeling.delivery_models_dir(spark, scratch)
+    assert modeling.delivery_models_dir(spark, scratch) == before
+    spark.range(4).write.mode("append").parquet(scratch + "/market_orders.parquet")
+    assert modeling.delivery_models_dir(spark, scratch) != before

@@ -65,12 +65,12 @@ def test_streams_over_several_arriving_files_with_compaction(spark, data_root, s
     feed = scratch + "/feed"
     import os
     import time
-    os.makedirs(feed)
+    os.makedirs(feed + "/market_orders.parquet")
     monkeypatch.setattr(keyed_state, "COMPACT_EVERY", 2)
     parts = [raw[j * 900:(j + 1) * 900] for j in range(4)]
     seen = []
     for i, part in enumerate(parts):
-        part.to_parquet(f"{feed}/market_orders_{i}.parquet", index=False)
+        part.to_parquet(f"{feed}/market_orders.parquet/part-{i}.parquet", index=False)
         time.sleep(1.1)
         seen.append(part)
         got = feeds.stream_order_upserts(spark, feed, scratch + "/s", scratch + "/c").toPandas()
@@ -96,3 +96,20 @@ def test_batch_upsert_prefix_then_whole_feed_gives_the_same_table(spark, data_ro
     key = "order_id"
     pd.testing.assert_frame_equal(got.sort_values(key).reset_index(drop=True)[want.columns],
                                   want.sort_values(key).reset_index(drop=True))
+
+
+def test_reviews_that_arrive_before_their_orders_count_in_the_end(spark, data_root, scratch):
+    import os
+    import shutil
+    d = f"{data_root}/odd"
+    orders = brute.read(d, "market_orders")
+    for table in ("market_orders", "order_reviews"):
+        os.makedirs(f"{scratch}/{table}.parquet")
+    orders[:500].to_parquet(f"{scratch}/market_orders.parquet/part-0.parquet", index=False)
+    shutil.copyfile(f"{d}/order_reviews.parquet", f"{scratch}/order_reviews.parquet/part-0.parquet")
+    first = feeds.stream_review_scores(spark, scratch, scratch + "/s", scratch + "/c").toPandas()
+    orders[500:].to_parquet(f"{scratch}/market_orders.parquet/part-1.parquet", index=False)
+    got = feeds.stream_review_scores(spark, scratch, scratch + "/s", scratch + "/c").toPandas()
+    want = feeds.stream_review_scores(spark, d, scratch + "/s2", scratch + "/c2").toPandas()
+    assert dict(zip(got.year_month, got.reviews)) == dict(zip(want.year_month, want.reviews))
+    assert first.reviews.sum() < got.reviews.sum()

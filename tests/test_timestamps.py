@@ -38,3 +38,9 @@ def test_percent_rounds_half_to_even_on_the_binary_value(spark):
     got = [r[0] for r in df.select(ts.percent("p", "w")).collect()]
     assert got == [12.5, 33.33, 0.0, None]
     assert [r[0] for r in spark.range(1).select(ts.round_half_even(F.lit(0.125), 2)).collect()] == [0.12]
+
+
+def test_percent_rounds_halves_to_even(spark):
+    from marketlens.functions.timestamps import percent
+    row = spark.createDataFrame([(17, 800), (1, 0)], "a int, b int").select(percent("a", "b").alias("p")).collect()
+    assert [r.p for r in row] == [2.12, None]
