@@ -435,3 +435,26 @@ def review_text_stats(spark: SparkSession, data_dir: str) -> DataFrame:
         "review_score", F.char_length("review_comment_message").cast("double").alias("value"))
     q = st.quantile_columns(lengths, "review_score", {"median_length": 0.5, "p90_length": 0.9}, bounded=True)
     return base.join(q, "review_score", "left").orderBy("review_score")
+
+
+def freight_share_by_route(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per route from seller state to customer state: lines, median freight, and freight as a share of the price."""
+    lines = inp.order_lines(spark, data_dir).select("order_id", "seller_id", "price", "freight_value")
+    orders = inp.current_orders(spark, data_dir, ["customer_id"]).select("order_id", "customer_id")
+    customers = inp.first_customers(spark, data_dir, ["customer_state"]).select("customer_id", "customer_state")
+    sellers = read_table(spark, data_dir, "sellers").select("seller_id", "seller_state")
+    return (lines.join(orders.join(customers, "customer_id"), "order_id").join(sellers, "seller_id")
+            .groupBy("seller_state", "customer_state").agg(
+                F.count(F.lit(1)).alias("lines"), F.percentile("freight_value", F.lit(0.5)).alias("median_freight"),
+                F.try_divide(F.sum("freight_value"), F.sum("price")).alias("freight_share")))
+
+
+def payment_mix_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per purchase month and payment type: share of the month's paid orders, and mean installments."""
+    months = _purchases(spark, data_dir).select("order_id", ts.year_month(PURCHASE).alias("year_month"))
+    paid = inp.payments(spark, data_dir).join(months, "order_id")
+    totals = paid.groupBy("year_month").agg(F.count_distinct("order_id").alias("_paid"))
+    types = paid.groupBy("year_month", "payment_type").agg(
+        F.count_distinct("order_id").alias("orders"), F.avg("payment_installments").alias("mean_installments"))
+    return types.join(totals, "year_month").select(
+        "year_month", "payment_type", "orders", (F.col("orders") / F.col("_paid")).alias("order_share"), "mean_installments")
