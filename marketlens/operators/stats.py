@@ -11,6 +11,11 @@ Values are first reduced to (value, count) pairs, then spread over
 equal-width buckets of [min, max].  Bucket totals are small; their running
 sums locate the bucket that holds each wanted order statistic, and only
 those buckets are sorted, each in its own task.
+
+Groups are few: columns of a schema, review scores, states.  Their ranges,
+means, fences and grids are therefore broadcast to the values, which stay
+spread over all tasks; a shuffle join on the group would gather each group in
+one.  For groups that grow with the data, aggregate with ``percentile``.
 """
 
 from __future__ import annotations
@@ -64,21 +69,21 @@ def order_statistics(vc: DataFrame, by, ranks: DataFrame, value: str = "value",
     """
     by = _by(by)
     stats = vc.groupBy(*by).agg(F.min(value).alias("_lo"), F.max(value).alias("_hi"))
-    vb = vc.join(stats, by).withColumn("_b", _bucket(F.col(value), F.col("_lo"), F.col("_hi"), buckets))
+    vb = vc.join(F.broadcast(stats), by).withColumn("_b", _bucket(F.col(value), F.col("_lo"), F.col("_hi"), buckets))
     bt = vb.groupBy(*by, "_b").agg(F.sum("_c").alias("_bc"))
     w = Window.partitionBy(*by).orderBy("_b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     bt = bt.withColumn("_bend", F.sum("_bc").over(w)).withColumn("_bstart", F.col("_bend") - F.col("_bc"))
     # Which bucket holds each wanted rank (small: groups × buckets rows).
-    tk = ranks.join(bt, by).where((F.col("_k") >= F.col("_bstart")) & (F.col("_k") < F.col("_bend")))
+    tk = F.broadcast(ranks).join(bt, by).where((F.col("_k") >= F.col("_bstart")) & (F.col("_k") < F.col("_bend")))
     tk = tk.withColumn("_r", F.col("_k") - F.col("_bstart")).drop("_bc", "_bend", "_bstart")
     # Sort only the buckets that hold a wanted rank.
     wanted = tk.select(*by, "_b").distinct()
-    inb = vb.join(wanted, by + ["_b"], "left_semi")
+    inb = vb.join(F.broadcast(wanted), by + ["_b"], "left_semi")
     wi = Window.partitionBy(*by, "_b").orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     inb = (inb.withColumn("_end", F.sum("_c").over(wi))
               .withColumn("_start", F.col("_end") - F.col("_c"))
               .select(*by, "_b", value, "_start", "_end"))
-    hit = tk.join(inb, by + ["_b"]).where((F.col("_r") >= F.col("_start")) & (F.col("_r") < F.col("_end")))
+    hit = F.broadcast(tk).join(inb, by + ["_b"]).where((F.col("_r") >= F.col("_start")) & (F.col("_r") < F.col("_end")))
     return hit.drop("_b", "_r", "_start", "_end")
 
 
@@ -179,7 +184,7 @@ def moments_from_counts(vc: DataFrame, by, value: str = "value") -> DataFrame:
     v, c = F.col(value), F.col("_c")
     first = vc.groupBy(*by).agg(F.sum("_c").alias("count"), (F.sum(c * v) / F.sum("_c")).alias("mean"),
                                 F.min(value).alias("min"), F.max(value).alias("max"))
-    dev = vc.join(first.select(*by, "mean"), by).groupBy(*by).agg(
+    dev = vc.join(F.broadcast(first.select(*by, "mean")), by).groupBy(*by).agg(
         F.sum(c * (v - F.col("mean")) * (v - F.col("mean"))).alias("_ss"))
     std = F.when(F.col("count") >= 2, F.sqrt(F.col("_ss") / (F.col("count") - 1)))
     return first.join(dev, by).select(*by, F.col("count").cast("bigint"), "mean", std.alias("std"), "min", "max")
@@ -230,13 +235,13 @@ def histogram(long_df: DataFrame, by, bins: DataFrame | int, value: str = "value
         rng = rng.withColumn("_nb", F.lit(int(bins)))
     else:
         rng = rng.join(bins.select(*by, F.col("_nb").cast("int").alias("_nb")), by)
-    x = long_df.join(rng, by)
+    x = long_df.join(F.broadcast(rng), by)
     w = F.col(weight) if weight else F.lit(1)
     counts = (x.select(*by, bin_index(F.col(value), F.col("_lo"), F.col("_hi"), F.col("_nb")).alias("bin"),
                        w.alias("_w"))
                .groupBy(*by, "bin").agg(F.sum("_w").alias("count")))
     grid = rng.select(*by, "_lo", "_hi", "_nb", F.explode(F.sequence(F.lit(0), F.col("_nb") - 1)).alias("bin"))
-    out = (grid.join(counts, by + ["bin"], "left")
+    out = (grid.join(F.broadcast(counts), by + ["bin"], "left")
                .select(*by, F.col("bin").cast("int").alias("bin"),
                        bin_edge(F.col("bin"), F.col("_lo"), F.col("_hi"), F.col("_nb")).alias("lower"),
                        bin_edge(F.col("bin") + 1, F.col("_lo"), F.col("_hi"), F.col("_nb")).alias("upper"),
@@ -245,41 +250,17 @@ def histogram(long_df: DataFrame, by, bins: DataFrame | int, value: str = "value
 
 
 def auto_bin_counts_from_counts(vc: DataFrame, by, value: str = "value") -> DataFrame:
-    """As :func:`auto_bin_counts`, from (by..., value, _c) value counts."""
+    """Bin count per group from the smaller of the Sturges and Freedman–Diaconis widths.
+
+    ``vc`` holds (by..., value, _c) value counts.  w = min(r / (log2(n) + 1),
+    2·iqr·n^(−1/3)), the second only when iqr > 0; bins = ceil(r / w), at
+    least 1.  Returns (by..., _nb).
+    """
     by = _by(by)
     mom = vc.groupBy(*by).agg(F.sum("_c").alias("_n"), F.min(value).alias("_lo"), F.max(value).alias("_hi"))
     q = quantiles_from_counts(vc, by, [0.25, 0.75], value)
     q = q.groupBy(*by).agg(F.max(F.when(F.col("prob") == 0.25, F.col(value))).alias("_q1"),
                            F.max(F.when(F.col("prob") == 0.75, F.col(value))).alias("_q3"))
-    return _auto_bins(mom.join(q, by), by)
-
-
-def _auto_bins(m: DataFrame, by: list[str]) -> DataFrame:
-    r = F.col("_hi") - F.col("_lo")
-    n = F.col("_n").cast("double")
-    sturges = r / (F.log2(n) + 1.0)
-    iqr = F.col("_q3") - F.col("_q1")
-    fd = 2.0 * iqr * F.pow(n, F.lit(-1.0 / 3.0))
-    w = F.when(iqr > 0, F.least(sturges, fd)).otherwise(sturges)
-    nb = F.when(r > 0, F.greatest(F.ceil(r / w), F.lit(1))).otherwise(F.lit(1))
-    return m.select(*by, nb.cast("int").alias("_nb"))
-
-
-def auto_bin_counts(long_df: DataFrame, by, value: str = "value") -> DataFrame:
-    """Bin count per group from the smaller of the Sturges and Freedman–Diaconis widths.
-
-    w = min(r / (log2(n) + 1), 2·iqr·n^(−1/3)), the second only when iqr > 0;
-    bins = ceil(r / w), at least 1.  Returns (by..., _nb).
-    """
-    by = _by(by)
-    grouped = bool(by)
-    if not grouped:
-        long_df = long_df.withColumn(_G, F.lit(0))
-        by = [_G]
-    mom = long_df.groupBy(*by).agg(F.count(F.lit(1)).alias("_n"), F.min(value).alias("_lo"),
-                                   F.max(value).alias("_hi"))
-    q = quantile_columns(long_df, by, {"_q1": 0.25, "_q3": 0.75}, value)
-    m = mom.join(q, by)
     r = F.col("_hi") - F.col("_lo")
     n = F.col("_n").cast("double")
     sturges = r / (F.log2(n) + 1.0)
@@ -287,8 +268,7 @@ def auto_bin_counts(long_df: DataFrame, by, value: str = "value") -> DataFrame:
     fd = 2.0 * iqr * F.pow(n, F.lit(-1.0 / 3.0))
     w = F.when(iqr > 0, F.least(sturges, fd)).otherwise(sturges)
     nb = F.when(r > 0, F.greatest(F.ceil(r / w), F.lit(1))).otherwise(F.lit(1))
-    out = m.select(*by, nb.cast("int").alias("_nb"))
-    return out if grouped else out.drop(_G)
+    return mom.join(q, by).select(*by, nb.cast("int").alias("_nb"))
 
 
 # ------------------------------------------------------------------- density
@@ -316,7 +296,7 @@ def kde(long_df: DataFrame, by, points: int = 200, value: str = "value") -> Data
                     "_lo", "_hi")
     grid = grid.withColumn("x", F.when(F.col("point") == points - 1, F.col("_hi")).otherwise(
         F.col("_lo") + F.col("point") * ((F.col("_hi") - F.col("_lo")) / float(points - 1))))
-    pairs = vc.join(grid.select(*by, "point", "x", "_h", "_n"), by)
+    pairs = vc.join(F.broadcast(grid.select(*by, "point", "x", "_h", "_n")), by)
     z = (F.col("x") - F.col(value)) / F.col("_h")
     sums = pairs.groupBy(*by, "point").agg(
         F.sum(F.col("_c") * F.exp(-0.5 * z * z)).alias("_k"), F.first("x").alias("x"),
@@ -335,7 +315,7 @@ def box_stats(long_df: DataFrame, by, value: str = "value", k: float = 1.5, boun
     q = quantile_columns(long_df, by, {"q1": 0.25, "median": 0.5, "q3": 0.75}, value, bounded)
     iqr = F.col("q3") - F.col("q1")
     q = q.withColumn("_lf", F.col("q1") - k * iqr).withColumn("_uf", F.col("q3") + k * iqr)
-    x = long_df.join(q.select(*by, "_lf", "_uf"), by)
+    x = long_df.join(F.broadcast(q.select(*by, "_lf", "_uf")), by)
     v = F.col(value)
     inside = (v >= F.col("_lf")) & (v <= F.col("_uf"))
     agg = x.groupBy(*by).agg(
@@ -410,5 +390,5 @@ def iqr_fences(long_df: DataFrame, by, k: float = 1.5, value: str = "value", bou
 
 
 __all__ = ["to_long", "value_counts", "order_statistics", "exact_quantiles", "quantile_columns",
-           "column_moments", "histogram", "auto_bin_counts", "kde", "box_stats", "correlation_matrix",
+           "column_moments", "histogram", "auto_bin_counts_from_counts", "kde", "box_stats", "correlation_matrix",
            "correlation_extremes", "iqr_fences", "percent", "bin_index", "bin_edge"]

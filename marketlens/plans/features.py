@@ -61,7 +61,7 @@ def order_features(spark: SparkSession, data_dir: str, fanout: bool = True, fill
     and every join is on ``order_id``, so one partitioning serves them all.
     """
     o = inp.current_orders(spark, data_dir, [PURCHASE, DELIVERED, ESTIMATE])
-    lines = inp.order_lines(spark, data_dir).select("order_id", "product_id", "price", "freight_value")
+    lines = inp.order_lines(spark, data_dir, ["order_id", "product_id", "price", "freight_value"])
     prods = inp.first_products(spark, data_dir, SIZE_MEASURES)
     rev = inp.current_reviews(spark, data_dir, ["review_score", "review_creation_date"])
     dt = ts.days_between(DELIVERED, PURCHASE)
@@ -117,6 +117,7 @@ def assign_holdout(df: DataFrame, key: str, test_size: float = 0.2, seed: int =
     (largest remainders first).  Rows are ranked by a seeded hash of the
     key inside each stratum; ranks are computed per hash-range bucket with a
     broadcast of cumulative bucket totals, so no stratum is sorted in one task.
+    Strata are class labels, so their quotas are few and broadcast.
     """
     x = df.withColumn("_h", hash_rank_key(key, seed, salt))
     if not stratify:
@@ -127,7 +128,7 @@ def assign_holdout(df: DataFrame, key: str, test_size: float = 0.2, seed: int =
     ranked = rank_within(x, strata_col, "_h", key)
     sizes = ranked.groupBy(strata_col).agg(F.count(F.lit(1)).alias("_sz"))
     quota = _stratum_quota(sizes, strata_col, test_size)
-    out = ranked.join(quota, strata_col).withColumn(
+    out = ranked.join(F.broadcast(quota), strata_col).withColumn(
         "split", F.when(F.col("_rk") < F.col("_q"), F.lit("test")).otherwise(F.lit("train")))
     return out.select(*df.columns, "split")
 

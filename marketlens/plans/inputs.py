@@ -43,8 +43,10 @@ def current_reviews(spark: SparkSession, data_dir: str, cols=None, parse: bool =
     return parse_columns(df, REVIEW_TIMESTAMPS) if parse else df
 
 
-def order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return distinct_rows(read_table(spark, data_dir, "order_lines"))
+def order_lines(spark: SparkSession, data_dir: str, cols) -> DataFrame:
+    """``cols`` of every order line; lines equal in order and line number are copies of one line."""
+    lines = read_table(spark, data_dir, "order_lines")
+    return distinct_rows(lines.select(*dict.fromkeys(["order_id", "order_item_id", *cols]))).select(*cols)
 
 
 def payments(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -114,7 +114,7 @@ def _categorised_products(spark: SparkSession, data_dir: str, how: str = "left")
 
 def product_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sold line (repeats removed) with its product's category and English name."""
-    lines = inp.order_lines(spark, data_dir)
+    lines = inp.order_lines(spark, data_dir, ["order_id", "order_item_id", "product_id", "seller_id", "price"])
     p = _categorised_products(spark, data_dir, "left")
     return lines.join(p, "product_id").select(
         "order_id", "order_item_id", "product_id", "seller_id", "price", "product_category_name",
@@ -123,7 +123,7 @@ def product_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_by_category(spark: SparkSession, data_dir: str, top: int = 15) -> DataFrame:
     """Price statistics per English category for the ``top`` categories by line count."""
-    lines = inp.order_lines(spark, data_dir).select("product_id", "price")
+    lines = inp.order_lines(spark, data_dir, ["product_id", "price"])
     p = _categorised_products(spark, data_dir, "inner")
     s = lines.join(p, "product_id").select("product_category_name_english", "price")
     key = "product_category_name_english"
@@ -141,7 +141,7 @@ def price_by_category(spark: SparkSession, data_dir: str, top: int = 15) -> Data
 
 def price_distribution(spark: SparkSession, data_dir: str, bins: int = 50) -> DataFrame:
     """Histogram of sold-line prices over the whole range, with density and a p99 flag."""
-    lines = inp.order_lines(spark, data_dir).select("product_id", "price")
+    lines = inp.order_lines(spark, data_dir, ["product_id", "price"])
     p = inp.first_products(spark, data_dir, [])
     v = lines.join(p, "product_id").select(F.col("price").cast("double").alias("value"))
     h = st.histogram(v, None, bins)
@@ -156,7 +156,7 @@ def price_distribution(spark: SparkSession, data_dir: str, bins: int = 50) -> Da
 
 def order_item_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per order: total line price, mean freight and number of lines."""
-    lines = inp.order_lines(spark, data_dir)
+    lines = inp.order_lines(spark, data_dir, ["order_id", "price", "freight_value"])
     return lines.groupBy("order_id").agg(F.sum("price").alias("total_price"),
                                          F.avg("freight_value").alias("mean_freight"),
                                          F.count(F.lit(1)).alias("item_count"))
@@ -213,7 +213,7 @@ def _order_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def seller_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per seller: lines, orders, revenue, freight, mean order review score, late orders."""
-    lines = inp.order_lines(spark, data_dir)
+    lines = inp.order_lines(spark, data_dir, ["seller_id", "order_id", "price", "freight_value"])
     base = lines.groupBy("seller_id").agg(
         F.count(F.lit(1)).alias("lines"), F.sum("price").alias("revenue"),
         F.sum("freight_value").alias("freight"))
@@ -231,7 +231,7 @@ def seller_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_satisfaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per English category: orders, reviewed orders, mean order score, share of low scores."""
-    lines = inp.order_lines(spark, data_dir).select("order_id", "product_id")
+    lines = inp.order_lines(spark, data_dir, ["order_id", "product_id"])
     p = _categorised_products(spark, data_dir, "left").select("product_id", "product_category_name_english")
     lc = lines.join(p, "product_id", "left").select(
         "order_id", F.coalesce("product_category_name_english", F.lit("Unknown")).alias("category"))
@@ -339,7 +339,7 @@ def delivery_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     o = inp.current_orders(spark, data_dir, [PURCHASE, DELIVERED]).select(
         "order_id", ts.days_between(DELIVERED, PURCHASE).alias("delivery_time"),
         ts.is_weekend(PURCHASE).alias("is_weekend"))
-    lines = inp.order_lines(spark, data_dir).select("order_id", "price", "freight_value")
+    lines = inp.order_lines(spark, data_dir, ["order_id", "price", "freight_value"])
     j = lines.join(o, "order_id")
     return st.correlation_matrix(j, ["delivery_time", "price", "freight_value", "is_weekend"])
 
@@ -360,8 +360,7 @@ def order_lines_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     to reviews does; aggregate lines first when totals per order are wanted.
     """
     o = inp.current_orders(spark, data_dir, [], parse=False)
-    lines = inp.order_lines(spark, data_dir).select("order_id", "order_item_id", "product_id", "price",
-                                                    "freight_value")
+    lines = inp.order_lines(spark, data_dir, ["order_id", "order_item_id", "product_id", "price", "freight_value"])
     p = inp.first_products(spark, data_dir, ["product_weight_g"])
     r = inp.current_reviews(spark, data_dir, ["review_score"], parse=False)
     j = o.join(lines, "order_id").join(p, "product_id", "left").join(r, "order_id", "left")
@@ -403,7 +402,7 @@ def seller_delivery_reliability(spark: SparkSession, data_dir: str) -> DataFrame
     order was delivered after its estimate (undelivered lines left out of
     both), null when the seller has no such line.
     """
-    lines = inp.order_lines(spark, data_dir).select(
+    lines = inp.order_lines(spark, data_dir, ["order_id", "seller_id", "shipping_limit_date"]).select(
         "order_id", "seller_id", ts.parse_timestamp("shipping_limit_date").alias("_limit"))
     o = inp.current_orders(spark, data_dir, ["order_delivered_carrier_date", DELIVERED, ESTIMATE])
     j = lines.join(o, "order_id").where(F.col("_limit").isNotNull()
@@ -439,7 +438,7 @@ def review_text_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def freight_share_by_route(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per route from seller state to customer state: lines, median freight, and freight as a share of the price."""
-    lines = inp.order_lines(spark, data_dir).select("order_id", "seller_id", "price", "freight_value")
+    lines = inp.order_lines(spark, data_dir, ["order_id", "seller_id", "price", "freight_value"])
     orders = inp.current_orders(spark, data_dir, ["customer_id"]).select("order_id", "customer_id")
     customers = inp.first_customers(spark, data_dir, ["customer_state"]).select("customer_id", "customer_state")
     sellers = read_table(spark, data_dir, "sellers").select("seller_id", "seller_state")

@@ -272,7 +272,7 @@ def iqr_outliers(spark: SparkSession, data_dir: str, k: float = 1.5) -> DataFram
     fences = qq.select(*keys, iqr.alias("iqr"), (F.col("q1") - k * iqr).alias("lower_fence"),
                        (F.col("q3") + k * iqr).alias("upper_fence"))
     v = F.col("value")
-    out = vc.join(fences, keys).groupBy(*keys, "iqr", "lower_fence", "upper_fence").agg(
+    out = vc.join(F.broadcast(fences), keys).groupBy(*keys, "iqr", "lower_fence", "upper_fence").agg(
         F.sum(F.when((v < F.col("lower_fence")) | (v > F.col("upper_fence")), F.col("_c")).otherwise(0))
         .alias("outlier_count"), F.min(v).alias("min"), F.max(v).alias("max"))
     rows = _row_counts(spark, data_dir, NUMERIC_TABLES)

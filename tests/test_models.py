@@ -117,3 +117,24 @@ def test_model_outputs_belong_to_the_data_they_came_from(spark, scratch):
     assert modeling.delivery_models_dir(spark, scratch) == before
     spark.range(4).write.mode("append").parquet(scratch + "/market_orders.parquet")
     assert modeling.delivery_models_dir(spark, scratch) != before
+
+
+def test_first_rounds_of_a_boosted_model_equal_a_shorter_fit(spark):
+    from marketlens.ml import models as md
+    from marketlens.ml import selection as sel
+    from pyspark.ml.feature import VectorAssembler
+    rng = np.random.default_rng(5)
+    rows = [(float(a), float(b), float(a * b > 0)) for a, b in rng.normal(size=(200, 2))]
+    df = VectorAssembler(inputCols=["a", "b"], outputCol="features").transform(
+        spark.createDataFrame(rows, "a double, b double, label double")).coalesce(1).cache()
+    for make in (md.gbt_regressor, md.gbt_classifier):
+        long, short = (make(n_estimators=n, max_depth=2).fit(df) for n in (6, 3))
+        got, want = (m.transform(df).select("prediction").toPandas() for m in (md.first_rounds(long, 3), short))
+        assert np.allclose(got, want, rtol=1e-12)
+    fold = sel.Fold(df, df, {}, 200)
+    cands = sel.grid(n_estimators=[3, 6], max_depth=[1, 2])
+    assert [len(g) for g in sel.shared_fits(md.gbt_regressor, cands)] == [2, 2]
+    mae = lambda m, valid: mt.regression_metrics(m.transform(valid))["MAE"]
+    best, means = sel.grid_search([fold], md.gbt_regressor, cands, mae, False)
+    want = [mae(md.gbt_regressor(**c).fit(df), df) for c in cands]
+    assert np.allclose(means, want) and best == cands[int(np.argmin(want))]

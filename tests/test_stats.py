@@ -97,3 +97,19 @@ def test_quantile_plan_has_no_python_udf(spark):
     df = spark.range(100).select(F.col("id").cast("double").alias("value"))
     plan = st.exact_quantiles(df, None, [0.5])._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_values_of_one_column_stay_spread_over_tasks(spark):
+    """Large inputs: per-column statistics reach the values without gathering a column in one task."""
+    keys = ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold")
+    old = {k: spark.conf.get(k, None) for k in keys}
+    try:
+        for k in keys:
+            spark.conf.set(k, "-1")
+        df = spark.range(3000).selectExpr("'a' AS column_name", "double(id % 997) AS value")
+        for by in ("column_name", None):
+            plan = st.histogram(df, by, 10)._jdf.queryExecution().executedPlan().toString()
+            assert "CartesianProduct" not in plan and "SortMergeJoin" not in plan
+    finally:
+        for k, v in old.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
