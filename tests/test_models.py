@@ -138,3 +138,22 @@ def test_first_rounds_of_a_boosted_model_equal_a_shorter_fit(spark):
     best, means = sel.grid_search([fold], md.gbt_regressor, cands, mae, False)
     want = [mae(md.gbt_regressor(**c).fit(df), df) for c in cands]
     assert np.allclose(means, want) and best == cands[int(np.argmin(want))]
+
+
+def test_tuned_studies_over_small_grids(spark, monkeypatch):
+    import os
+    from marketlens.ml import models as md
+    from marketlens.ml import selection as sel
+    from marketlens.plans import modeling
+    data = os.environ["TEST_DATA_DIR"] + "/sf0.001"
+    board, preds, models = modeling.regression_study(spark, data, {
+        "LinearRegression": (md.linear_regression, [{}]),
+        "GradientBoosting": (md.gbt_regressor, sel.grid(n_estimators=[2, 4], max_depth=[2]))})
+    assert [r[0] for r in board] == ["LinearRegression", "GradientBoosting"] == list(models)
+    assert all(r[2] <= r[3] and r[4] <= 1 for r in board) and len({p.count() for p in preds}) == 1
+    monkeypatch.setattr(modeling, "CLASSIFIER_FAMILIES", {
+        "GradientBoosting": (md.gbt_classifier, sel.grid(n_estimators=[2, 4])),
+        "SVM": (None, sel.grid(kernel=["linear", "rbf"], C=[1]))})
+    rows = modeling.satisfaction_leaderboard(spark, data).collect()
+    assert {r.model for r in rows} == {"GradientBoosting", "SVM"}
+    assert all(0 <= v <= 1 for r in rows for v in (r.accuracy, r.f1_score, r.roc_auc))
