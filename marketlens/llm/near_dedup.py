@@ -9,11 +9,13 @@
 3. Representatives that share a band hash form a bucket.  Each is compared with
    the bucket's smallest and largest id only, so a bucket of m gives fewer than
    2 m candidates.
-4. Members of a bucket that are in different components after that are compared
-   too, so a link that the stars missed is found.  Small bitmaps of the sets
-   rule out nearly all pairs that aren't similar enough, and no others.
+4. Members of a bucket that are outside its largest component after that are
+   compared with the bucket's other components, each pair in one of the buckets
+   it shares, so a link that the stars missed is found.
 
-Every candidate is confirmed on the two whole shingle sets.
+Small bitmaps of the sets rule out most candidates that aren't similar enough,
+and no others.  The rest are confirmed on the two whole shingle sets, which are
+built for these documents only.
 """
 
 from __future__ import annotations
@@ -115,16 +117,18 @@ _MARKS = 16
 def _can_reach(how: NearDuplicates) -> Column:
     """Whether two sets can be similar enough, given their sizes and marks.
 
-    A cell that only the first set marks holds a shingle that the second lacks,
+    A cell that only one of the sets marks holds a shingle that the other lacks,
     so the marks bound the intersection from above and no similar pair is lost.
     """
-    lacking = " + ".join(f"bit_count(marks_a[{k}] & ~marks_b[{k}])" for k in range(_MARKS))
+    def shared(one: str, other: str) -> str:
+        lacking = " + ".join(f"bit_count(marks_{one}[{k}] & ~marks_{other}[{k}])" for k in range(_MARKS))
+        return f"{100 + how.percent} * (n_{one} - ({lacking})) >= {how.percent} * (n_a + n_b)"
     return F.expr(f"100 * least(n_a, n_b) >= {how.percent} * greatest(n_a, n_b)") \
-        & F.expr(f"{100 + how.percent} * (n_a - ({lacking})) >= {how.percent} * (n_a + n_b)")
+        & F.expr(shared("a", "b")) & F.expr(shared("b", "a"))
 
 
 def sketches(docs: DataFrame, how: NearDuplicates = NearDuplicates()) -> DataFrame:
-    """One row per document: doc_id, n_shingles, the set's digest (set_a, set_b) and its band hashes."""
+    """One row per document: doc_id, n_shingles, the set's digest (set_a, set_b), its marks and its band hashes."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seeds = mix(np.arange(1, how.bands * how.rows + 1, dtype=np.uint64)).reshape(how.bands, how.rows) | np.uint64(1)
         for batch in batches:
@@ -137,40 +141,43 @@ def sketches(docs: DataFrame, how: NearDuplicates = NearDuplicates()) -> DataFra
                         for x in (values, mix(values ^ np.uint64(how.words)))]
                 digests = [(x[bounds[1:]] - x[bounds[:-1]]).view(np.int64) for x in sums]
                 kept = np.where(sizes > 0, how.bands, 0)
+                marks = np.zeros((end - start, 64 * _MARKS), bool)
+                marks[np.repeat(np.arange(end - start), sizes), values % np.uint64(64 * _MARKS)] = True
                 yield pa.RecordBatch.from_arrays([
                     batch.column("doc_id").slice(start, end - start), pa.array(sizes.astype(np.int64)),
                     *map(pa.array, digests),
+                    pa.ListArray.from_arrays(np.arange(end - start + 1, dtype=np.int32) * _MARKS,
+                                             np.packbits(marks, axis=1).view(np.int64).ravel()),
                     pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(kept)]).astype(np.int32),
                                              bands[sizes > 0].reshape(-1))],
-                    ["doc_id", "n_shingles", "set_a", "set_b", "bands"])
+                    ["doc_id", "n_shingles", "set_a", "set_b", "marks", "bands"])
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        run, "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>")
+        run, "doc_id long, n_shingles long, set_a long, set_b long, marks array<long>, bands array<long>")
 
 
 def _full_sets(docs: DataFrame, ids: DataFrame, how: NearDuplicates) -> DataFrame:
-    """doc_id, whole shingle set and marks of the documents in ``ids``."""
+    """doc_id and whole shingle set of the documents in ``ids``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start, end, data, offsets in pieces(batch.column("text")):
                 values, bounds = shingle_sets(data, offsets, how.words)
-                marks = np.zeros((end - start, 64 * _MARKS), bool)
-                marks[np.repeat(np.arange(end - start), np.diff(bounds)), values % np.uint64(64 * _MARKS)] = True
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id").slice(start, end - start),
-                     pa.ListArray.from_arrays(bounds.astype(np.int32), values.view(np.int64)),
-                     pa.ListArray.from_arrays(np.arange(end - start + 1, dtype=np.int32) * _MARKS,
-                                              np.packbits(marks, axis=1).view(np.int64).ravel())], ["doc_id", "shingles", "marks"])
+                     pa.ListArray.from_arrays(bounds.astype(np.int32), values.view(np.int64))], ["doc_id", "shingles"])
     texts = docs.select(F.col("doc_id").cast("long"), "text").join(ids, "doc_id", "left_semi")
-    return texts.groupBy("doc_id").agg(F.max("text").alias("text")).mapInArrow(run, "doc_id long, shingles array<long>, marks array<long>")
+    return texts.groupBy("doc_id").agg(F.max("text").alias("text")).mapInArrow(run, "doc_id long, shingles array<long>")
 
 
-def _links(pairs: DataFrame, sets: DataFrame, how: NearDuplicates) -> DataFrame:
-    """Those pairs (a, b) whose whole shingle sets are similar enough."""
+def _links(pairs: DataFrame, docs: DataFrame, how: NearDuplicates) -> DataFrame:
+    """Those pairs (a, b) of documents whose whole shingle sets are similar enough."""
+    pairs = saved(pairs, "pairs")
+    ids = pairs.select(F.col("a").alias("doc_id")).unionAll(pairs.select("b")).distinct()
+    sets = saved(_full_sets(docs, ids, how), "shingles")
     first, second = (sets.select(F.col("doc_id").alias(side), F.col("shingles").alias(f"set_{side}")) for side in "ab")
     shared = F.size(F.array_intersect("set_a", "set_b")).alias("shared")
-    return (pairs.select("a", "b").join(first, "a").join(second, "b")
-            .select("a", "b", shared, (F.size("set_a") + F.size("set_b")).alias("sizes"))
-            .where(f"100 * shared >= {how.percent} * (sizes - shared)").select("a", "b"))
+    return saved(pairs.join(first, "a").join(second, "b")
+                 .select("a", "b", shared, (F.size("set_a") + F.size("set_b")).alias("sizes"))
+                 .where(f"100 * shared >= {how.percent} * (sizes - shared)").select("a", "b"), "links")
 
 
 def near_duplicates(docs: DataFrame, how: NearDuplicates = NearDuplicates()) -> DataFrame:
@@ -195,28 +202,32 @@ def near_duplicates(docs: DataFrame, how: NearDuplicates = NearDuplicates()) ->
     banded = single.select("doc_id", F.explode("bands").alias("key"))
     shared_keys = banded.groupBy("key").agg(F.count("*").alias("members")).where("members > 1").select("key")
     members = saved(banded.join(shared_keys, "key").distinct(), "buckets")
-    sets = saved(_full_sets(docs, members.select("doc_id").distinct(), how), "shingles")
+    sizes = single.select("doc_id", F.col("n_shingles").alias("n"), "marks")
 
     centres = members.groupBy("key").agg(F.array(F.min("doc_id"), F.max("doc_id")).alias("centres"))
-    stars = saved(members.join(centres, "key").select("doc_id", F.explode("centres").alias("centre")).where("doc_id != centre")
-                  .select(F.greatest("doc_id", "centre").alias("a"), F.least("doc_id", "centre").alias("b")).distinct(), "stars")
-    links = saved(_links(stars, sets, how), "links")
+    stars = members.join(centres, "key").select("doc_id", F.explode("centres").alias("centre")).where("doc_id != centre") \
+        .select(F.greatest("doc_id", "centre").alias("a"), F.least("doc_id", "centre").alias("b")).distinct()
+    for side in "ab":
+        stars = stars.join(sizes.select(*(F.col(c).alias(to) for c, to in zip(sizes.columns, (side, f"n_{side}", f"marks_{side}")))), side)
+    stars = _links(stars.where(_can_reach(how)).select("a", "b").distinct(), docs, how)
 
     # What stars can't show: similar members of one bucket that are still in different components.
-    parts = members.join(connected_components(links).withColumnRenamed("id", "doc_id"), "doc_id", "left") \
-        .withColumn("part", F.coalesce("component_id", "doc_id"))
-    split = parts.groupBy("key").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low != high")
-    parts = saved(parts.join(split.select("key"), "key", "left_semi")
-                  .join(sets.select("doc_id", F.size("shingles").alias("n"), "marks"), "doc_id"), "buckets")
-    first, second = (parts.select("key", *(F.col(c).alias(f"{c}_{side}") for c in ("doc_id", "n", "marks", "part")))
+    parts = members.join(connected_components(stars).withColumnRenamed("id", "doc_id"), "doc_id", "left") \
+        .select("key", "doc_id", F.coalesce("component_id", "doc_id").alias("part"))
+    largest = parts.groupBy("key", "part").agg(F.count("*").alias("rows")).groupBy("key") \
+        .agg(F.max_by("part", F.struct("rows", "part")).alias("largest"), F.count("*").alias("parts")).where("parts > 1")
+    parts = saved(parts.join(largest.drop("parts"), "key")
+                  .join(single.select("doc_id", F.col("n_shingles").alias("n"), "marks", "bands"), "doc_id"), "parts")
+    first, second = (parts.select("key", "largest", *(F.col(c).alias(f"{c}_{side}") for c in ("doc_id", "n", "marks", "bands", "part")))
                      for side in "ab")
-    across = (first.join(second, "key").where(F.expr("part_a < part_b") & _can_reach(how))
-              .select(F.greatest("doc_id_a", "doc_id_b").alias("a"), F.least("doc_id_a", "doc_id_b").alias("b"))
-              .distinct().join(stars, ["a", "b"], "left_anti"))
-    found = connected_components(links.unionAll(_links(across, sets, how)))
+    across = (first.where("part_a != largest").join(second.drop("largest"), "key")
+              .where(F.expr("part_b = largest or part_a < part_b") & _can_reach(how)
+                     & F.expr("array_min(array_intersect(bands_a, bands_b)) = key"))
+              .select(F.greatest("doc_id_a", "doc_id_b").alias("a"), F.least("doc_id_a", "doc_id_b").alias("b")).distinct())
+    found = connected_components(stars.unionAll(_links(across, docs, how)))
 
     whole = groups.join(found.withColumnRenamed("id", "first_id"), "first_id", "left") \
         .select(*digest, F.coalesce("component_id", "first_id").alias("component_id"))
-    return (sketch.drop("bands").join(whole, digest, "left")
+    return (sketch.drop("marks", "bands").join(whole, digest, "left")
             .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
             .withColumn("kept", F.expr("doc_id <=> component_id")))
