@@ -171,7 +171,8 @@ def _full_sets(docs: DataFrame, ids: DataFrame, how: NearDuplicates) -> DataFram
 def _links(pairs: DataFrame, docs: DataFrame, how: NearDuplicates) -> DataFrame:
     """Those pairs (a, b) of documents whose whole shingle sets are similar enough."""
     pairs = saved(pairs, "pairs")
-    ids = pairs.select(F.col("a").alias("doc_id")).unionAll(pairs.select("b")).distinct()
+    # Written first, so that Spark knows its size: if few documents are in pairs, the other texts needn't move.
+    ids = saved(pairs.select(F.col("a").alias("doc_id")).unionAll(pairs.select("b")).distinct(), "paired")
     sets = saved(_full_sets(docs, ids, how), "shingles")
     first, second = (sets.select(F.col("doc_id").alias(side), F.col("shingles").alias(f"set_{side}")) for side in "ab")
     shared = F.size(F.array_intersect("set_a", "set_b")).alias("shared")
@@ -196,9 +197,9 @@ def near_duplicates(docs: DataFrame, how: NearDuplicates = NearDuplicates()) ->
     sketch = saved(sketches(docs, how), "sketches")
     digest = ["set_a", "set_b", "n_shingles"]
     # One document stands for each distinct set, so that copies never meet each other in a bucket.
-    groups = saved(sketch.where("n_shingles > 0").groupBy(*digest)
-                   .agg(F.min("doc_id").alias("first_id")).where("first_id is not null"), "sets")
-    single = sketch.join(groups.select(F.col("first_id").alias("doc_id"), *digest), ["doc_id", *digest], "left_semi")
+    single = saved(sketch.where("n_shingles > 0").groupBy(*digest)
+                   .agg(F.min("doc_id").alias("doc_id"), F.first("marks").alias("marks"), F.first("bands").alias("bands"))
+                   .where("doc_id is not null"), "sets")
     banded = single.select("doc_id", F.explode("bands").alias("key"))
     shared_keys = banded.groupBy("key").agg(F.count("*").alias("members")).where("members > 1").select("key")
     members = saved(banded.join(shared_keys, "key").distinct(), "buckets")
@@ -226,8 +227,8 @@ def near_duplicates(docs: DataFrame, how: NearDuplicates = NearDuplicates()) ->
               .select(F.greatest("doc_id_a", "doc_id_b").alias("a"), F.least("doc_id_a", "doc_id_b").alias("b")).distinct())
     found = connected_components(stars.unionAll(_links(across, docs, how)))
 
-    whole = groups.join(found.withColumnRenamed("id", "first_id"), "first_id", "left") \
-        .select(*digest, F.coalesce("component_id", "first_id").alias("component_id"))
+    whole = single.select("doc_id", *digest).join(found.withColumnRenamed("id", "doc_id"), "doc_id", "left") \
+        .select(*digest, F.coalesce("component_id", "doc_id").alias("component_id"))
     return (sketch.drop("marks", "bands").join(whole, digest, "left")
             .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
             .withColumn("kept", F.expr("doc_id <=> component_id")))
