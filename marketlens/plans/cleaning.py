@@ -18,7 +18,7 @@ from marketlens.operators import clean as cl
 from marketlens.operators.dedup import distinct_rows, first_per_key, last_per_key
 from marketlens.plans import features as fe
 from marketlens.plans import inputs as inp
-from marketlens.session import output_root
+from marketlens.session import materialize, output_root
 from marketlens.sources import writers as wr
 from marketlens.sources.keyed_state import KeyedState
 from marketlens.sources.catalog import (ORDER_TIMESTAMPS, PRODUCT_MEASURES, REVIEW_TIMESTAMPS, TABLE_COLUMNS,
@@ -37,8 +37,10 @@ def _union(frames):
 def load_catalog(spark: SparkSession, data_dir: str, names=TABLES, register: bool = True):
     """Read each table with its declared schema; report failures and go on.
 
-    Returns (tables by name, status rows).  A missing or unreadable file, or
-    one whose columns or types differ from the declaration, is 'failed'.
+    Returns (tables by name, status rows of name, status, rows and columns).
+    A table with a missing or unreadable file, or whose columns or types differ
+    from the declaration, is 'failed'.  Each table is counted by itself, which
+    opens every one of its files, so a bad file fails its own table only.
     Loaded tables are registered as temporary views under their names.
     """
     tables, status = {}, []
@@ -50,26 +52,20 @@ def load_catalog(spark: SparkSession, data_dir: str, names=TABLES, register: boo
             if not same:
                 raise ValueError(f"{name}: columns or types differ from the declaration")
             df = read_table(spark, data_dir, name)
+            rows = df.count()
             tables[name] = df
             if register:
                 df.createOrReplaceTempView(name)
-            status.append((name, "loaded", len(want.fields)))
+            status.append((name, "loaded", rows, len(want.fields)))
         except Exception:
-            status.append((name, "failed", None))
+            status.append((name, "failed", None, None))
     return tables, status
 
 
 def ingest_raw_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per expected table: loaded or failed, row count and column count."""
-    tables, status = load_catalog(spark, data_dir)
-    counts = [df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(n).alias("table_name"), "row_count")
-              for n, df in tables.items()]
-    st = spark.createDataFrame(status, "table_name string, status string, column_count int")
-    if counts:
-        st = st.join(_union(counts), "table_name", "left")
-    else:
-        st = st.withColumn("row_count", F.lit(None).cast("bigint"))
-    return st.select("table_name", "status", "row_count", "column_count")
+    _, status = load_catalog(spark, data_dir)
+    return spark.createDataFrame(status, "table_name string, status string, row_count long, column_count int")
 
 
 # ---------------------------------------------------------------- products
@@ -78,25 +74,28 @@ def dedup_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return first_per_key(read_table(spark, data_dir, "products", ordered=True), "product_id")
 
 
-def dedup_geolocation_with_report(spark: SparkSession, data_dir: str):
-    """Distinct geolocation rows and a one-row report (rows_in, rows_out, removed)."""
-    g = read_table(spark, data_dir, "geolocation")
-    out = distinct_rows(g)
-    report = (g.agg(F.count(F.lit(1)).alias("rows_in")).withColumn("_j", F.lit(1))
-               .join(out.agg(F.count(F.lit(1)).alias("rows_out")).withColumn("_j", F.lit(1)), "_j")
-               .select("rows_in", "rows_out", (F.col("rows_in") - F.col("rows_out")).alias("removed")))
-    return out, report
+def _report_dir(spark: SparkSession, given: str | None, job: str) -> str:
+    return given or f"{output_root(spark)}/reports/{job}"
 
 
-def dedup_geolocation(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dedup_geolocation_with_report(spark, data_dir)[0]
+def dedup_geolocation(spark: SparkSession, data_dir: str, report_dir: str | None = None) -> DataFrame:
+    """Distinct geolocation rows; writes a one-row report (rows_in, rows_out, removed)."""
+    g = read_table(spark, data_dir, "geolocation")
+    out = materialize(distinct_rows(g))
+    rows_in, rows_out = g.count(), out.count()
+    report = spark.createDataFrame([(rows_in, rows_out, rows_in - rows_out)], "rows_in long, rows_out long, removed long")
+    wr.write_committed(report, _report_dir(spark, report_dir, "dedup_geolocation"))
+    return out
 
 
-def products_with_english_category(spark: SparkSession, data_dir: str) -> DataFrame:
+def products_with_english_category(spark: SparkSession, data_dir: str, report_dir: str | None = None) -> DataFrame:
+    """First listing per product with its English category; writes the number of products left 'Unknown'."""
     p = inp.first_products(spark, data_dir, ["product_category_name"])
     cat = inp.first_categories(spark, data_dir)
     out = cl.enrich_lookup(p, cat, "product_category_name", "product_category_name_english", broadcast=True)
-    return out.select("product_id", "product_category_name", "product_category_name_english")
+    out = materialize(out.select("product_id", "product_category_name", "product_category_name_english"))
+    wr.write_committed(unknown_category_count(out), _report_dir(spark, report_dir, "products_with_english_category"))
+    return out
 
 
 def unknown_category_count(df: DataFrame) -> DataFrame:
@@ -108,17 +107,24 @@ def impute_with_report(products: DataFrame):
 
     The measures are whole numbers (characters, photos, grams, centimetres)
     with a bounded range, so the exact median is one ``percentile``
-    aggregate keeping a count per distinct value.
+    aggregate keeping a count per distinct value.  Returns (filled table,
+    report of column_name, fill_value as text, filled nulls).
     """
     filled, report = fe.fill_with_median(products, PRODUCT_MEASURES, bounded=True)
     filled = cl.fill_constant(filled, ["product_category_name"])
-    return filled, report
+    categories = products.agg(F.count_if(F.col("product_category_name").isNull()).alias("filled")) \
+        .select(F.lit("product_category_name").alias("column_name"), F.lit("Unknown").alias("fill_value"), "filled")
+    return filled, report.withColumn("fill_value", F.col("fill_value").cast("string")).unionByName(categories)
 
 
-def impute_product_measures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """First listing per product; measure nulls take the column median, null category 'Unknown'."""
-    p = inp.first_products(spark, data_dir)
-    return impute_with_report(p)[0]
+def impute_product_measures(spark: SparkSession, data_dir: str, report_dir: str | None = None) -> DataFrame:
+    """First listing per product; measure nulls take the column median, null category 'Unknown'.
+
+    Writes a report of each column's fill value and the nulls it filled.
+    """
+    filled, report = impute_with_report(materialize(inp.first_products(spark, data_dir)))
+    wr.write_committed(report, _report_dir(spark, report_dir, "impute_product_measures"))
+    return filled
 
 
 # ---------------------------------------------------------------- validate
@@ -194,22 +200,29 @@ def clean_tables(spark: SparkSession, data_dir: str):
             cleaned[n] = distinct_rows(df)
     prods = cl.enrich_lookup(cleaned["products"], cleaned["category_names"], "product_category_name",
                              "product_category_name_english", broadcast=True)
-    prods, fill_report = impute_with_report(prods.select(*[c for c, _ in TABLE_COLUMNS["products"]],
-                                                         "product_category_name_english"))
-    cleaned["products"] = prods
+    prods = materialize(prods.select(*[c for c, _ in TABLE_COLUMNS["products"]], "product_category_name_english"))
+    cleaned["products"], fill_report = impute_with_report(prods)
+    names = unknown_category_count(prods).select(
+        F.lit("product_category_name_english").alias("column_name"), F.lit("Unknown").alias("fill_value"),
+        F.col("unknown_products").alias("filled"))
     del cleaned["category_names"]
-    return raw, cleaned, fill_report
+    return raw, cleaned, fill_report.unionByName(names)
 
 
 def clean_catalog(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Clean every raw table, write the eight cleaned tables, report rows before and after."""
+    """Clean every raw table, write the eight cleaned tables, report rows before and after.
+
+    ``<out_dir>/product_fills`` reports the values filled per product column,
+    English category names included.
+    """
     from concurrent.futures import ThreadPoolExecutor
     out_dir = out_dir or output_root(spark) + "/clean"
-    raw, cleaned, _ = clean_tables(spark, data_dir)
-    # The eight writes are independent jobs: submitting them together lets
-    # the scheduler overlap them instead of running eight small jobs in turn.
+    raw, cleaned, fills = clean_tables(spark, data_dir)
+    # The nine writes are independent jobs: submitting them together lets
+    # the scheduler overlap them instead of running nine small jobs in turn.
     with ThreadPoolExecutor(max_workers=4) as pool:
-        list(pool.map(lambda item: wr.write_committed(item[1], f"{out_dir}/{item[0]}"), cleaned.items()))
+        list(pool.map(lambda item: wr.write_committed(item[1], f"{out_dir}/{item[0]}"),
+                      (cleaned | {"product_fills": fills}).items()))
     rows = [wr.read_committed(spark, f"{out_dir}/{n}").agg(F.count(F.lit(1)).alias("rows_out"))
             .select(F.lit(n).alias("table_name"), "rows_out") for n in cleaned]
     rows_in = _union([raw[n].agg(F.count(F.lit(1)).alias("rows_in")).select(F.lit(n).alias("table_name"), "rows_in")
@@ -257,10 +270,14 @@ def merge_reviews(spark: SparkSession, data_dir: str, target: str | None = None)
 # ---------------------------------------------------------------- features
 
 def build_order_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Build and write the order feature table the model jobs read; returns it as written."""
+    """Build and write the order feature table the model jobs read; returns it as written.
+
+    ``<out_dir>_report`` holds the rows of each source table and of the result.
+    """
     out_dir = out_dir or output_root(spark) + "/order_features"
     f = fe.order_features(spark, data_dir)
     wr.write_committed(f, out_dir)
+    wr.write_committed(feature_table_report(spark, data_dir, out_dir), out_dir + "_report")
     return wr.read_committed(spark, out_dir)
 
 
