@@ -1,11 +1,11 @@
 """Documents that contain benchmark passages, found by q-gram filtering.
 
-Benchmark items are cut into overlapping windows.  If a text region matches a
-window of n characters with at most k edits, the two share at least
-n - q + 1 - k * q character q-grams, and these lie on neighbouring diagonals
-(text position minus window position).  Shared q-grams are therefore counted in
-overlapping bands of diagonals; bands that reach the bound are verified by a
-banded alignment.  The filter loses no match within the edit budget.
+Every passage of a benchmark item of a fixed length is a window, wherever it
+starts.  If a text region matches a window of n characters with at most k
+edits, the two share at least n - q + 1 - k * q character q-grams, and these lie
+on neighbouring diagonals (text position minus item position).  Shared q-grams
+are therefore counted in overlapping bands of diagonals; windows that reach the
+bound are verified by a banded alignment.  The filter loses no match within the edit budget.
 """
 
 from __future__ import annotations
@@ -36,112 +36,132 @@ def plain_text(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
 
 
 @dataclass(frozen=True)
-class Windows:
-    """Windows of benchmark items, and an index of their q-grams."""
+class Passages:
+    """Benchmark items, the windows to look for, and an index of the items' q-grams."""
 
     q: int
     items: list[int | None]
-    owner: np.ndarray      # which item each window is from
-    texts: list[np.ndarray]
-    edits: np.ndarray
-    bounds: np.ndarray
+    text: np.ndarray       # of all items, one after another
+    begin: np.ndarray      # where each item starts, and the end
+    sizes: np.ndarray      # two rows: the length of each item's windows, and its own length if it is compared whole as well (0: not)
+    edits: np.ndarray      # allowed in such a window
     grams: np.ndarray      # distinct hashes, sorted
     first: np.ndarray      # where each gram's occurrences start
-    window: np.ndarray     # of each occurrence
-    place: np.ndarray      # of each occurrence in its window
+    place: np.ndarray      # of each occurrence in the text
     maybe: np.ndarray      # by the top 20 bits of a hash: whether a gram can be here
 
+    def windows(self) -> np.ndarray:
+        """Number of windows of each item."""
+        return np.where(self.sizes > 0, np.diff(self.begin) - self.sizes + 1, 0).sum(axis=0)
 
-def window_index(items: list[tuple[int, str]], q: int = 12, length: int = 150, rate: float = .07) -> Windows:
-    """Index items (id, text): windows of ``length`` characters every half length, each allowing ``rate`` edits per character."""
-    owner, texts = [], []
-    for item, (_, text) in enumerate(items):
-        raw = np.frombuffer(text.encode("utf-8", "replace"), np.uint8)
-        plain, _ = plain_text(raw, np.array([0, len(raw)]))
-        last = max(0, len(plain) - length)
-        for start in sorted({*range(0, last, length // 2), last}):
-            if len(plain) >= 3 * q:
-                owner.append(item)
-                texts.append(plain[start:start + length])
-    sizes = np.array([len(t) for t in texts], np.int64)
-    edits = np.minimum((sizes * rate).astype(int), (sizes - q) // q)
-    hashes = [RangeHashes(t).windows(q) for t in texts]
-    joined = np.concatenate([*hashes, np.zeros(0, np.uint64)])
-    window = np.repeat(np.arange(len(texts)), [len(h) for h in hashes])
-    place = np.concatenate([*(np.arange(len(h)) for h in hashes), np.zeros(0, int)]).astype(int)
-    order = np.argsort(joined, kind="stable")
-    grams, first = np.unique(joined[order], return_index=True)
+
+def passage_index(items: list[tuple[int, str]], q: int = 12, length: int = 50, rate: float = .07) -> Passages:
+    """Index items (id, text): a window of ``length`` characters at every position, each allowing ``rate`` edits per character.
+
+    Shorter items are one window.  Items of under three windows are compared
+    whole as well: their edits may crowd where all windows overlap.
+    """
+    raw = [text.encode("utf-8", "replace") for _, text in items]
+    text, begin = plain_text(np.frombuffer(b"".join(raw), np.uint8), np.cumsum([0, *map(len, raw)]))
+    own = np.diff(begin)
+    sizes = np.stack([np.where(own >= 3 * q, np.minimum(own, length), 0), np.where((own > length) & (own < 3 * length), own, 0)])
+    edits = np.maximum(np.minimum((sizes * rate).astype(int), (sizes - q) // q), 0)
+    hashes = RangeHashes(text).windows(q)
+    place = np.arange(len(hashes))
+    place = place[place + q <= np.repeat(begin[1:], own)[:len(hashes)]]
+    place = place[np.argsort(hashes[place], kind="stable")]
+    grams, first = np.unique(hashes[place], return_index=True)
     maybe = np.zeros(1 << 20, bool)
     maybe[grams >> np.uint64(44)] = True
-    return Windows(q, [item for item, _ in items], np.array(owner, np.int64), texts, edits, sizes - q + 1 - edits * q, grams, np.append(first, len(joined)),
-                   window[order], place[order], maybe)
+    return Passages(q, [item for item, _ in items], text, begin, sizes, edits, grams, np.append(first, len(place)), place, maybe)
 
 
-def _edits(index: Windows, text: np.ndarray, window: np.ndarray, low: np.ndarray, width: int,
+def _edits(index: Passages, text: np.ndarray, window: np.ndarray, sizes: np.ndarray, budget: np.ndarray, low: np.ndarray, width: int,
            begin: np.ndarray, end: np.ndarray) -> np.ndarray:
-    """Fewest edits between each window and any region of text[begin:end] that starts on diagonals low..low + width."""
-    count = len(window)
-    longest = max(len(index.texts[w]) for w in window)
-    pattern = np.zeros((count, longest), np.uint8)
-    for k, w in enumerate(window):
-        pattern[k, :len(index.texts[w])] = index.texts[w]
-    sizes = np.array([len(index.texts[w]) for w in window])
+    """Fewest edits between each window and any region of text[begin:end] that starts at low..low + width; over budget: budget + 1."""
     step = np.arange(width, dtype=np.int32)
-    cost, out = np.zeros((count, width), np.int32), np.zeros(count, np.int32)
-    for row in range(longest):
+    cost, out = np.zeros((len(window), width), np.int32), budget + 1
+    alive = np.arange(len(window))
+    for row in range(sizes.max()):
+        if row % 6 == 5:  # costs never fall, so most windows drop out early
+            stay = (cost.min(axis=1) <= budget) & (sizes > row)
+            cost, alive = cost[stay], alive[stay]
+            window, sizes, budget, low, begin, end = (x[stay] for x in (window, sizes, budget, low, begin, end))
         at = low[:, None] + step + row
         inside = (at >= begin[:, None]) & (at < end[:, None])
-        same = inside & (text[np.clip(at, 0, len(text) - 1)] == pattern[:, row, None])
+        same = inside & (text[np.clip(at, 0, len(text) - 1)] == index.text[np.minimum(window + row, len(index.text) - 1), None])
         best = cost + ~same
         best[:, :-1] = np.minimum(best[:, :-1], cost[:, 1:] + 1)   # a character that the text lacks
         cost = np.minimum.accumulate(best - step, axis=1) + step   # characters that the text adds
         done = sizes == row + 1
-        out[done] = cost[done].min(axis=1)
+        if done.any():
+            out[alive[done]] = np.minimum(cost[done].min(axis=1), budget[done] + 1)
     return out
 
 
-def matches(index: Windows, text: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(text number, window, edits) of every window that matches within its budget, each pair once."""
-    none = np.zeros(0, int)
+def _windows_found(index: Passages, sizes: np.ndarray, budget: np.ndarray, text: np.ndarray, offsets: np.ndarray,
+                   at: np.ndarray, place: np.ndarray) -> np.ndarray:
+    """Rows (text number, item, edits), one per window that matches; at and place are of the q-grams that text and items share."""
+    item = np.searchsorted(index.begin, place, "right") - 1
+    used = sizes[item] > 0
+    at, place, item = at[used], place[used], item[used]
+    source = np.searchsorted(offsets, at, "right") - 1
+    # Matching q-grams of one region spread over at most ``most`` diagonals, so one of two overlapping bands has all.
+    most, reach = int(budget.max()) + 1, int(np.diff(index.begin).max())
+    spread = (len(text) + reach) // most + 3
+    key = (source * len(index.items) + item) * spread + (at - place + index.begin[item] + reach) // most + 1
+    key, place = np.concatenate([key, key - 1]), np.concatenate([place, place])
+    order = np.lexsort((place, key))
+    first = np.concatenate([[0], np.cumsum(order < len(at))])
+    key, place = key[order], place[order]
+    pair, band = np.divmod(key, spread)
+    item = pair % len(index.items)
+    # A window that matches holds a run of ``bound`` shared q-grams, in the order of their places.
+    last = np.arange(len(key)) + sizes[item] - index.q - budget[item] * index.q
+    full = last < len(key)
+    last[~full] = 0
+    full &= (key[last] == key) & (place[last] - place <= sizes[item] - index.q)
+    full &= first[last + 1] > first[:-1]  # else the next band has the whole run too
+    key, band, pair, item, last, place = key[full], band[full], pair[full], item[full], place[last[full]], place[full]
+    low = np.maximum(last + index.q - sizes[item], index.begin[item])
+    high = np.minimum(place, index.begin[item + 1] - sizes[item])
+    low[1:] = np.where(key[1:] == key[:-1], np.maximum(low[1:], high[:-1] + 1), low[1:])
+    times = np.maximum(high - low + 1, 0)
+    upto = np.cumsum(times)
+    run = np.repeat(np.arange(len(times)), times)
+    window = np.arange(len(run)) + (low - upto + times)[run]
+    source, item = np.divmod(pair[run], len(index.items))
+    start = (band[run] - 2) * most - reach + window - index.begin[item]
+    edits = np.concatenate([np.zeros(0, int), *(
+        _edits(index, text, window[k:k + 2000], sizes[item[k:k + 2000]], budget[item[k:k + 2000]], start[k:k + 2000], 4 * most,
+               offsets[source[k:k + 2000]], offsets[source[k:k + 2000] + 1]) for k in range(0, len(run), 2000))])
+    good = edits <= budget[item]
+    order = np.lexsort((edits[good], window[good], source[good]))
+    rows, window = np.stack([source, item, edits])[:, good][:, order], window[good][order]
+    new = np.ones(len(window), bool)
+    new[1:] = (rows[0, 1:] != rows[0, :-1]) | (window[1:] != window[:-1])
+    return rows[:, new]
+
+
+def matches(index: Passages, text: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Rows (text number, item, edits): one per text and window of an item that it has within the window's budget."""
+    none = np.zeros((3, 0), int)
     if not len(index.grams):
-        return none, none, none
+        return none
     hashes = RangeHashes(text).windows(index.q)
     at = np.flatnonzero(index.maybe[hashes >> np.uint64(44)])
     found = np.searchsorted(index.grams, hashes[at])
     true = index.grams[np.minimum(found, len(index.grams) - 1)] == hashes[at]
     at, found = at[true], found[true]
-    if not len(at):
-        return none, none, none
     times = index.first[found + 1] - index.first[found]
     upto = np.cumsum(times)
-    which = np.repeat(index.first[found] - upto + times, times) + np.arange(upto[-1])
-    window, diagonal = index.window[which], np.repeat(at, times) - index.place[which]
-    source = np.searchsorted(offsets, np.repeat(at, times), "right") - 1
-    # Matching q-grams of one region spread over at most ``most`` + 1 diagonals, so one of two overlapping bands has all.
-    most = int(index.edits.max()) + 1
-    band = (diagonal + len(text)) // most
-    spread = 2 * (len(text) // most + 3)
-    key = (source * len(index.texts) + window) * spread
-    bands, shared = np.unique(np.concatenate([key + band, key + band - 1]), return_counts=True)
-    pair, band = np.divmod(bands, spread)
-    source, window = np.divmod(pair, len(index.texts))
-    enough = shared >= index.bounds[window]
-    source, window, band = source[enough], window[enough], band[enough]
-    if not len(source):
-        return none, none, none
-    edits = np.concatenate([
-        _edits(index, text, window[k:k + 2000], band[k:k + 2000] * most - len(text) - most, 4 * most,
-               offsets[source[k:k + 2000]], offsets[source[k:k + 2000] + 1]) for k in range(0, len(source), 2000)])
-    good = edits <= index.edits[window]
-    order = np.lexsort((edits[good], window[good], source[good]))
-    source, window, edits = source[good][order], window[good][order], edits[good][order]
-    new = np.ones(len(source), bool)
-    new[1:] = (source[1:] != source[:-1]) | (window[1:] != window[:-1])
-    return source[new], window[new], edits[new]
+    place = index.place[np.repeat(index.first[found] - upto + times, times) + np.arange(times.sum())]
+    return np.concatenate([none, *(_windows_found(index, sizes, budget, text, offsets, np.repeat(at, times), place)
+                                   for sizes, budget in zip(index.sizes, index.edits) if sizes.any())], axis=1)
 
 
 def contaminated(docs: DataFrame, benchmark: DataFrame, block: int = 20_000, **how: float) -> DataFrame:
-    """Documents with passages of benchmark items, whole or a window's length, within the edit budget.
+    """Documents with passages of benchmark items, whole or a window's length from anywhere, within the edit budget.
 
     ``docs`` needs doc_id and text, ``benchmark`` item_id and text; other columns
     are ignored.  Returns one row per document and item: doc_id, item_id,
@@ -177,32 +197,32 @@ def without_passages(docs: DataFrame, benchmark: DataFrame, block: int = 20_000,
     return docs
 
 
-def _indexes(benchmark: DataFrame, block: int, **how: float) -> Iterator[Windows]:
+def _indexes(benchmark: DataFrame, block: int, **how: float) -> Iterator[Passages]:
     """Indexes over all benchmark items, about ``block`` items each; at least one."""
     items = benchmark.where("text is not null").select(F.col("item_id").cast("long"), "text").distinct()
     blocks = max(1, -(-items.count() // block))
     for k in range(blocks):
         part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == k)
-        yield window_index([(r.item_id, r.text) for r in part.toLocalIterator()], **how)
+        yield passage_index([(r.item_id, r.text) for r in part.toLocalIterator()], **how)
 
 
-def _scan(docs: DataFrame, index: Windows) -> DataFrame:
+def _scan(docs: DataFrame, index: Passages) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(index)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index = shared.value
-        items, totals = pa.array(index.items, pa.int64()), np.bincount(index.owner, minlength=len(index.items))
+        items, totals = pa.array(index.items, pa.int64()), index.windows()
         for batch in batches:
             for first, _, data, offsets in pieces(batch.column("text")):
-                source, window, edits = matches(index, *plain_text(data, offsets))
-                if not len(source):
+                found = matches(index, *plain_text(data, offsets))
+                if not found.size:
                     continue
-                pairs, at, found = np.unique(np.stack([source, index.owner[window]]), axis=1, return_inverse=True, return_counts=True)
-                least = np.full(len(found), np.iinfo(np.int64).max)
-                np.minimum.at(least, np.ravel(at), edits)
+                pairs, at, counts = np.unique(found[:2], axis=1, return_inverse=True, return_counts=True)
+                least = np.full(len(counts), np.iinfo(np.int64).max)
+                np.minimum.at(least, np.ravel(at), found[2])
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id").take(pa.array(first + pairs[0])), items.take(pa.array(pairs[1])),
-                     pa.array(totals[pairs[1]], pa.int64()), pa.array(found, pa.int64()), pa.array(least, pa.int64())],
+                     pa.array(totals[pairs[1]], pa.int64()), pa.array(counts, pa.int64()), pa.array(least, pa.int64())],
                     ["doc_id", "item_id", "windows", "found", "edits"])
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
         run, "doc_id long, item_id long, windows long, found long, edits long")

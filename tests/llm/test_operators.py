@@ -160,6 +160,18 @@ def test_benchmark_passages_match_plain_alignment(spark):
     assert {r.doc_id for r in clean.collect()} == set(range(len(texts))) - {d for d, _ in want}
 
 
+def test_excerpts_of_longer_items_are_found_wherever_they_start(spark):
+    rng = np.random.default_rng(10)
+    item = " ".join(words(rng, 60))
+    around = [" ".join(words(rng, 20)) for _ in range(2)]
+    texts = [f"{around[0]} . {item[k:k + 52]} . {around[1]}" for k in range(0, len(item) - 52, 7)]
+    changed = [t[:len(around[0]) + 20] + "#q" + t[len(around[0]) + 22:] for t in texts]
+    bench = spark.createDataFrame([(0, item)], "item_id long, text string")
+    found = decontamination.contaminated(table(spark, [*texts, *changed, " ".join(around)]), bench).collect()
+    assert sorted(r.doc_id for r in found) == list(range(2 * len(texts)))
+    assert all(r.windows == len(item) - 49 and r.found < r.windows for r in found)
+
+
 def test_secrets(spark):
     # All credentials here are invented for the test.
     digits = "".join(np.random.default_rng(1).choice(list("0123456789abcdef"), 40))
