@@ -17,9 +17,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketlens.llm.storage import saved
 from marketlens.llm.textarrays import LOWER, RangeHashes, pieces, word_spans
 
 BUCKETS = 1 << 16
+#: Steps of the score, from 0 to 1, by which texts are counted for thresholds.
+STEPS = 1000
 _IS_LETTER = (LOWER >= 97) & (LOWER <= 122) | (LOWER >= 128)
 
 
@@ -142,39 +145,44 @@ def rescale(model: ToxicityModel, words: np.ndarray, first: np.ndarray, toxic: n
     model.bias = float(model.bias * slope + fit[1])
 
 
-def calibrate(scores: np.ndarray, toxic: np.ndarray, languages: np.ndarray, precision: float = .95,
-              enough: int = 20) -> dict[str | None, float]:
+def calibrate(counts: dict[str | None, np.ndarray], precision: float = .95, enough: int = 20) -> dict[str | None, float]:
     """The lowest threshold per language at which flagged texts are toxic with the given precision.
 
+    ``counts`` has the number of texts by label (0 or 1) and score step.
     Languages with fewer than ``enough`` toxic texts, and None, use the
     threshold of all texts together.
     """
-    def lowest(s: np.ndarray, y: np.ndarray) -> float:
-        order = np.argsort(-s, kind="stable")
-        good = np.cumsum(y[order]) / np.arange(1, len(s) + 1) >= precision
-        last = np.ones(len(s), bool)
-        last[:-1] = s[order][:-1] != s[order][1:]
-        fine = np.flatnonzero(good & last)
-        return max(.3, float(s[order][fine[-1]])) if len(fine) else .5
-
-    out: dict[str | None, float] = {None: lowest(scores, toxic)}
-    for lang in {x for x in languages if x is not None}:
-        own = languages == lang
-        if toxic[own].sum() >= enough:
-            out[lang] = lowest(scores[own], toxic[own])
-    return out
+    def lowest(table: np.ndarray) -> float:
+        clean, toxic = table[:, ::-1].cumsum(axis=1)[:, ::-1]
+        fine = np.flatnonzero((toxic >= precision * (clean + toxic)) & (table.sum(axis=0) > 0))
+        return max(.3, float(fine[0] / STEPS)) if len(fine) else .5
+
+    own = {lang: lowest(table) for lang, table in counts.items() if lang is not None and table[1].sum() >= enough}
+    return {None: lowest(sum(counts.values()))} | own
+
+
+def _fit_without(words: list[np.ndarray], toxic: np.ndarray, aside: np.ndarray) -> ToxicityModel:
+    """A model of the texts that aren't put aside, its scores rescaled to those that are."""
+    rest = np.flatnonzero(~aside)
+    if not 0 < toxic[rest].sum() < len(rest):
+        rest = np.arange(len(words))  # too few texts to spare any
+    model = train([words[k] for k in rest], toxic[rest])
+    kept = [w for w, a in zip(words, aside) if a]
+    rescale(model, np.concatenate([*kept, np.zeros(0, np.uint16)]), np.cumsum([0, *map(len, kept)]), toxic[aside])
+    return model
 
 
 def fit_toxicity(labelled: DataFrame, most_rows: int = 12_000) -> ToxicityModel:
     """Learn from the columns text, toxic and lang of ``labelled``, where toxic is 0 or 1.
 
-    At most ``most_rows`` distinct texts are used, those with the smallest hash;
-    their whole texts count.  lang serves the thresholds only, never the score.
-    A quarter of the texts is held back to calibrate scores and thresholds.
+    The network learns from at most ``most_rows`` distinct texts, those with the
+    smallest hash; their whole texts count.  Thresholds by language come from all
+    distinct texts, each scored by a network that didn't learn from it: those
+    learned from are dealt to four parts, and one network is fitted without each
+    part.  lang serves the thresholds only, never the score.
     """
     rows = labelled.where("text is not null and toxic is not null") \
-        .groupBy("text").agg(F.max("toxic").alias("toxic"), F.min("lang").alias("lang"))
-    sample = rows.orderBy(F.xxhash64("text"), "text").limit(most_rows)
+        .groupBy("text").agg(F.max("toxic").alias("toxic"), F.min("lang").alias("lang")).withColumn("hash", F.xxhash64("text"))
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -182,20 +190,31 @@ def fit_toxicity(labelled: DataFrame, most_rows: int = 12_000) -> ToxicityModel:
                 words, first = word_buckets(data, offsets)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([words[a:b].tobytes() for a, b in zip(first[:-1], first[1:])], pa.binary()),
-                     *(batch.column(c).slice(start, end - start) for c in ("toxic", "lang"))], ["words", "toxic", "lang"])
-    taken = sample.mapInArrow(hashed, "words binary, toxic int, lang string").toPandas()
+                     *(batch.column(c).slice(start, end - start) for c in ("toxic", "lang", "hash"))], ["words", "toxic", "lang", "hash"])
+    rows = saved(rows.mapInArrow(hashed, "words binary, toxic int, lang string, hash long"), "labelled-words")
+    taken = rows.orderBy("hash", "words").limit(most_rows).toPandas()
     words = [np.frombuffer(w, np.uint16) for w in taken["words"]]
     toxic = taken["toxic"].to_numpy(int) == 1
     if not 0 < toxic.sum() < len(toxic):
         raise ValueError("toxic and other texts are both needed to learn from")
-    aside = np.arange(len(words)) % 4 == 3
-    model = train([w for w, a in zip(words, aside) if not a], toxic[~aside])
-    kept = [w for w, a in zip(words, aside) if a]
-    joined = np.concatenate([*kept, np.zeros(0, np.uint16)])
-    first = np.cumsum([0, *map(len, kept)])
-    rescale(model, joined, first, toxic[aside])
-    model.thresholds = calibrate(model.scores(joined, first), toxic[aside], taken["lang"].to_numpy(object)[aside])
-    return model
+    hashes = taken["hash"].to_numpy(np.int64)
+    models, last = [_fit_without(words, toxic, hashes % 4 == part) for part in range(4)], hashes.max()
+
+    def stepped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in (whole.slice(k, 200) for whole in batches for k in range(0, len(whole), 200)):
+            hashes = batch.column("hash").to_numpy()
+            by, steps = np.where(hashes <= last, hashes % 4, 0), np.zeros(len(batch), np.int32)
+            words = [np.frombuffer(w, np.uint16) for w in batch.column("words").to_pylist()]
+            for part, model in enumerate(models):
+                own = np.flatnonzero(by == part)
+                joined = np.concatenate([*(words[k] for k in own), np.zeros(0, np.uint16)])
+                steps[own] = model.scores(joined, np.cumsum([0, *(len(words[k]) for k in own)])) * STEPS
+            yield pa.RecordBatch.from_arrays([batch.column("lang"), batch.column("toxic"), pa.array(steps)], ["lang", "toxic", "step"])
+    counts: dict[str | None, np.ndarray] = {}
+    for r in rows.mapInArrow(stepped, "lang string, toxic int, step int").groupBy("lang", "toxic", "step").count().collect():
+        counts.setdefault(r.lang, np.zeros((2, STEPS + 1), np.int64))[int(r.toxic == 1), r.step] += r["count"]
+    models[0].thresholds = calibrate(counts)
+    return models[0]
 
 
 def without_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:

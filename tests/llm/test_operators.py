@@ -227,3 +227,13 @@ def test_classifiers_on_documents_they_did_not_see(spark, tiny, sf001):
     kept = toxicity.without_toxic(docs, network)
     assert kept.columns == docs.columns
     assert kept.count() == toxicity.score_toxicity(docs, network).where("not rejected").count()
+
+
+def test_every_language_with_enough_toxic_texts_gets_its_own_threshold(spark):
+    # Made-up labels and texts: the word "grr" stands for toxicity.
+    rng = np.random.default_rng(6)
+    rows = [(" ".join([*words(rng, 12), *["grr"] * (k % 4 == 0)]), int(k % 4 == 0), lang)
+            for lang, count in (("aa", 1200), ("bb", 120), ("cc", 40)) for k in range(count)]
+    labelled = spark.createDataFrame(rows, "text string, toxic int, lang string")
+    for most_rows in (12_000, 300):
+        assert set(toxicity.fit_toxicity(labelled, most_rows).thresholds) == {None, "aa", "bb"}
