@@ -38,7 +38,8 @@ _IS_CODED[[ord(c) for c in "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz
 
 #: Alphabets in the order of their values, each with three groups of neighbours.
 _ENCODINGS = (("0123456789abcdef", (5, 5, 6)), ("0123456789ABCDEF", (5, 5, 6)),
-              ("ABCDEFGHIJKLMNOPQRSTUVWXYZ234567", (13, 13, 6)),
+              ("ABCDEFGHIJKLMNOPQRSTUVWXYZ234567", (13, 13, 6)), ("abcdefghijklmnopqrstuvwxyz234567", (13, 13, 6)),
+              ("0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZ", (10, 13, 13)), ("0123456789abcdefghijklmnopqrstuvwxyz", (10, 13, 13)),
               ("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/", (26, 26, 12)))
 
 

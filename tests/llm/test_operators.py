@@ -187,6 +187,17 @@ def test_secrets(spark):
     assert clean[2] == 'é [secret]"' and clean[5] == "see [secret] there" and clean[6] == texts[6] and clean[0] is None
 
 
+def test_keys_of_one_letter_case_among_ordinary_names(spark):
+    # All keys and names here are invented for the test.
+    rng = np.random.default_rng(12)
+    texts = ["see " + "-".join([*words(rng, 6), "2", *words(rng, 3)]) for _ in range(400)]
+    small, digits = "abcdefghijklmnopqrstuvwxyz", "0123456789"
+    for alphabet in (small + digits, small + "234567", small.upper() + digits):
+        texts += ["key " + "".join(rng.choice(list(alphabet), 40)) for _ in range(10)]
+    found = {r.doc_id for r in secret_scan.find_secrets(table(spark, texts)).where("size(spans) > 0").collect()}
+    assert len([k for k in found if k >= 400]) >= 27
+
+
 def test_nearest_vectors_recall_and_odd_rows(spark):
     rng = np.random.default_rng(4)
     x = rng.normal(size=(1500, 16)) * rng.uniform(.5, 2, (1500, 1))
