@@ -11,6 +11,7 @@ decomposition: Pouransari et al., 2024).
 from __future__ import annotations
 
 import json
+import re
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
@@ -41,7 +42,8 @@ class ByteBpe:
 
     A space before a visible character always starts a new token, so the
     stretches between such spaces are encoded one by one and remembered.
-    Strings of special tokens in a text count as ordinary text.
+    Strings of the file's added tokens get those tokens' ids, and the text
+    between them is encoded on its own.
     """
 
     #: Stretches remembered per worker process before it starts afresh.
@@ -49,10 +51,16 @@ class ByteBpe:
 
     def __init__(self, path: str):
         with open(path, encoding="utf-8") as f:
-            vocabulary = json.load(f)["model"]["vocab"]
+            file = json.load(f)
+        vocabulary, added = file["model"]["vocab"], file.get("added_tokens") or []
+        if any(t.get(k) for t in added for k in ("single_word", "lstrip", "rstrip")):
+            raise ValueError("added tokens that depend on the text around them are not supported")
+        self._added = {t["content"]: t["id"] for t in added}
+        contents = sorted((c.encode() for c in self._added), key=len, reverse=True)
+        self._special = re.compile(b"|".join(map(re.escape, contents))) if contents else None
         letters = _byte_of_letter()
         ranks = {bytes(letters[c] for c in token): k for token, k in vocabulary.items()
-                 if all(c in letters for c in token) and not token.startswith("<|")}
+                 if all(c in letters for c in token) and token not in self._added}
         self._encoding = tiktoken.Encoding("byte-bpe", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
         self._opens = np.zeros(256, bool)  # bytes that start a character which is surely not white space
         self._opens[33:127] = True
@@ -64,25 +72,35 @@ class ByteBpe:
         self._known: dict[int, int] = {}
         self._ids, self._starts = array("I"), array("q", [0])
 
+    def _added_spans(self, raw: bytes, offsets: np.ndarray) -> list[tuple[int, int]]:
+        """Where added tokens stand in the texts."""
+        if self._special is None or not self._special.search(raw):
+            return []
+        return [m.span() for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist()) for m in self._special.finditer(raw, a, b)]
+
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts one after another, and the offset of each text's run."""
         if len(self._known) > self.MOST:
             self._forget()
         cut = np.zeros(len(data) + 1, bool)
         cut[:-2] = (data[:-1] == 32) & self._opens[data[1:]]
+        raw = data.tobytes()
+        added = self._added_spans(raw, offsets)
+        for a, b in added:
+            cut[max(a - 1, 0):b] = False  # a space before an added token ends its text
+        cut[[x for span in added for x in span]] = True
         cut[offsets] = True
         cut[-1] = False
         starts = np.flatnonzero(cut)
         ends = np.append(starts[1:], len(data))
         distinct, first, which = np.unique(RangeHashes(data).of(starts, ends), return_index=True, return_inverse=True)
         place = np.empty(len(distinct), np.int64)
-        raw = data.tobytes()
         for k, h in enumerate(distinct.tolist()):
             at = self._known.get(h)
             if at is None:
                 at = self._known[h] = len(self._starts) - 1
                 text = raw[starts[first[k]]:ends[first[k]]].decode("utf-8", "replace")
-                self._ids.extend(self._encoding.encode_ordinary(text))
+                self._ids.extend([self._added[text]] if text in self._added else self._encoding.encode_ordinary(text))
                 self._starts.append(len(self._ids))
             place[k] = at
         ids, bounds = np.frombuffer(self._ids, np.uint32) if self._ids else np.zeros(0, np.uint32), np.frombuffer(self._starts, np.int64)

@@ -87,7 +87,8 @@ def test_packing_round_trip(spark, odd_texts):
     from tokenizers import Tokenizer
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     tokenizer = Tokenizer.from_file(path)
-    texts = [*odd_texts, "it's  two  spaces \n\n end  ", "x   y"]
+    texts = [*odd_texts, "it's  two  spaces \n\n end  ", "x   y", "a <|endoftext|> b", "<|endof", "text|> <|",
+             "a  <|endoftext|><|endoftext|>  b <|endoftext|", " <|endoftext|> ", "\n <|endoftext|>\n\nb"]
     rows = packing.numbered(packing.document_pieces(table(spark, texts), path, longest=64)).collect()
     docs = {}
     for r in sorted(rows, key=lambda r: (r.doc_id, r.start)):
