@@ -24,9 +24,16 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates: the one with the smallest doc_id."""
-    return docs.join(near_dedup.near_duplicates(docs).where("not kept").select("doc_id"), "doc_id", "left_anti") \
-        .select(*docs.columns)
+    """Keep one row of each group of near duplicates: one with the smallest doc_id, or any if none has a doc_id."""
+    # Rows may lack a doc_id or share one, so each gets a number, written once so that it stays.
+    rows = saved(docs.withColumn("_row", F.monotonically_increasing_id()), "rows")
+    groups = near_dedup.near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text")) \
+        .select(F.col("doc_id").alias("_row"), "component_id")
+    groups = saved(groups.join(rows.select("_row", "doc_id"), "_row"), "groups")
+    first = groups.groupBy("component_id").agg(
+        F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row"))["_row"].alias("first"), F.count("*").alias("rows"))
+    extra = groups.join(first.where("rows > 1"), "component_id").where("_row != first").select("_row")
+    return rows.join(extra, "_row", "left_anti").select(*docs.columns)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

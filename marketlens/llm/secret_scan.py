@@ -12,6 +12,7 @@ tell more; the rest look random and are reported.
 
 from __future__ import annotations
 
+import hashlib
 import math
 import re
 from collections.abc import Iterator
@@ -82,7 +83,7 @@ def randomness(string: str) -> float | None:
 
 
 def _scan(docs: DataFrame) -> DataFrame:
-    """doc_id, known spans, and candidate strings with their p-value."""
+    """doc_id, digest of a text that has any, known spans, and candidate strings with their p-value."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = batch.column("text")
@@ -90,7 +91,7 @@ def _scan(docs: DataFrame) -> DataFrame:
                 starts, ends, words = word_spans(_IS_CODED[data], offsets)
                 long = np.concatenate([[0], np.cumsum(ends - starts >= 16)])[words]
                 lowered = LOWER[data].tobytes()
-                known, tested = [], []
+                known, tested, digests = [], [], []
                 for k in range(end - first):
                     spans, strings = [], []
                     if long[k + 1] > long[k] or any(lowered.find(x, offsets[k], offsets[k + 1]) >= 0 for x in _NAMES):
@@ -102,21 +103,23 @@ def _scan(docs: DataFrame) -> DataFrame:
                                 strings.append({"start": m.start(), "end": m.end(), "p": p})
                     known.append([{"start": a, "kind": kind, "end": b} for a, b, kind in spans])
                     tested.append(strings)
+                    digests.append(hashlib.sha256(data[offsets[k]:offsets[k + 1]]).hexdigest() if spans or strings else None)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id").slice(first, end - first),
+                    [batch.column("doc_id").slice(first, end - first), pa.array(digests, pa.string()),
                      pa.array(known, pa.list_(pa.struct([("start", pa.int64()), ("kind", pa.int32()), ("end", pa.int64())]))),
                      pa.array(tested, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64()), ("p", pa.float64())])))],
-                    ["doc_id", "known", "tested"])
+                    ["doc_id", "text_sha256", "known", "tested"])
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        run, "doc_id long, known array<struct<start:long,kind:int,end:long>>, tested array<struct<start:long,end:long,p:double>>")
+        run, "doc_id long, text_sha256 string, known array<struct<start:long,kind:int,end:long>>, "
+             "tested array<struct<start:long,end:long,p:double>>")
 
 
 def find_secrets(docs: DataFrame, false_discoveries: float = .05) -> DataFrame:
-    """Per row: doc_id and spans, an array of (start, kind, end) in characters, ordered by start and kind.
+    """Per row: doc_id, text_sha256 and spans, an array of (start, kind, end) in characters, ordered by start and kind.
 
     ``docs`` needs doc_id and text; other columns are ignored.  kind is a
     position in ``KINDS``.  A null or empty text has no spans; repeated rows are
-    reported each.
+    reported each.  text_sha256 may be null where there are no spans.
 
     ``false_discoveries`` bounds the expected share of random strings among those
     dismissed as structured (Benjamini and Hochberg, 1995, with weights by
@@ -137,14 +140,14 @@ def find_secrets(docs: DataFrame, false_discoveries: float = .05) -> DataFrame:
     cut = -40_000 if cut is None else cut
     random = F.expr(f"transform(filter(tested, s -> {step('s.p', 's.end - s.start')} > {cut}), "
                     "s -> named_struct('start', s.start, 'kind', 3, 'end', s.end))")
-    return found.select("doc_id", F.array_sort(F.concat("known", random)).alias("spans"))
+    return found.select("doc_id", "text_sha256", F.array_sort(F.concat("known", random)).alias("spans"))
 
 
 def redact(docs: DataFrame, spans: DataFrame, mark: str = "[secret]") -> DataFrame:
-    """``docs`` with each span of ``spans`` (doc_id, spans) replaced by ``mark`` in text; other columns stay.
+    """``docs`` with each span of ``spans`` (from ``find_secrets``) replaced by ``mark`` in text; other columns stay.
 
-    Overlapping spans become one mark.  If several rows carry one doc_id, spans
-    that lie outside a row's text are ignored.
+    Overlapping spans become one mark.  Spans belong to a text, whatever its
+    doc_id: rows without one, or that share one, are redacted like all others.
     """
     names = docs.columns
 
@@ -162,5 +165,5 @@ def redact(docs: DataFrame, spans: DataFrame, mark: str = "[secret]") -> DataFra
                 out.append(text)
             columns = [pa.array(out, pa.string()) if name == "text" else batch.column(name) for name in names]
             yield pa.RecordBatch.from_arrays(columns, names)
-    some = spans.where("size(spans) > 0").groupBy("doc_id").agg(F.max("spans").alias("_spans"))
-    return docs.join(some, "doc_id", "left").select(*names, "_spans").mapInArrow(run, docs.schema)
+    some = spans.where("size(spans) > 0").groupBy(F.col("text_sha256").alias("_sha256")).agg(F.max("spans").alias("_spans"))
+    return docs.join(some, F.sha2("text", 256) == F.col("_sha256"), "left").select(*names, "_spans").mapInArrow(run, docs.schema)
