@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm import decontamination, language_id, near_dedup, neighbours, packing, repeats, secret_scan, sharding, token_counts, toxicity
+from marketlens.llm import decontamination, language_id, mixing, near_dedup, neighbours, packing, repeats, secret_scan, sharding, token_counts, toxicity, whitening
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -94,3 +94,15 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The twenty nearest vectors of every twentieth vector, among all others."""
     vectors = _table(spark, folder, "embeddings")
     return neighbours.nearest(vectors, vectors.where("vec_id % 20 = 0"))
+
+
+def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document a mix takes whose sources weigh 5, 2 and 1 in turn."""
+    docs = _table(spark, folder, "documents")
+    return mixing.mixture(docs, mixing.cycled_weights(docs, (5, 2, 1))) \
+        .select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "copies")
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """All embeddings along their four strongest components, scaled to variance one."""
+    return whitening.whiten(_table(spark, folder, "embeddings"), 4)
