@@ -1,8 +1,14 @@
+import pathlib
+
 import pandas as pd
+from pyspark.sql import functions as F
 
+from marketlens.functions.timestamps import parse_timestamp
 from marketlens.operators import relational as rel
+from marketlens.plans import raw_files
 from marketlens.sources import csv as cs
-from marketlens.sources.catalog import read_table
+from marketlens.sources import writers as wr
+from marketlens.sources.catalog import TIMESTAMP_COLUMNS, read_table
 
 
 def test_table_names_from_export_file_names():
@@ -12,27 +18,61 @@ def test_table_names_from_export_file_names():
     assert cs.table_name("product_category_name_translation.csv") == "product_category_name_translation"
 
 
-def test_csv_round_trip_keeps_reviews_with_line_breaks(spark, data_root, scratch):
-    reviews = read_table(spark, f"{data_root}/odd", "order_reviews")
-    status = cs.write_catalog({"order_reviews": reviews}, scratch + "/csv")
-    assert status == {"order_reviews": "written"}
-    back = cs.read_written_csv(spark, scratch + "/csv", "order_reviews", "order_reviews")
-    a = reviews.toPandas().sort_values(["review_id", "order_id", "review_creation_date"]).reset_index(drop=True)
-    b = back.toPandas().sort_values(["review_id", "order_id", "review_creation_date"]).reset_index(drop=True)
-    for c in ["review_id", "order_id", "review_score", "review_creation_date"]:
-        assert a[c].astype(str).tolist() == b[c].astype(str).tolist()
-    assert len(a) == len(b)
-
-
-def test_discover_and_read_csv(spark, scratch):
-    # Made-up rows for the test.
-    pd.DataFrame({"a": [1, 2], "b": ["x", "NA"], "t": ["2021-01-01 00:00:00", "n/d"]}).to_csv(
-        scratch + "/demo_dataset.csv", index=False)
-    cat = cs.discover_catalog(spark, scratch)
-    assert list(cat) == ["demo"], cat
-    df = cat["demo"]
-    assert dict(df.dtypes) == {"a": "int", "b": "string", "t": "string"}
-    assert [r.b for r in df.orderBy("a").collect()] == ["x", None]
+# Made-up texts that a careless reader changes or cuts.
+HARD_TEXTS = ['say "hi"', '"', '""', "back\\slash", "ends with \\", '\\"', "a,b", "  spaces  ", "\ttab", "line\nbreak", "line\r\nbreak",
+              "\n", "\r\n", "olá 👍", "#comment", "na", "Null", "0x1F", "'", "a\n\"b\",\r\nc"]
+
+
+def test_csv_returns_every_character(spark, scratch):
+    schema = "review_id string, order_id string, review_score int, review_comment_title string, " \
+             "review_comment_message string, review_creation_date string, review_answer_timestamp string"
+    rows = [(str(k), "o", k % 6 or None, t, t * 2, "2021-02-28 00:00:00", "2021-02-30 00:00:00") for k, t in enumerate(HARD_TEXTS)]
+    rows += [("x", "o", None, "", None, None, None)] + [(t, "o", 1, None, "NaN x", "n/d", None) for t in cs.NULL_TOKENS]
+    assert cs.write_catalog({"order_reviews": spark.createDataFrame(rows, schema)}, scratch) == {"order_reviews": "written"}
+    got = cs.read_csv_typed(spark, scratch + "/order_reviews.csv", "order_reviews")
+    gone = {"", *cs.NULL_TOKENS}
+    want = [tuple(None if v in gone else v for v in r[:5]) + (r[5] == "2021-02-28 00:00:00" or None, None) for r in rows]
+    back = [(*r[:5], r[5] and str(r[5]) == "2021-02-28 00:00:00", r[6]) for r in got.collect()]
+    assert sorted(back, key=repr) == sorted(want, key=repr)
+    assert dict(got.dtypes)["review_creation_date"] == "timestamp_ntz" and dict(got.dtypes)["review_score"] == "int"
+
+
+def test_null_tokens_never_turn_numbers_into_text(spark, scratch):
+    with open(scratch + "/Shop_dataset.csv", "w", newline="") as f:
+        f.write('a,b,c,d,e\r\n1,NA,x,,5.0\r\nNA,-.5e3,2,nan,"7"\r\n#N/A,+4.,"1\n",,\r\n')
+    with open(scratch + "/empty.csv", "w"):
+        pass
+    tables, report, failed = raw_files.load_folder(spark, scratch)
+    assert {r.column_name: (r.kind, r.row_count, r.non_null) for r in report.collect() if r.table_name == "shop"} == {
+        "a": ("number", 3, 1), "b": ("number", 3, 2), "c": ("text", 3, 3), "d": ("number", 3, 0), "e": ("number", 3, 2)}
+    assert [r.b for r in tables["shop"].collect()] == [None, -500, 4] and dict(tables["shop"].dtypes)["a"] == "double"
+    assert cs.read_csv(spark, scratch + "/Shop_dataset.csv").exceptAll(tables["shop"]).isEmpty() and not failed
+
+
+def test_unreadable_file_is_reported_and_the_rest_loaded(spark, scratch):
+    pd.DataFrame({"a": [1]}).to_csv(scratch + "/good.csv", index=False)
+    with open(scratch + "/bad.csv.gz", "wb") as f:  # not a .csv file: left alone
+        f.write(b"no gzip data")
+    (pathlib.Path(scratch) / "bad.csv").mkdir()
+    (pathlib.Path(scratch) / "bad.csv" / "part-0.csv.gz").write_bytes(b"no gzip data")
+    tables, report, failed = raw_files.load_folder(spark, scratch)
+    assert list(tables) == ["good"] and list(failed) == ["bad"] and report.count() == 1
+
+
+def test_feature_sources_load_typed(spark, data_root, scratch):
+    d = f"{data_root}/odd"
+    raw = {n: read_table(spark, d, n) for n in raw_files.FEATURE_SOURCES}
+    cs.write_catalog(raw, scratch)
+    got = raw_files.load_raw_tables(spark, scratch, scratch + "/report")
+    for name, df in raw.items():
+        times = TIMESTAMP_COLUMNS.get(name, [])
+        text = [c for c, kind in df.dtypes if kind == "string" and c not in times]
+        want = df.select(*[parse_timestamp(c).alias(c) if c in times else
+                           F.when(~F.col(c).isin("", *cs.NULL_TOKENS), F.col(c)).alias(c) if c in text else c for c in df.columns])
+        assert got[name].dtypes == want.dtypes
+        assert got[name].exceptAll(want).isEmpty() and want.exceptAll(got[name]).isEmpty(), name
+    report = {r.table_name: r.row_count for r in wr.read_committed(spark, scratch + "/report").collect()}
+    assert report == {n: df.count() for n, df in raw.items()}
 
 
 def test_relational_helpers(spark):
