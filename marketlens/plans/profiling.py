@@ -17,6 +17,8 @@ from pyspark.sql import types as T
 
 from marketlens.functions.timestamps import percent
 from marketlens.operators import stats as st
+from marketlens.session import materialize, output_root
+from marketlens.sources import writers as wr
 from marketlens.sources.catalog import (NUMERIC_TABLES, TABLES, TIMESTAMP_COLUMNS, numeric_columns,
                                         read_table, text_columns)
 
@@ -198,7 +200,6 @@ def numeric_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     One pass over the tables builds checkpointed value counts; moments and
     quartiles both come from them.  All-null columns report count 0.
     """
-    from marketlens.session import materialize
     keys = ["table_name", "column_name"]
     vc = materialize(st.value_counts(numeric_long(spark, data_dir), keys))
     mom = st.moments_from_counts(vc, keys)
@@ -216,8 +217,6 @@ def numeric_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def describe_numeric(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write one statistics table per source table (rows: its numeric columns); returns all of them together."""
-    from marketlens.session import materialize, output_root
-    from marketlens.sources import writers as wr
     out_dir = out_dir or output_root(spark) + "/numeric_summaries"
     summary = materialize(numeric_summary(spark, data_dir))
     for name in NUMERIC_TABLES:
@@ -262,7 +261,6 @@ def iqr_outliers(spark: SparkSession, data_dir: str, k: float = 1.5) -> DataFram
     (table, column, value, count) table: quartiles, fences, outlier counts,
     minimum and maximum.
     """
-    from marketlens.session import materialize
     keys = ["table_name", "column_name"]
     vc = materialize(st.value_counts(numeric_long(spark, data_dir), keys))
     q = st.quantiles_from_counts(vc, keys, [0.25, 0.75])
@@ -326,7 +324,6 @@ def value_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     One pass over the tables builds checkpointed value counts; sizes, ranges,
     quartiles, bin counts and bin totals all come from them.
     """
-    from marketlens.session import materialize
     keys = ["table_name", "column_name"]
     vc = materialize(st.value_counts(numeric_long(spark, data_dir), keys))
     return st.histogram(vc, keys, st.auto_bin_counts_from_counts(vc, keys), weight="_c")
@@ -350,3 +347,73 @@ def approx_heavy_sellers(spark: SparkSession, data_dir: str, share: float = 0.01
     n = lines.agg(F.count(F.lit(1)).alias("_n"))
     return (per.withColumn("_j", F.lit(1)).join(n.withColumn("_j", F.lit(1)), "_j")
                .where(F.col("approx_lines") >= F.lit(share) * F.col("_n")).select("seller_id", "approx_lines"))
+
+
+# ------------------------------------------------------- positions and links
+
+POSITION_BLOCKS = 100
+MOST_FILES_SENT = 100_000
+
+
+def null_counts_by_block(df: DataFrame, blocks: int = POSITION_BLOCKS) -> DataFrame:
+    """Null counts of every column in ``blocks`` equal stretches of a Parquet table's row order.
+
+    Files follow one another by name.  Their row counts give each file's first
+    row number, so rows are numbered where they lie, without a sort.
+    """
+    columns = df.columns
+    rows = df.select("*", F.col("_metadata.file_name").alias("_name"), F.col("_metadata.file_path").alias("_path"),
+                     F.col("_metadata.row_index").alias("_index"))
+    files = materialize(rows.groupBy("_name", "_path").agg(F.count(F.lit(1)).alias("_rows")))
+    before, everything = Window.orderBy("_name", "_path"), Window.partitionBy()
+    # One row per file.
+    starts = files.select("_path", (F.sum("_rows").over(before) - F.col("_rows")).alias("_start"), F.sum("_rows").over(everything).alias("_all"))
+    starts = F.broadcast(starts) if files.count() <= MOST_FILES_SENT else starts
+    block = F.expr(f"({blocks} * (_start + _index)) div _all").cast("int")
+    counts = rows.join(starts, "_path").groupBy(block.alias("block")).agg(
+        F.count(F.lit(1)).alias("row_count"), *[F.count_if(F.col(f"`{c}`").isNull()).alias(f"_n{i}") for i, c in enumerate(columns)])
+    return counts.select("block", "row_count", F.inline(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(f"_n{i}").alias("null_count")) for i, c in enumerate(columns)])))
+
+
+def nulls_by_position(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where in each raw table's row order nulls fall: counts per column and hundredth of the rows."""
+    return _union([null_counts_by_block(df).select(F.lit(name).alias("table_name"), "column_name", "block", "row_count", "null_count")
+                   for name, df in _raw(spark, data_dir, TABLES).items()])
+
+
+# (table, column, table it points to, column there)
+TABLE_LINKS = [
+    ("order_lines", "order_id", "market_orders", "order_id"),
+    ("order_reviews", "order_id", "market_orders", "order_id"),
+    ("order_payments", "order_id", "market_orders", "order_id"),
+    ("order_lines", "product_id", "products", "product_id"),
+    ("order_lines", "seller_id", "sellers", "seller_id"),
+    ("market_orders", "customer_id", "customers", "customer_id"),
+    ("products", "product_category_name", "category_names", "product_category_name"),
+    ("customers", "customer_zip_code_prefix", "geolocation", "geolocation_zip_code_prefix"),
+    ("sellers", "seller_zip_code_prefix", "geolocation", "geolocation_zip_code_prefix"),
+]
+
+
+def check_table_links(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Per link between raw tables: rows that point at nothing, their values, and values nobody points at.
+
+    Both sides are reduced to one row per value before they meet, so a frequent
+    value is never joined row by row.  The orphan rows of each link, with all
+    their columns, are written to ``<out_dir>/<table>.<column>``.
+    """
+    out_dir = out_dir or f"{output_root(spark)}/orphan_rows"
+    raw, parts = _raw(spark, data_dir, TABLES), []
+    for table, column, target, key in TABLE_LINKS:
+        used = raw[table].where(F.col(column).isNotNull()).groupBy(F.col(column).alias("value")).agg(F.count(F.lit(1)).alias("rows"))
+        known = raw[target].where(F.col(key).isNotNull()).select(F.col(key).alias("value"), F.lit(True).alias("known")).distinct()
+        both = materialize(used.join(known, "value", "full"))
+        orphan = F.col("known").isNull()
+        parts.append(both.agg(
+            F.coalesce(F.sum("rows"), F.lit(0)).alias("linked_rows"), F.coalesce(F.sum(F.when(orphan, F.col("rows"))), F.lit(0)).alias("orphan_rows"),
+            F.count_if(orphan).alias("orphan_values"), F.count_if(F.col("rows").isNull()).alias("unused_values"))
+            .select(F.lit(table).alias("from_table"), F.lit(column).alias("from_column"), F.lit(target).alias("to_table"), "*"))
+        lost = both.where(orphan).select(F.col("value").alias(column))
+        wr.write_committed(raw[table].join(lost, column, "left_semi").select(*raw[table].columns), f"{out_dir}/{table}.{column}")
+    return _union(parts)
