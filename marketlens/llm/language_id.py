@@ -68,9 +68,10 @@ def fit_languages(labelled: DataFrame, per_language: int = 400, centroids: int =
     """Learn from the columns text and lang of ``labelled``; rows without either are left out.
 
     Document frequencies come from all rows.  The centroids come from at most
-    ``per_language`` texts of each language, those with the smallest hash, and
-    are ``centroids`` clusters of them.  ``reject`` is the share of a cluster's
-    own texts that lie outside its accepted distance.
+    ``per_language`` distinct texts of each language, those with the smallest
+    hash, and are ``centroids`` clusters of them.  ``reject`` is the share of a
+    cluster's own texts that lie outside its accepted distance.  Without any row
+    the model knows no language.
     """
     rows = labelled.where("text is not null and lang is not null").select("text", F.col("lang").cast("string").alias("lang"))
 
@@ -85,22 +86,33 @@ def fit_languages(labelled: DataFrame, per_language: int = 400, centroids: int =
     found = dict(rows.select("text").mapInArrow(frequencies, "cell long, n long").groupBy("cell").agg(F.sum("n")).collect())
     total = found.pop(-1, 0)
     if not total:
-        raise ValueError("no labelled text to learn languages from")
+        return LanguageModel([], np.zeros((0, DIMENSIONS), np.float32), np.zeros(DIMENSIONS, np.float32), np.zeros(0))
     held = np.array([found[k] for k in range(DIMENSIONS)], float)
     idf = np.log((1 + total) / (1 + held)) + 0.1
 
-    order = Window.partitionBy("lang").orderBy("pick", "text")
-    sample = rows.withColumn("pick", F.xxhash64("text")).withColumn("nth", F.row_number().over(order)) \
-        .where(F.col("nth") <= per_language).select("lang", "text")
+    # Only hashes are ranked, and each task sends per_language of a language at most; the texts are then taken where they lie.
+    rows = rows.withColumn("pick", F.xxhash64("text"))
+    order = Window.partitionBy("lang").orderBy("pick")
+    last = dict(rows.select("lang", "pick").distinct().withColumn("nth", F.row_number().over(order))
+                .where(F.col("nth") <= per_language).groupBy("lang").agg(F.max("pick")).collect())
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[tuple[str, int]] = set()
         for batch in batches:
-            for start, end, data, offsets in pieces(batch.column("text")):
+            keys = list(zip(batch.column("lang").to_pylist(), batch.column("pick").to_pylist()))
+            new = []
+            for k, key in enumerate(keys):
+                if key[1] <= last[key[0]] and key not in seen:
+                    seen.add(key)
+                    new.append(k)
+            taken = batch.take(pa.array(new, pa.int64()))
+            for start, end, data, offsets in pieces(taken.column("text")):
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("lang").slice(start, end - start),
-                     pa.array([row.tobytes() for row in ngram_counts(data, offsets)], pa.binary())], ["lang", "counts"])
+                    [*(taken.column(c).slice(start, end - start) for c in ("lang", "pick")),
+                     pa.array([row.tobytes() for row in ngram_counts(data, offsets)], pa.binary())], ["lang", "pick", "counts"])
 
-    taken = sample.mapInArrow(count, "lang string, counts binary").toPandas()
+    taken = rows.mapInArrow(count, "lang string, pick long, counts binary").dropDuplicates(["lang", "pick"]).toPandas() \
+        .sort_values(["lang", "pick"])
     model = LanguageModel([], np.zeros((0, DIMENSIONS)), idf.astype(np.float32), np.zeros(0))
     languages, centres, least = [], [], []
     for lang, group in sorted(taken.groupby("lang")):
@@ -120,8 +132,12 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     ``docs`` needs doc_id and text; other columns are ignored.  lang_pred is the
     language of the nearest centroid and score its cosine (0 to 1).  rejected
     marks texts farther from it than nearly all texts it was learned from.  A
-    text that is null or has no letter is 'und' with score 0, and rejected.
+    text that is null or has no letter is 'und' with score 0, and rejected; so is
+    every text if the model knows no language.
     """
+    if not model.languages:
+        return docs.select(F.col("doc_id").cast("long"), F.lit("und").alias("lang_pred"), F.lit(0.0).alias("score"), F.lit(True).alias("rejected"))
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = np.array(model.languages, object)
         for batch in batches:

@@ -204,7 +204,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, shard_rows: int
             for query, vector, near in zip(part["vec_id"], q, found):
                 near = near[near >= 0]
                 score = (exact[near] * vector).sum(axis=1)
-                best = np.argsort(-score, kind="stable")[:k + 1]
+                # Nodes that tie with the last one needed stay: ids decide between them.
+                best = score >= np.sort(score)[-min(k + 1, len(score))]
                 ids = [(query, i, s) for n, s in zip(near[best], score[best]) for i in one["ids"][n] if i != query]
                 out += sorted(ids, key=lambda r: (-r[2], r[1]))[:k]
         return pd.DataFrame(out, columns=["query_id", "vec_id", "score"]) if out else empty

@@ -26,6 +26,9 @@ from pyspark.sql import functions as F
 from marketlens.llm.storage import saved
 from marketlens.llm.textarrays import RangeHashes, pieces
 
+#: White space too long for the encoder's pattern, which runs out of stack on it.
+_LONG_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
+
 #: How byte-level BPE files cut text before merging.
 _SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
@@ -46,8 +49,8 @@ class ByteBpe:
     between them is encoded on its own.
     """
 
-    #: Stretches remembered per worker process before it starts afresh.
-    MOST = 1_000_000
+    #: Stretches, and tokens of all of them, remembered per worker process before it starts afresh.
+    MOST, MOST_IDS = 1_000_000, 16_000_000
 
     def __init__(self, path: str):
         with open(path, encoding="utf-8") as f:
@@ -78,9 +81,19 @@ class ByteBpe:
             return []
         return [m.span() for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist()) for m in self._special.finditer(raw, a, b)]
 
+    def _plain(self, text: str) -> list[int]:
+        """Ids of a text without added tokens."""
+        ids, at = [], 0
+        for m in _LONG_SPACE.finditer(text) if len(text) >= 10_000 else ():
+            # The run is one piece, but its last character belongs to what follows.
+            end = m.end() - (m.end() < len(text))
+            ids += self._encoding.encode_ordinary(text[at:m.start()]) + self._encoding._encode_single_piece(text[m.start():end])
+            at = end
+        return ids + self._encoding.encode_ordinary(text[at:])
+
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts one after another, and the offset of each text's run."""
-        if len(self._known) > self.MOST:
+        if len(self._known) > self.MOST or len(self._ids) > self.MOST_IDS:
             self._forget()
         cut = np.zeros(len(data) + 1, bool)
         cut[:-2] = (data[:-1] == 32) & self._opens[data[1:]]
@@ -100,7 +113,7 @@ class ByteBpe:
             if at is None:
                 at = self._known[h] = len(self._starts) - 1
                 text = raw[starts[first[k]]:ends[first[k]]].decode("utf-8", "replace")
-                self._ids.extend([self._added[text]] if text in self._added else self._encoding.encode_ordinary(text))
+                self._ids.extend([self._added[text]] if text in self._added else self._plain(text))
                 self._starts.append(len(self._ids))
             place[k] = at
         ids, bounds = np.frombuffer(self._ids, np.uint32) if self._ids else np.zeros(0, np.uint32), np.frombuffer(self._starts, np.int64)

@@ -41,9 +41,8 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every document, by a model that saw no label of the held-out quarter."""
     docs = _table(spark, folder, "documents")
-    learn = docs.where(~_held_out()).select("doc_id", "text", "lang") \
-        .join(_table(spark, folder, "labels").select("doc_id", "toxic"), "doc_id")
-    return toxicity.score_toxicity(docs, toxicity.fit_toxicity(learn)) \
+    model = toxicity.fit_toxicity(docs.where(~_held_out()), _table(spark, folder, "labels"))
+    return toxicity.score_toxicity(docs, model) \
         .select("doc_id", _held_out().alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"), "rejected")
 
 
@@ -87,7 +86,8 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
 
 def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
     """What stays of every document once strings of 400 bytes that occur elsewhere are removed."""
-    return repeats.remove_repeats(_table(spark, folder, "documents")).drop("spans")
+    return repeats.remove_repeats(_table(spark, folder, "documents")).drop("spans") \
+        .withColumn("n_kept", F.col("n_bytes") - F.col("n_removed"))
 
 
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:

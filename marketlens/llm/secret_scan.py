@@ -12,10 +12,11 @@ tell more; the rest look random and are reported.
 
 from __future__ import annotations
 
-import hashlib
 import math
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -82,88 +83,111 @@ def randomness(string: str) -> float | None:
     return math.exp(-half) * (1 + half + half * half / 2)
 
 
+def _candidates(text: str, spans: list[tuple[int, int, int]]) -> list[tuple[int, int, float]]:
+    """(start, end, p-value) of the strings outside ``spans`` (sorted by start) that an encoding fits."""
+    starts, ends = [a for a, _, _ in spans], list(accumulate((b for _, b, _ in spans), max))
+    found = []
+    for m in _CODED.finditer(text):
+        before = bisect_right(starts, m.start())  # the spans that start no later; the farthest end tells if one covers all
+        p = None if before and ends[before - 1] >= m.end() else randomness(m[0])
+        if p is not None:
+            found.append((m.start(), m.end(), p))
+    return found
+
+
+def _scanned(texts: pa.Array) -> Iterator[tuple[list[tuple[int, int, int]], list[tuple[int, int, float]]]]:
+    """Known spans and candidate strings of each text; most texts are ruled out by their bytes."""
+    for first, end, data, offsets in pieces(texts):
+        starts, ends, words = word_spans(_IS_CODED[data], offsets)
+        long = np.concatenate([[0], np.cumsum(ends - starts >= 16)])[words]
+        lowered = LOWER[data].tobytes()
+        for k in range(end - first):
+            if long[k + 1] > long[k] or any(lowered.find(x, offsets[k], offsets[k + 1]) >= 0 for x in _NAMES):
+                text = texts[first + k].as_py()
+                spans = known_spans(text)
+                yield spans, _candidates(text, spans)
+            else:
+                yield [], []
+
+
 def _scan(docs: DataFrame) -> DataFrame:
-    """doc_id, digest of a text that has any, known spans, and candidate strings with their p-value."""
+    """doc_id, known spans, and candidate strings with their p-value."""
+    span = pa.list_(pa.struct([("start", pa.int64()), ("kind", pa.int32()), ("end", pa.int64())]))
+    string = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64()), ("p", pa.float64())]))
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = batch.column("text")
-            for first, end, data, offsets in pieces(texts):
-                starts, ends, words = word_spans(_IS_CODED[data], offsets)
-                long = np.concatenate([[0], np.cumsum(ends - starts >= 16)])[words]
-                lowered = LOWER[data].tobytes()
-                known, tested, digests = [], [], []
-                for k in range(end - first):
-                    spans, strings = [], []
-                    if long[k + 1] > long[k] or any(lowered.find(x, offsets[k], offsets[k + 1]) >= 0 for x in _NAMES):
-                        text = texts[first + k].as_py()
-                        spans = known_spans(text)
-                        for m in _CODED.finditer(text):
-                            p = None if any(a <= m.start() and m.end() <= b for a, b, _ in spans) else randomness(m[0])
-                            if p is not None:
-                                strings.append({"start": m.start(), "end": m.end(), "p": p})
-                    known.append([{"start": a, "kind": kind, "end": b} for a, b, kind in spans])
-                    tested.append(strings)
-                    digests.append(hashlib.sha256(data[offsets[k]:offsets[k + 1]]).hexdigest() if spans or strings else None)
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id").slice(first, end - first), pa.array(digests, pa.string()),
-                     pa.array(known, pa.list_(pa.struct([("start", pa.int64()), ("kind", pa.int32()), ("end", pa.int64())]))),
-                     pa.array(tested, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64()), ("p", pa.float64())])))],
-                    ["doc_id", "text_sha256", "known", "tested"])
+            known, tested = [], []
+            for spans, strings in _scanned(batch.column("text")):
+                known.append([{"start": a, "kind": kind, "end": b} for a, b, kind in spans])
+                tested.append([{"start": a, "end": b, "p": p} for a, b, p in strings])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(known, span), pa.array(tested, string)],
+                                             ["doc_id", "known", "tested"])
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        run, "doc_id long, text_sha256 string, known array<struct<start:long,kind:int,end:long>>, "
-             "tested array<struct<start:long,end:long,p:double>>")
+        run, "doc_id long, known array<struct<start:long,kind:int,end:long>>, tested array<struct<start:long,end:long,p:double>>")
+
+
+def _least_random(found: DataFrame, false_discoveries: float) -> tuple[float, int]:
+    """Over all strings of ``found`` (from ``_scan``): their mean length, and the level above which they count as random.
+
+    A string's level is a hundred times the logarithm of its p-value, weighted by
+    length.  Levels are counted in whole steps, rounded up, so the cut-off needs a
+    table of bounded size only.
+    """
+    strings = found.select(F.explode("tested").alias("s")).select("s.p", (F.col("s.end") - F.col("s.start")).alias("n"))
+    mean = strings.agg(F.avg("n").alias("mean")).first()["mean"] or 1.0
+    steps = strings.groupBy(F.expr(f"cast(ceil({_level('p', 'n', mean)}) as int)").alias("step")).agg(F.count("*").alias("strings"))
+    ranked = steps.select("step", F.sum("strings").over(Window.orderBy("step")).alias("upto"),
+                          F.sum("strings").over(Window.partitionBy()).alias("total"))
+    cut = ranked.where(F.expr(f"pow(10, step / 100) <= {false_discoveries} * upto / total")).agg(F.max("step").alias("cut")).first()["cut"]
+    return mean, -40_000 if cut is None else cut
+
+
+def _level(p: str, n: str, mean: float) -> str:
+    return f"least(0, greatest(-30000, 100 * log10(greatest({p}, 1e-300) * {mean!r} / ({n}))))"
 
 
 def find_secrets(docs: DataFrame, false_discoveries: float = .05) -> DataFrame:
-    """Per row: doc_id, text_sha256 and spans, an array of (start, kind, end) in characters, ordered by start and kind.
+    """Per row: doc_id and spans, an array of (start, kind, end) in characters, ordered by start and kind.
 
     ``docs`` needs doc_id and text; other columns are ignored.  kind is a
     position in ``KINDS``.  A null or empty text has no spans; repeated rows are
-    reported each.  text_sha256 may be null where there are no spans.
+    reported each.
 
     ``false_discoveries`` bounds the expected share of random strings among those
     dismissed as structured (Benjamini and Hochberg, 1995, with weights by
-    length: Genovese et al., 2006).  The p-values of all documents are counted
-    in steps of a hundredth of their logarithm, rounded up, so the cut-off needs
-    a table of bounded size only.
+    length: Genovese et al., 2006), over all documents together.
     """
     found = saved(_scan(docs), "secrets")
-    strings = found.select(F.explode("tested").alias("s")).select("s.p", (F.col("s.end") - F.col("s.start")).alias("n"))
-    mean = strings.agg(F.avg("n").alias("mean")).first()["mean"] or 1.0
-
-    def step(p: str, n: str) -> str:
-        return f"least(0, greatest(-30000, ceil(100 * log10(greatest({p}, 1e-300) * {mean!r} / ({n})))))"
-    steps = strings.groupBy(F.expr(step("p", "n")).alias("step")).agg(F.count("*").alias("strings"))
-    ranked = steps.select("step", F.sum("strings").over(Window.orderBy("step")).alias("upto"),
-                          F.sum("strings").over(Window.partitionBy()).alias("total"))
-    cut = ranked.where(F.expr(f"pow(10, step / 100) <= {false_discoveries} * upto / total")).agg(F.max("step").alias("cut")).first()["cut"]
-    cut = -40_000 if cut is None else cut
-    random = F.expr(f"transform(filter(tested, s -> {step('s.p', 's.end - s.start')} > {cut}), "
+    mean, cut = _least_random(found, false_discoveries)
+    random = F.expr(f"transform(filter(tested, s -> {_level('s.p', 's.end - s.start', mean)} > {cut}), "
                     "s -> named_struct('start', s.start, 'kind', 3, 'end', s.end))")
-    return found.select("doc_id", "text_sha256", F.array_sort(F.concat("known", random)).alias("spans"))
+    return found.select("doc_id", F.array_sort(F.concat("known", random)).alias("spans"))
 
 
-def redact(docs: DataFrame, spans: DataFrame, mark: str = "[secret]") -> DataFrame:
-    """``docs`` with each span of ``spans`` (from ``find_secrets``) replaced by ``mark`` in text; other columns stay.
+def redact(docs: DataFrame, false_discoveries: float = .05, mark: str = "[secret]") -> DataFrame:
+    """``docs`` with every secret that ``find_secrets`` reports replaced by ``mark`` in text; other columns stay.
 
-    Overlapping spans become one mark.  Spans belong to a text, whatever its
-    doc_id: rows without one, or that share one, are redacted like all others.
+    Overlapping secrets become one mark.  The first pass over the texts finds
+    what counts as random, the second redacts each where it lies: no text is
+    moved, and rows without a doc_id, or that share one, are redacted like others.
     """
+    mean, cut = _least_random(saved(_scan(docs), "secrets"), false_discoveries)
     names = docs.columns
 
+    def random(start: int, end: int, p: float) -> bool:
+        return min(0, max(-30_000, 100 * math.log10(max(p, 1e-300) * mean / (end - start)))) > cut
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = []
-            for text, own in zip(batch.column("text").to_pylist(), batch.column("_spans").to_pylist()):
-                if text and own:
-                    parts, at = [], 0
-                    for s in own:
-                        if s["end"] <= len(text) and s["end"] > at:
-                            parts += [text[at:s["start"]], mark] if s["start"] >= at else []
-                            at = s["end"]
-                    text = "".join([*parts, text[at:]])
-                out.append(text)
-            columns = [pa.array(out, pa.string()) if name == "text" else batch.column(name) for name in names]
+            for text, (known, tested) in zip(batch.column("text"), _scanned(batch.column("text"))):
+                text, at, parts = text.as_py(), 0, []
+                for start, end in sorted([(a, b) for a, b, _ in known] + [(a, b) for a, b, p in tested if random(a, b, p)]):
+                    if end > at:
+                        parts += [text[at:start], mark] if start >= at else []
+                        at = end
+                out.append("".join([*parts, text[at:]]) if at else text)
+            columns = [pa.array(out, pa.string()) if name == "text" else batch.column(k) for k, name in enumerate(names)]
             yield pa.RecordBatch.from_arrays(columns, names)
-    some = spans.where("size(spans) > 0").groupBy(F.col("text_sha256").alias("_sha256")).agg(F.max("spans").alias("_spans"))
-    return docs.join(some, F.sha2("text", 256) == F.col("_sha256"), "left").select(*names, "_spans").mapInArrow(run, docs.schema)
+    return docs.mapInArrow(run, docs.schema)

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 import numpy as np
 import pyarrow as pa
@@ -128,8 +128,8 @@ def train(words: list[np.ndarray], toxic: np.ndarray, dimensions: int = 8, width
     return model
 
 
-def rescale(model: ToxicityModel, words: np.ndarray, first: np.ndarray, toxic: np.ndarray, prior: float = 2.0) -> None:
-    """Make scores read as probabilities: fit slope and shift of the logits to texts the training didn't see.
+def scaling(model: ToxicityModel, words: np.ndarray, first: np.ndarray, toxic: np.ndarray, prior: float = 2.0) -> np.ndarray:
+    """Slope and shift of the logits that make scores read as probabilities, fitted to texts the training didn't see.
 
     ``prior`` texts' worth of trust in the old slope and shift keep small samples steady.
     """
@@ -140,9 +140,11 @@ def rescale(model: ToxicityModel, words: np.ndarray, first: np.ndarray, toxic: n
         p = 1 / (1 + np.exp(-np.clip(x @ fit, -30, 30)))
         curve = (x * (p * (1 - p))[:, None]).T @ x + prior * np.eye(2)
         fit = fit - np.clip(np.linalg.solve(curve, x.T @ (p - toxic) + prior * (fit - old)), -1, 1)
-    slope = max(fit[0], .05)
-    model.weights = (model.weights * slope).astype(np.float32)
-    model.bias = float(model.bias * slope + fit[1])
+    return np.array([max(fit[0], .05), fit[1]])
+
+
+def rescaled(model: ToxicityModel, fit: np.ndarray) -> ToxicityModel:
+    return replace(model, weights=(model.weights * fit[0]).astype(np.float32), bias=float(model.bias * fit[0] + fit[1]))
 
 
 def calibrate(counts: dict[str | None, np.ndarray], precision: float = .95, enough: int = 20) -> dict[str | None, float]:
@@ -161,28 +163,62 @@ def calibrate(counts: dict[str | None, np.ndarray], precision: float = .95, enou
     return {None: lowest(sum(counts.values()))} | own
 
 
-def _fit_without(words: list[np.ndarray], toxic: np.ndarray, aside: np.ndarray) -> ToxicityModel:
-    """A model of the texts that aren't put aside, its scores rescaled to those that are."""
+def _joined(words: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    return np.concatenate([*words, np.zeros(0, np.uint16)]), np.cumsum([0, *map(len, words)])
+
+
+def _fit_without(words: list[np.ndarray], toxic: np.ndarray, aside: np.ndarray) -> tuple[ToxicityModel, np.ndarray]:
+    """A model of the texts that aren't put aside, and the scaling of its scores to those that are."""
     rest = np.flatnonzero(~aside)
     if not 0 < toxic[rest].sum() < len(rest):
         rest = np.arange(len(words))  # too few texts to spare any
     model = train([words[k] for k in rest], toxic[rest])
-    kept = [w for w, a in zip(words, aside) if a]
-    rescale(model, np.concatenate([*kept, np.zeros(0, np.uint16)]), np.cumsum([0, *map(len, kept)]), toxic[aside])
-    return model
+    return model, scaling(model, *_joined([w for w, a in zip(words, aside) if a]), toxic[aside])
+
+
+def _nothing_learned(toxic: int, texts: int) -> ToxicityModel:
+    """Every text scores the share of toxic labels (0 without labels), and none is rejected."""
+    share = toxic / texts if texts else 0.0
+    return ToxicityModel(np.zeros((BUCKETS, 1), np.float32), [np.zeros((1, 1, 1), np.float32)], np.zeros(1, np.float32),
+                         float(np.clip(np.log((share + 1e-9) / (1 - share + 1e-9)), -30, 30)), {None: math.inf})
 
 
-def fit_toxicity(labelled: DataFrame, most_rows: int = 12_000) -> ToxicityModel:
-    """Learn from the columns text, toxic and lang of ``labelled``, where toxic is 0 or 1.
+def _smallest_hashes(labelled: DataFrame, texts: int, most_rows: int) -> int:
+    """A hash that at most ``most_rows`` of the distinct ``hash`` values don't exceed, and nearly as many."""
+    if texts <= most_rows:
+        return 2 ** 63 - 1
+    share = most_rows / texts
+    while True:  # hashes are even, so the first try nearly always fits
+        last = -2 ** 63 + int(share * (1 - 3 / math.sqrt(most_rows)) * 2 ** 64)
+        if labelled.where(F.col("hash") <= last).count() <= most_rows:
+            return last
+        share *= .9
+
+
+def fit_toxicity(docs: DataFrame, labels: DataFrame, most_rows: int = 12_000) -> ToxicityModel:
+    """Learn from ``docs`` (doc_id, text and perhaps lang) and their ``labels`` (doc_id, toxic: 0 or 1).
 
     The network learns from at most ``most_rows`` distinct texts, those with the
     smallest hash; their whole texts count.  Thresholds by language come from all
-    distinct texts, each scored by a network that didn't learn from it: those
-    learned from are dealt to four parts, and one network is fitted without each
-    part.  lang serves the thresholds only, never the score.
+    distinct labelled texts, each scored by a network that didn't learn from it:
+    besides the one of the whole sample there are four that each leave out a
+    quarter.  lang serves the thresholds only, never the score.  Rows without
+    text, doc_id or label aren't learned from.  Without both toxic and other
+    texts all scores are the share of toxic labels, and nothing is rejected.
+
+    Texts are hashed and scored where they lie; only hashes, labels and scores
+    are joined.
     """
-    rows = labelled.where("text is not null and toxic is not null") \
-        .groupBy("text").agg(F.max("toxic").alias("toxic"), F.min("lang").alias("lang")).withColumn("hash", F.xxhash64("text"))
+    lang = F.col("lang").cast("string") if "lang" in docs.columns else F.lit(None).cast("string")
+    texts = docs.where("text is not null").select("doc_id", "text", lang.alias("lang"), F.xxhash64("text").alias("hash"))
+    marks = labels.where("toxic is not null").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
+    # Equal texts count once: the row with the smallest doc_id stands for them.
+    labelled = saved(texts.select("doc_id", "lang", "hash").join(marks, "doc_id").groupBy("hash")
+                     .agg(F.max("toxic").alias("toxic"), F.min("lang").alias("lang"), F.min("doc_id").alias("doc_id")), "labelled")
+    count, bad = labelled.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
+    if not 0 < bad < count:
+        return _nothing_learned(bad, count)
+    last = _smallest_hashes(labelled, count, most_rows)
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -190,31 +226,35 @@ def fit_toxicity(labelled: DataFrame, most_rows: int = 12_000) -> ToxicityModel:
                 words, first = word_buckets(data, offsets)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([words[a:b].tobytes() for a, b in zip(first[:-1], first[1:])], pa.binary()),
-                     *(batch.column(c).slice(start, end - start) for c in ("toxic", "lang", "hash"))], ["words", "toxic", "lang", "hash"])
-    rows = saved(rows.mapInArrow(hashed, "words binary, toxic int, lang string, hash long"), "labelled-words")
-    taken = rows.orderBy("hash", "words").limit(most_rows).toPandas()
-    words = [np.frombuffer(w, np.uint16) for w in taken["words"]]
-    toxic = taken["toxic"].to_numpy(int) == 1
+                     *(batch.column(c).slice(start, end - start) for c in ("toxic", "hash"))], ["words", "toxic", "hash"])
+    # The sample has at most most_rows small rows: safe to send everywhere.
+    sample = F.broadcast(labelled.where(F.col("hash") <= last).select("hash", "doc_id", "toxic"))
+    taken = texts.where(F.col("hash") <= last).select("doc_id", "text", "hash").join(sample, ["hash", "doc_id"]).select("text", "toxic", "hash") \
+        .mapInArrow(hashed, "words binary, toxic int, hash long").dropDuplicates(["hash"]).toPandas().sort_values("hash")
+    words, toxic, hashes = [np.frombuffer(w, np.uint16) for w in taken["words"]], taken["toxic"].to_numpy() == 1, taken["hash"].to_numpy(np.int64)
     if not 0 < toxic.sum() < len(toxic):
-        raise ValueError("toxic and other texts are both needed to learn from")
-    hashes = taken["hash"].to_numpy(np.int64)
-    models, last = [_fit_without(words, toxic, hashes % 4 == part) for part in range(4)], hashes.max()
+        return _nothing_learned(bad, count)
+    parts = [_fit_without(words, toxic, hashes % 4 == part) for part in range(4)]
+    whole = rescaled(train(words, toxic), np.mean([fit for _, fit in parts], axis=0))
+    models = [*(rescaled(*part) for part in parts), whole]
 
     def stepped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (whole.slice(k, 200) for whole in batches for k in range(0, len(whole), 200)):
-            hashes = batch.column("hash").to_numpy()
-            by, steps = np.where(hashes <= last, hashes % 4, 0), np.zeros(len(batch), np.int32)
-            words = [np.frombuffer(w, np.uint16) for w in batch.column("words").to_pylist()]
-            for part, model in enumerate(models):
-                own = np.flatnonzero(by == part)
-                joined = np.concatenate([*(words[k] for k in own), np.zeros(0, np.uint16)])
-                steps[own] = model.scores(joined, np.cumsum([0, *(len(words[k]) for k in own)])) * STEPS
-            yield pa.RecordBatch.from_arrays([batch.column("lang"), batch.column("toxic"), pa.array(steps)], ["lang", "toxic", "step"])
+        for batch in batches:
+            for start, end, data, offsets in pieces(batch.column("text")):
+                hashes, steps = batch.column("hash").to_numpy()[start:end], np.zeros(end - start, np.int32)
+                by = np.where(hashes <= last, hashes % 4, 4)
+                words, first = word_buckets(data, offsets)
+                for part in np.unique(by):
+                    own = np.flatnonzero(by == part)
+                    steps[own] = models[part].scores(*_joined([words[first[k]:first[k + 1]] for k in own])) * STEPS
+                yield pa.RecordBatch.from_arrays([*(batch.column(c).slice(start, end - start) for c in ("doc_id", "hash")), pa.array(steps)],
+                                                 ["doc_id", "hash", "step"])
+    steps = texts.select(F.col("doc_id").cast("long"), "text", "hash").mapInArrow(stepped, "doc_id long, hash long, step int").distinct()
     counts: dict[str | None, np.ndarray] = {}
-    for r in rows.mapInArrow(stepped, "lang string, toxic int, step int").groupBy("lang", "toxic", "step").count().collect():
-        counts.setdefault(r.lang, np.zeros((2, STEPS + 1), np.int64))[int(r.toxic == 1), r.step] += r["count"]
-    models[0].thresholds = calibrate(counts)
-    return models[0]
+    for r in steps.join(labelled, ["hash", "doc_id"]).groupBy("lang", "toxic", "step").count().collect():
+        counts.setdefault(r.lang, np.zeros((2, STEPS + 1), np.int64))[r.toxic, r.step] += r["count"]
+    whole.thresholds = calibrate(counts)
+    return whole
 
 
 def without_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:

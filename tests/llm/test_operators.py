@@ -184,7 +184,7 @@ def test_secrets(spark):
     assert got == {0: [], 1: [], 2: [("assign", 2, 51), ("hex", 11, 51)], 3: [], 4: [("access", 4, 24)],
                    5: [("random", 4, 44)], 6: [], 7: [("hex", 0, 40), ("hex", 41, 81)]}
     docs = table(spark, texts)
-    clean = {r.doc_id: r.text for r in secret_scan.redact(docs, secret_scan.find_secrets(docs)).collect()}
+    clean = {r.doc_id: r.text for r in secret_scan.redact(docs).collect()}
     assert clean[2] == 'é [secret]"' and clean[5] == "see [secret] there" and clean[6] == texts[6] and clean[0] is None
 
 
@@ -230,7 +230,7 @@ def test_classifiers_on_documents_they_did_not_see(spark, tiny, sf001):
     odd = {r.doc_id: r for r in language_id.identify_languages(table(spark, [None, "", "12 34", "the"]), model).collect()}
     assert [odd[k].lang_pred for k in range(3)] == ["und"] * 3 and odd[3].lang_pred in model.languages
 
-    network = toxicity.fit_toxicity(docs.where(~held).join(labels, "doc_id"))
+    network = toxicity.fit_toxicity(docs.where(~held), labels)
     scored = toxicity.score_toxicity(docs, network).where(held).join(labels, "doc_id")
     means = {r.toxic: r.score for r in scored.groupBy("toxic").agg(F.avg("score").alias("score")).collect()}
     assert means[1] > means[0] + .2
@@ -246,6 +246,7 @@ def test_every_language_with_enough_toxic_texts_gets_its_own_threshold(spark):
     rng = np.random.default_rng(6)
     rows = [(" ".join([*words(rng, 12), *["grr"] * (k % 4 == 0)]), int(k % 4 == 0), lang)
             for lang, count in (("aa", 1200), ("bb", 120), ("cc", 40)) for k in range(count)]
-    labelled = spark.createDataFrame(rows, "text string, toxic int, lang string")
+    labelled = spark.createDataFrame([(k, *r) for k, r in enumerate(rows)], "doc_id long, text string, toxic int, lang string")
     for most_rows in (12_000, 300):
-        assert set(toxicity.fit_toxicity(labelled, most_rows).thresholds) == {None, "aa", "bb"}
+        model = toxicity.fit_toxicity(labelled.drop("toxic"), labelled.select("doc_id", "toxic"), most_rows)
+        assert set(model.thresholds) == {None, "aa", "bb"}
