@@ -18,9 +18,8 @@ from marketlens.llm.storage import saved
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that a classifier learned from the table ``labels`` rejects for their language."""
-    labels = spark.read.parquet(f"{sf_dir}/labels.parquet").select("doc_id", "toxic")
-    learn = docs.select("doc_id", "text", "lang").where(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 != 2)
-    return toxicity.without_toxic(docs, toxicity.fit_toxicity(learn.join(labels, "doc_id")))
+    learn = docs.where(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 != 2)
+    return toxicity.without_toxic(docs, toxicity.fit_toxicity(learn, spark.read.parquet(f"{sf_dir}/labels.parquet")))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -43,8 +42,7 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace secrets by a mark; every document stays, and n_chars follows its text."""
-    out = secret_scan.redact(docs, secret_scan.find_secrets(docs))
-    return out.withColumn("n_chars", F.coalesce(F.char_length("text").cast("long"), "n_chars"))
+    return secret_scan.redact(docs).withColumn("n_chars", F.coalesce(F.char_length("text").cast("long"), "n_chars"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
