@@ -50,7 +50,7 @@ class ByteBpe:
     """
 
     #: Stretches, and tokens of all of them, remembered per worker process before it starts afresh.
-    MOST, MOST_IDS = 1_000_000, 16_000_000
+    MOST, MOST_IDS = 300_000, 4_000_000
 
     def __init__(self, path: str):
         with open(path, encoding="utf-8") as f:
