@@ -288,3 +288,30 @@ def feature_table_report(spark: SparkSession, data_dir: str, out_dir: str) -> Da
     parts.append(wr.read_committed(spark, out_dir).agg(F.count(F.lit(1)).alias("rows")).select(
         F.lit("order_features").alias("table_name"), "rows"))
     return _union(parts)
+
+
+def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What cleaning changes per column: timestamps lost over all rows, and product measures and categories filled.
+
+    Products count once, by their first listing.  Always one row per column that
+    cleaning can change, also where it changed nothing.
+    """
+    parts = []
+    for name, cols in (("market_orders", ORDER_TIMESTAMPS), ("order_reviews", REVIEW_TIMESTAMPS)):
+        lost = read_table(spark, data_dir, name).agg(*[F.count_if(~is_valid_timestamp_text(c)).alias(c) for c in cols])
+        parts.append(lost.select(F.inline(F.array(*[F.struct(F.lit(name).alias("table_name"), F.lit(c).alias("column_name"), F.lit("unparsed").alias("change"),
+                                                             F.col(c).alias("changed"), F.lit(None).cast("double").alias("fill_value")) for c in cols]))))
+    products = inp.first_products(spark, data_dir, ["product_category_name", *PRODUCT_MEASURES])
+    # The lookup is a fixed-size dimension (one row per category key).
+    named = F.broadcast(inp.first_categories(spark, data_dir).select("product_category_name", F.lit(True).alias("named")))
+    products = products.join(named, "product_category_name", "left")
+    # Measures are whole numbers of a bounded range, so exact medians keep few distinct values.
+    row = products.agg(*[F.when(F.count(c) > 0, F.count_if(F.col(c).isNull())).otherwise(0).alias(f"n_{c}") for c in PRODUCT_MEASURES],
+                       *[F.median(c).alias(f"m_{c}") for c in PRODUCT_MEASURES],
+                       F.count_if(F.col("product_category_name").isNull()).alias("category"), F.count_if(F.col("named").isNull()).alias("english"))
+    fills = [(c, "median", F.col(f"n_{c}"), F.col(f"m_{c}")) for c in PRODUCT_MEASURES]
+    fills += [("product_category_name", "unknown", F.col("category"), F.lit(None)), ("product_category_name_english", "unknown", F.col("english"), F.lit(None))]
+    parts.append(row.select(F.inline(F.array(*[F.struct(F.lit("products").alias("table_name"), F.lit(c).alias("column_name"), F.lit(change).alias("change"),
+                                                        n.cast("long").alias("changed"), value.cast("double").alias("fill_value"))
+                                               for c, change, n, value in fills]))))
+    return _union(parts)

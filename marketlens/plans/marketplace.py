@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from marketlens.functions import timestamps as ts
 from marketlens.operators import stats as st
 from marketlens.plans import inputs as inp
+from marketlens.session import materialize
 from marketlens.sources.catalog import PRODUCT_MEASURES, read_table
 
 PURCHASE = "order_purchase_timestamp"
@@ -457,3 +458,26 @@ def payment_mix_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_distinct("order_id").alias("orders"), F.avg("payment_installments").alias("mean_installments"))
     return types.join(totals, "year_month").select(
         "year_month", "payment_type", "orders", (F.col("orders") / F.col("_paid")).alias("order_share"), "mean_installments")
+
+
+# The stages of an order, each from one timestamp to the next.
+FULFILMENT_STAGES = {"approval": (PURCHASE, "order_approved_at"), "handling": ("order_approved_at", "order_delivered_carrier_date"),
+                     "transport": ("order_delivered_carrier_date", DELIVERED)}
+
+
+def fulfilment_stage_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hours that orders spend in approval, handling and transport, per purchase month.
+
+    Stages that end before they start are counted as reversed and left out of the
+    quantiles.  Hours have as many distinct values as seconds, so the quantiles
+    are those of the generic exact operator, not of one aggregate per group.
+    """
+    orders = inp.current_orders(spark, data_dir, [PURCHASE, "order_approved_at", "order_delivered_carrier_date", DELIVERED]) \
+        .where(F.col(PURCHASE).isNotNull())
+    spans = [F.struct(F.lit(stage).alias("stage"), ts.seconds_between(end, start).alias("seconds")) for stage, (start, end) in FULFILMENT_STAGES.items()]
+    long_df = materialize(orders.select(ts.year_month(PURCHASE).alias("year_month"), F.inline(F.array(*spans))).where("seconds is not null"))
+    keys = ["year_month", "stage"]
+    counts = long_df.groupBy(*keys).agg(F.count("*").alias("orders"), F.count_if(F.col("seconds") < 0).alias("reversed"))
+    hours = long_df.where("seconds >= 0").select(*keys, (F.col("seconds") / 3600).alias("value"))
+    return counts.join(st.quantile_columns(hours, keys, {"median_hours": 0.5, "p90_hours": 0.9}), keys, "left") \
+        .select(*keys, "orders", "reversed", "median_hours", "p90_hours").orderBy(*keys)
