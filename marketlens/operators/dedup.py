@@ -41,3 +41,10 @@ def first_per_key(df: DataFrame, keys, keep_order: bool = False) -> DataFrame:
 def distinct_rows(df: DataFrame) -> DataFrame:
     """Whole-row repeats removed; nulls compare equal, doubles by value."""
     return df.select(*data_columns(df)).dropDuplicates()
+
+
+def newest_per_key(df: DataFrame, keys: list[str], age: list[str]) -> DataFrame:
+    """The row of each key with the greatest ``age`` columns; those columns are dropped."""
+    payload = [c for c in df.columns if c not in keys and c not in age]
+    picked = df.groupBy(*keys).agg(F.max_by(F.struct(*payload), F.struct(*age)).alias("_r"))
+    return picked.select(*[c if c in keys else F.col("_r")[c].alias(c) for c in df.columns if c not in age])

@@ -15,12 +15,11 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.timestamps import is_valid_timestamp_text
 from marketlens.operators import clean as cl
-from marketlens.operators.dedup import distinct_rows, first_per_key, last_per_key
+from marketlens.operators.dedup import distinct_rows, first_per_key, last_per_key, newest_per_key
 from marketlens.plans import features as fe
 from marketlens.plans import inputs as inp
 from marketlens.session import materialize, output_root
 from marketlens.sources import writers as wr
-from marketlens.sources.keyed_state import KeyedState
 from marketlens.sources.catalog import (ORDER_TIMESTAMPS, PRODUCT_MEASURES, REVIEW_TIMESTAMPS, TABLE_COLUMNS,
                                         TABLES, data_columns, read_table, schema_of, table_path)
 
@@ -233,18 +232,18 @@ def clean_catalog(spark: SparkSession, data_dir: str, out_dir: str | None = None
 # -------------------------------------------------------------------- merge
 
 def merge_current(spark: SparkSession, feed: DataFrame, keys: list[str], target: str) -> DataFrame:
-    """Fold a change feed into the current table at ``target``; returns the table.
+    """Fold a change feed into the current table at ``target``; returns the table as written.
 
     Within the feed the last row per key in arrival order wins; it then
-    replaces the stored row of that key.  The merge writes only the feed's
-    latest rows (one delta on a periodically compacted base), so its cost
-    follows the feed, not the table.  Applying the same feed twice, or a
+    replaces the stored row of that key.  Applying the same feed twice, or a
     prefix and then the rest, gives the same table.
     """
-    ks = KeyedState(spark, target, keys)
-    ks.commit(ks.next_batch(), last_per_key(feed, keys, keep_order=True))
-    cols = data_columns(feed)
-    return ks.rows().select(*cols)
+    table = last_per_key(feed, keys)
+    if wr.has_committed(spark, target):
+        stored = wr.read_committed(spark, target)
+        table = newest_per_key(stored.withColumn("_age", F.lit(0)).unionByName(table.withColumn("_age", F.lit(1))), keys, ["_age"])
+    wr.write_committed(table, target)
+    return wr.read_committed(spark, target).select(*data_columns(feed))
 
 
 def _source_slot(data_dir: str) -> str:

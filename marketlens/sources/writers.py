@@ -111,3 +111,14 @@ def committed_runs(spark: SparkSession, path: str) -> list[tuple[str, str]]:
 def read_run(spark: SparkSession, path: str, run: str, name: str | None = None, fmt: str = "parquet") -> DataFrame:
     dest = f"{path.rstrip('/')}/runs/run={run}" + (f"/{name}" if name else "")
     return spark.read.format(fmt).load(dest)
+
+
+def read_batches(spark: SparkSession, path: str) -> DataFrame | None:
+    """All rows that tagged batches have written, in one scan; None before the first batch.
+
+    A batch written twice, because its job was stopped in between, counts once.
+    """
+    runs = committed_runs(spark, path)
+    if not runs:
+        return None
+    return spark.read.parquet(*[f"{path.rstrip('/')}/runs/run={run}" for _, run in runs])

@@ -4,13 +4,10 @@ The order and review exports are read as file streams: each new file is a
 micro-batch, rows keep their file path and row index, and progress is kept in
 the stream's checkpoint.  Each batch commits its changes (see
 :mod:`marketlens.sources.writers`) tagged with the batch id, so a batch
-replayed after a stop is recognised and skipped: restarts neither lose nor
-double-apply rows.  Current tables grow by one delta per batch and are
-compacted periodically, so a batch costs in proportion to its own size.
-
-Counts per day or month are kept incrementally: a batch turns each changed
-order or review into −1 for its old bucket and +1 for its new one, and only
-those buckets are rewritten, so late rows update past days however late.
+replayed after a stop counts once: restarts neither lose nor double-apply
+rows.  A batch writes its last row per key as plain Parquet, and readers take
+the newest row of each key over all batches.  Counts per day or month are taken
+from these current rows, so late rows update past days however late.
 """
 
 from __future__ import annotations
@@ -21,11 +18,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions.timestamps import SECONDS_PER_DAY, parse_timestamp, year_month
-from marketlens.operators.dedup import last_per_key
+from marketlens.operators.dedup import last_per_key, newest_per_key
 from marketlens.plans import inputs as inp
 from marketlens.session import output_root
 from marketlens.sources import writers as wr
-from marketlens.sources.keyed_state import BUCKET_COL, SEQ_COL, KeyedState
 from marketlens.sources.catalog import FILE_COL, ROW_COL, TABLE_COLUMNS, schema_of
 
 LATE_SECONDS = 2 * SECONDS_PER_DAY
@@ -70,14 +66,21 @@ def run_stream(stream: DataFrame, handler, checkpoint: str):
 
 
 # ---------------------------------------------------------------- upserts
-# Current tables are KeyedState: a compacted base plus one delta per batch.
 
-def _current(spark, state: str, name: str):
-    return wr.read_committed(spark, state, name) if wr.has_committed(spark, state) else None
+def current_rows(spark: SparkSession, data_dir: str, table: str, keys: list[str], columns: list[str], state: str,
+                 checkpoint: str) -> DataFrame | None:
+    """Process what has arrived of a feed; the newest row of each key so far, or None before the first batch."""
+    def handle(batch: DataFrame, batch_id: int):
+        latest = last_per_key(batch.select(*columns, FILE_COL, ROW_COL), keys, keep_order=True)
+        wr.write_committed(latest.withColumn("_batch", F.lit(batch_id).cast("long")), state, tag=str(batch_id))
 
+    run_stream(feed_stream(spark, data_dir, table), handle, checkpoint)
+    rows = wr.read_batches(spark, state)
+    return None if rows is None else newest_per_key(rows, keys, ["_batch", FILE_COL, ROW_COL]).select(*columns)
 
-def _public(df: DataFrame) -> DataFrame:
-    return df.drop(SEQ_COL, FILE_COL, ROW_COL, BUCKET_COL)
+
+def _current(spark, state: str, name: str):
+    return wr.read_committed(spark, state, name) if wr.has_committed(spark, state) else None
 
 
 def stream_order_upserts(spark: SparkSession, data_dir: str, state: str | None = None,
@@ -86,38 +89,9 @@ def stream_order_upserts(spark: SparkSession, data_dir: str, state: str | None =
     d_state, d_ckpt = default_paths(spark, "order_upserts", data_dir)
     state = state or d_state
     checkpoint = checkpoint or f"{state}/_progress"
-    ks = KeyedState(spark, state, ["order_id"])
-
-    def handle(batch: DataFrame, batch_id: int):
-        if not ks.applied(batch_id):
-            ks.commit(batch_id, last_per_key(batch, "order_id", keep_order=True))
-
-    run_stream(feed_stream(spark, data_dir, "market_orders"), handle, checkpoint)
     cols = [c for c, _ in TABLE_COLUMNS["market_orders"]]
-    return _public(ks.rows()).select(*cols)
-
-
-def _bucket_deltas(old: DataFrame, new: DataFrame, bucket: str, measures: list[str]) -> DataFrame:
-    """−old + new contributions per bucket: (bucket, count delta, measure deltas...)."""
-    o = old.where(F.col(bucket).isNotNull()).select(bucket, F.lit(-1).alias("_dc"),
-                                                    *[(-F.col(m)).alias(m) for m in measures])
-    n = new.where(F.col(bucket).isNotNull()).select(bucket, F.lit(1).alias("_dc"), *[F.col(m) for m in measures])
-    return o.unionByName(n).groupBy(bucket).agg(F.sum("_dc").alias("_dc"),
-                                                *[F.sum(m).alias(m) for m in measures])
-
-
-def _apply_deltas(current: DataFrame | None, deltas: DataFrame, bucket: str, count: str,
-                  measures: dict[str, str]) -> DataFrame:
-    """Add deltas to the bucket table; buckets whose count reaches 0 disappear."""
-    if current is None:
-        merged = deltas.select(bucket, F.col("_dc").alias(count),
-                               *[F.col(m).alias(t) for m, t in measures.items()])
-    else:
-        j = current.join(deltas, bucket, "full_outer")
-        merged = j.select(bucket, (F.coalesce(count, F.lit(0)) + F.coalesce("_dc", F.lit(0))).alias(count),
-                          *[(F.coalesce(t, F.lit(0.0)) + F.coalesce(m, F.lit(0.0))).alias(t)
-                            for m, t in measures.items()])
-    return merged.where(F.col(count) != 0)
+    rows = current_rows(spark, data_dir, "market_orders", ["order_id"], cols, state, checkpoint)
+    return spark.createDataFrame([], schema_of("market_orders")) if rows is None else rows
 
 
 def stream_daily_orders(spark: SparkSession, data_dir: str, state: str | None = None,
@@ -126,26 +100,11 @@ def stream_daily_orders(spark: SparkSession, data_dir: str, state: str | None =
     d_state, d_ckpt = default_paths(spark, "daily_orders", data_dir)
     state = state or d_state
     checkpoint = checkpoint or f"{state}/_progress"
-    ks = KeyedState(spark, state, ["order_id"])
-
-    def handle(batch: DataFrame, batch_id: int):
-        if ks.applied(batch_id):
-            return
-        latest = last_per_key(batch.select("order_id", "order_purchase_timestamp", FILE_COL, ROW_COL),
-                              "order_id", keep_order=True).withColumn(
-            "purchase_date", F.to_date(parse_timestamp("order_purchase_timestamp")))
-        cur = ks.rows(only_keys=latest)
-        old = (cur.join(latest.select("order_id"), "order_id") if cur is not None
-               else latest.limit(0)).select("purchase_date")
-        deltas = _bucket_deltas(old, latest.select("purchase_date"), "purchase_date", [])
-        days = _apply_deltas(ks.latest_side("days"), deltas, "purchase_date", "orders", {})
-        ks.commit(batch_id, latest.select("order_id", "purchase_date", FILE_COL, ROW_COL), {"days": days})
-
-    run_stream(feed_stream(spark, data_dir, "market_orders"), handle, checkpoint)
-    days = ks.latest_side("days")
-    if days is None:
+    rows = current_rows(spark, data_dir, "market_orders", ["order_id"], ["order_id", "order_purchase_timestamp"], state, checkpoint)
+    if rows is None:
         return spark.createDataFrame([], "purchase_date date, orders bigint")
-    return days.select("purchase_date", F.col("orders").cast("bigint"))
+    days = rows.select(F.to_date(parse_timestamp("order_purchase_timestamp")).alias("purchase_date"))
+    return days.where(F.col("purchase_date").isNotNull()).groupBy("purchase_date").agg(F.count("*").alias("orders"))
 
 
 def stream_review_scores(spark: SparkSession, data_dir: str, state: str | None = None,
@@ -155,14 +114,7 @@ def stream_review_scores(spark: SparkSession, data_dir: str, state: str | None =
     state = state or d_state
     checkpoint = checkpoint or f"{state}/_progress"
     keys = ["review_id", "order_id"]
-    ks = KeyedState(spark, state, keys)
-
-    def handle(batch: DataFrame, batch_id: int):
-        if not ks.applied(batch_id):
-            ks.commit(batch_id, last_per_key(batch.select(*keys, "review_score", FILE_COL, ROW_COL), keys, keep_order=True))
-
-    run_stream(feed_stream(spark, data_dir, "order_reviews"), handle, checkpoint)
-    current = ks.rows()
+    current = current_rows(spark, data_dir, "order_reviews", keys, [*keys, "review_score"], state, checkpoint)
     if current is None:
         return spark.createDataFrame([], "year_month string, reviews bigint, mean_score double")
     # Joined only now, so a review that came before its order counts as soon as the order is there.

@@ -1,7 +1,6 @@
 import pandas as pd
 
 from marketlens.plans import cleaning
-from marketlens.sources import keyed_state
 from marketlens.sources import writers as wr
 from marketlens.streaming import feeds
 from tests import brute
@@ -14,6 +13,9 @@ def test_committed_writes_replace_whole_and_keep_tags(spark, scratch):
     wr.write_committed(spark.range(5), p, tag="1")
     assert wr.read_committed(spark, p).count() == 5
     assert wr.committed_tags(spark, p) == {"0", "1"}
+    # A batch that was written again after a stop counts once.
+    wr.write_committed(spark.range(5), p, tag="1")
+    assert wr.read_batches(spark, p).count() == 8
 
 
 def test_upsert_is_idempotent_and_equals_last_rows(spark, data_root, scratch):
@@ -60,13 +62,12 @@ def test_stream_late_orders_match_running_mark(spark, data_root, scratch):
     assert sorted(got.lateness_seconds) == sorted((mark - p)[late].dt.total_seconds().astype(int))
 
 
-def test_streams_over_several_arriving_files_with_compaction(spark, data_root, scratch, monkeypatch):
+def test_streams_over_several_arriving_files(spark, data_root, scratch):
     raw = brute.read(f"{data_root}/odd", "market_orders")
     feed = scratch + "/feed"
     import os
     import time
     os.makedirs(feed + "/market_orders.parquet")
-    monkeypatch.setattr(keyed_state, "COMPACT_EVERY", 2)
     parts = [raw[j * 900:(j + 1) * 900] for j in range(4)]
     seen = []
     for i, part in enumerate(parts):
