@@ -19,16 +19,24 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.llm.textarrays import LOWER, RangeHashes, pieces
+from marketlens.llm.textarrays import LOWER, RangeHashes, mix, pieces
 
+#: Pairs of equal q-grams in texts and items that are compared at once.
+MANY = 100_000
+#: Accented Latin, Greek and Cyrillic capitals in UTF-8: lead byte, first and last second byte.
+_CAPITALS = [(0xC3, 0x80, 0x9E), (0xCE, 0x91, 0xAB), (0xD0, 0x90, 0xAF)]
 _PLAIN = np.where((LOWER >= 97) & (LOWER <= 122) | (LOWER >= 48) & (LOWER <= 57) | (LOWER >= 128), LOWER, 32).astype(np.uint8)
 
 
 def plain_text(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Letters and digits in lower case, everything between them as one space; with each text's offsets."""
     out = _PLAIN[data]
-    capital = np.flatnonzero((out[:-1] == 0xC3) & (out[1:] >= 0x80) & (out[1:] <= 0x9E)) + 1
-    out[capital] += 32
+    for lead, low, high in _CAPITALS:
+        capital = np.flatnonzero((out[:-1] == lead) & (out[1:] >= low) & (out[1:] <= high)) + 1
+        carry = capital[out[capital] >= 0xA0]  # the small letter has the next lead byte
+        out[capital] += 32
+        out[carry] -= 64
+        out[carry - 1] += 1
     keep = out != 32
     keep[1:] |= keep[:-1] & (out[1:] == 32)
     keep[offsets[:-1][offsets[:-1] < len(out)]] = True
@@ -99,6 +107,22 @@ def _edits(index: Passages, text: np.ndarray, window: np.ndarray, sizes: np.ndar
     return out
 
 
+def _exact(index: Passages, text: np.ndarray, window: np.ndarray, sizes: np.ndarray, low: np.ndarray, width: int,
+           begin: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Whether text[begin:end] has each window unchanged at one of low..low + width - 1, by hash."""
+    out = np.zeros(len(window), bool)
+    if len(window):
+        longest = int(sizes.max())
+        distinct, which = np.unique(window, return_inverse=True)
+        copies = index.text[np.minimum(distinct[:, None] + np.arange(longest), len(index.text) - 1)]
+        wanted = RangeHashes(copies.ravel()).of(which * longest, which * longest + sizes)
+        hashes = RangeHashes(text)
+        for at in (low + step for step in range(width)):
+            inside = np.flatnonzero(~out & (at >= begin) & (at + sizes <= end))
+            out[inside] = hashes.of(at[inside], at[inside] + sizes[inside]) == wanted[inside]
+    return out
+
+
 def _windows_found(index: Passages, sizes: np.ndarray, budget: np.ndarray, text: np.ndarray, offsets: np.ndarray,
                    at: np.ndarray, place: np.ndarray) -> np.ndarray:
     """Rows (text number, item, edits), one per window that matches; at and place are of the q-grams that text and items share."""
@@ -132,9 +156,14 @@ def _windows_found(index: Passages, sizes: np.ndarray, budget: np.ndarray, text:
     window = np.arange(len(run)) + (low - upto + times)[run]
     source, item = np.divmod(pair[run], len(index.items))
     start = (band[run] - 2) * most - reach + window - index.begin[item]
-    edits = np.concatenate([np.zeros(0, int), *(
-        _edits(index, text, window[k:k + 2000], sizes[item[k:k + 2000]], budget[item[k:k + 2000]], start[k:k + 2000], 4 * most,
-               offsets[source[k:k + 2000]], offsets[source[k:k + 2000] + 1]) for k in range(0, len(run), 2000))])
+    exact = _exact(index, text, window, sizes[item], start, 4 * most, offsets[source], offsets[source + 1])
+    edits = np.where(exact, 0, budget[item] + 1)
+    pairs = source * len(index.text) + window
+    rest = np.flatnonzero(~np.isin(pairs, pairs[exact]))  # an exact copy settles a text's window
+    for k in range(0, len(rest), 2000):
+        part = rest[k:k + 2000]
+        edits[part] = _edits(index, text, window[part], sizes[item[part]], budget[item[part]], start[part], 4 * most,
+                             offsets[source[part]], offsets[source[part] + 1])
     good = edits <= budget[item]
     order = np.lexsort((edits[good], window[good], source[good]))
     rows, window = np.stack([source, item, edits])[:, good][:, order], window[good][order]
@@ -143,8 +172,24 @@ def _windows_found(index: Passages, sizes: np.ndarray, budget: np.ndarray, text:
     return rows[:, new]
 
 
+def _in_new_region(text: np.ndarray, offsets: np.ndarray, reach: int) -> np.ndarray:
+    """Marks the characters of regions of ``reach`` characters that don't start earlier in the same text as well."""
+    source = np.repeat(np.arange(len(offsets) - 1, dtype=np.uint64), np.diff(offsets))
+    hashes = RangeHashes(text).windows(reach)
+    whole = np.flatnonzero(np.arange(len(hashes)) + reach <= np.repeat(offsets[1:], np.diff(offsets))[:len(hashes)])
+    new = np.ones(len(text), bool)
+    new[whole] = False
+    new[whole[np.unique(hashes[whole] ^ mix(source[whole]), return_index=True)[1]]] = True
+    starts = np.concatenate([np.zeros(reach, int), np.cumsum(new)])
+    return starts[reach:] > starts[:-reach]
+
+
 def matches(index: Passages, text: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Rows (text number, item, edits): one per text and window of an item that it has within the window's budget."""
+    """Rows (text number, item, edits): one per text and window of an item that it has within the window's budget.
+
+    Where texts and items share very many q-grams, as when both repeat a word
+    for pages, equal regions of a text are searched once and texts a few at a time.
+    """
     none = np.zeros((3, 0), int)
     if not len(index.grams):
         return none
@@ -154,6 +199,16 @@ def matches(index: Passages, text: np.ndarray, offsets: np.ndarray) -> np.ndarra
     true = index.grams[np.minimum(found, len(index.grams) - 1)] == hashes[at]
     at, found = at[true], found[true]
     times = index.first[found + 1] - index.first[found]
+    if times.sum() > MANY:
+        middle = int(np.searchsorted(offsets, len(text) // 2, "right"))
+        middle = min(middle, len(offsets) - 2)
+        if middle > 0:
+            cut = offsets[middle]
+            second = matches(index, text[cut:], offsets[middle:] - cut)
+            second[0] += middle
+            return np.concatenate([matches(index, text[:cut], offsets[:middle + 1]), second], axis=1)
+        new = _in_new_region(text, offsets, int((index.sizes + index.edits).max()))[at]
+        at, found, times = at[new], found[new], times[new]
     upto = np.cumsum(times)
     place = index.place[np.repeat(index.first[found] - upto + times, times) + np.arange(times.sum())]
     return np.concatenate([none, *(_windows_found(index, sizes, budget, text, offsets, np.repeat(at, times), place)
@@ -166,7 +221,8 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, block: int = 20_000, **h
     ``docs`` needs doc_id and text, ``benchmark`` item_id and text; other columns
     are ignored.  Returns one row per document and item: doc_id, item_id,
     windows (of the item), found (windows that the document has) and edits (in
-    the closest of them).  Case, punctuation and spacing don't count.  Null and
+    the closest of them).  Lengths and edits count UTF-8 bytes.  Punctuation, spacing
+    and the case of Latin, Greek and Cyrillic letters don't count.  Null and
     empty texts match nothing, nor do items of under three q-grams' length.
     Repeated rows are reported each.
 

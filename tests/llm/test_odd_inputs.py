@@ -43,6 +43,36 @@ def test_a_million_spaces_and_thousands_of_hashes_take_seconds(spark, bpe):
     assert len(spans) == len(hashes) and time.time() - began < 60
 
 
+def found_passages(index, texts):
+    raw = [text.encode() for text in texts]
+    plain = decontamination.plain_text(np.frombuffer(b"".join(raw), np.uint8), np.cumsum([0, *map(len, raw)]))
+    return sorted(map(tuple, decontamination.matches(index, *plain).T.tolist()))
+
+
+def test_texts_that_repeat_a_word_for_pages_take_seconds_and_lose_no_passage(monkeypatch):
+    index = decontamination.passage_index([(1, "ha " * 80), (2, "they said " + "ha " * 20 + "and the story ends with a long walk home")])
+    began = time.time()
+    few, many = (found_passages(index, ["ha " * n, "", "ha " * n]) for n in (200, 300_000))
+    assert few == many and time.time() - began < 20
+    rng = np.random.default_rng(3)
+    for _ in range(5):
+        unit = "".join(rng.choice(list("abc "), 9))
+        items = [(k, "".join(rng.choice([unit, unit[:3], "x"], 20))) for k in range(3)]
+        texts = ["".join(rng.choice([unit] * 6 + [unit[:3], "y"], 40)) for _ in range(3)] + [items[0][1]]
+        index = decontamination.passage_index(items)
+        results = []
+        for pairs in (10 ** 12, 0):
+            monkeypatch.setattr(decontamination, "MANY", pairs)
+            results.append(found_passages(index, texts))
+        assert results[0] == results[1] != []
+
+
+def test_passages_in_capitals_are_found():
+    for item in ("Съешь же ещё этих мягких французских булок да выпей чаю", "Ξεσκεπάζω την ψυχοφθόρα βδελυγμία και φεύγω μακριά",
+                 "Où est né l'élève qui a réussi à l'école de la forêt brûlée"):
+        assert found_passages(decontamination.passage_index([(1, item)]), [item.upper()]) != []
+
+
 def test_empty_tables_give_empty_results(spark, bpe):
     none, some = table(spark, []), table(spark, ["one text", None])
     labels = spark.createDataFrame([], "doc_id long, toxic int")
