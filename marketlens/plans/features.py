@@ -50,7 +50,8 @@ def fill_with_median(df: DataFrame, cols: list[str], bounded: bool = True) -> tu
     return out, report
 
 
-def order_features(spark: SparkSession, data_dir: str, fanout: bool = True, fill: bool = True) -> DataFrame:
+def order_features(spark: SparkSession, data_dir: str, fanout: bool = True, fill: bool = True,
+                   purchase: bool = False) -> DataFrame:
     """One feature row per order with at least one line (see the module notes).
 
     The line-by-review fan-out is computed without materialising it: an
@@ -59,7 +60,9 @@ def order_features(spark: SparkSession, data_dir: str, fanout: bool = True, fill
     sums, counts are n × max(r, 1), and means are unchanged.  Lines and
     reviews are aggregated per order first and meet only as one row each,
     and every join is on ``order_id``, so one partitioning serves them all.
+    ``purchase`` keeps the purchase time as the last column.
     """
+    cols = [*FEATURE_COLUMNS, PURCHASE] if purchase else FEATURE_COLUMNS
     o = inp.current_orders(spark, data_dir, [PURCHASE, DELIVERED, ESTIMATE])
     lines = inp.order_lines(spark, data_dir, ["order_id", "product_id", "price", "freight_value"])
     prods = inp.first_products(spark, data_dir, SIZE_MEASURES)
@@ -81,13 +84,13 @@ def order_features(spark: SparkSession, data_dir: str, fanout: bool = True, fill
     agg = j.select("order_id", "delivery_time", "estimated_delivery_time", "delivery_diff",
                    F.col("review_score").cast("double"), F.col("review_delay").cast("double"),
                    (F.col("_price") * mult).alias("price"), "freight_value", *SIZE_MEASURES,
-                   (F.col("_n") * mult).cast("bigint").alias("items_count"))
-    agg = agg.select(*FEATURE_COLUMNS)
+                   (F.col("_n") * mult).cast("bigint").alias("items_count"), PURCHASE)
+    agg = agg.select(*cols)
     if fill:
         # The medians need the whole aggregate first; checkpointing it in the
         # shared folder keeps the joins from being planned and run again.
         agg, _ = fill_with_median(materialize(agg), MEDIAN_FILLED)
-    return agg.select(*FEATURE_COLUMNS)
+    return agg.select(*cols)
 
 
 # ------------------------------------------------------------- labels, splits

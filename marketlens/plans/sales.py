@@ -15,7 +15,7 @@ ENGLISH = "product_category_name_english"
 MART_KEYS = ["year_month", "category", "customer_state"]
 
 
-def _products_in_english(spark: SparkSession, data_dir: str) -> DataFrame:
+def products_in_english(spark: SparkSession, data_dir: str) -> DataFrame:
     """product_id and English category; null where category or name is missing."""
     products = inp.first_products(spark, data_dir, ["product_category_name"])
     # The lookup is a fixed-size dimension (one row per category key).
@@ -33,7 +33,7 @@ def mart_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     orders = inp.current_orders(spark, data_dir, ["customer_id", PURCHASE]).where(F.col(PURCHASE).isNotNull())
     orders = orders.join(inp.first_customers(spark, data_dir, ["customer_state"]), "customer_id", "left") \
         .select("order_id", year_month(PURCHASE).alias("year_month"), F.coalesce("customer_state", F.lit("Unknown")).alias("customer_state"))
-    per_order = lines.join(_products_in_english(spark, data_dir), "product_id", "left") \
+    per_order = lines.join(products_in_english(spark, data_dir), "product_id", "left") \
         .withColumn("category", F.coalesce("category", F.lit("Unknown"))).join(orders, "order_id") \
         .groupBy("order_id", *MART_KEYS).agg(F.count("*").alias("lines"), F.sum("price").alias("revenue"))
     # An order has few lines, so this window never holds a large group.
@@ -66,7 +66,7 @@ def categories_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
     no more of them than lines, and none is joined with other orders.
     """
     lines = inp.order_lines(spark, data_dir, ["order_id", "product_id"])
-    baskets = lines.join(_products_in_english(spark, data_dir).where("category is not null"), "product_id") \
+    baskets = lines.join(products_in_english(spark, data_dir).where("category is not null"), "product_id") \
         .groupBy("order_id").agg(F.array_sort(F.collect_set("category")).alias("held"))
     # One row per set of categories: what follows no longer grows with the orders.
     baskets = materialize(baskets.groupBy("held").agg(F.count("*").alias("n")))
