@@ -49,7 +49,7 @@ class ByteBpe:
     between them is encoded on its own.
     """
 
-    #: Stretches, and tokens of all of them, remembered per worker process before it starts afresh.
+    #: Stretches, and tokens of all of them, remembered within a task before it starts afresh.
     MOST, MOST_IDS = 300_000, 4_000_000
 
     def __init__(self, path: str):
@@ -69,9 +69,9 @@ class ByteBpe:
         self._opens[33:127] = True
         self._opens[0xC3:0xE1] = True
         self._opens[0xE4:0xF5] = True
-        self._forget()
+        self.forget()
 
-    def _forget(self) -> None:
+    def forget(self) -> None:
         self._known: dict[int, int] = {}
         self._ids, self._starts = array("I"), array("q", [0])
 
@@ -94,7 +94,7 @@ class ByteBpe:
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts one after another, and the offset of each text's run."""
         if len(self._known) > self.MOST or len(self._ids) > self.MOST_IDS:
-            self._forget()
+            self.forget()
         cut = np.zeros(len(data) + 1, bool)
         cut[:-2] = (data[:-1] == 32) & self._opens[data[1:]]
         raw = data.tobytes()
@@ -174,6 +174,9 @@ def document_pieces(docs: DataFrame, tokenizer_path: str, longest: int = 1024, e
                      pa.array(lengths, pa.int64()), pa.array(totals, pa.int64()), blobs,
                      pa.array(np.full(len(row), task), pa.int64()), pa.array(places, pa.int64())],
                     ["doc_id", "start", "length", "doc_tokens", "ids", "task", "place"])
+        # The worker process lives on for other jobs, so give the memory back.
+        encoder.forget()
+        pa.default_memory_pool().release_unused()
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
         run, "doc_id long, start long, length long, doc_tokens long, ids binary, task long, place long")
 
