@@ -157,3 +157,30 @@ def test_tuned_studies_over_small_grids(spark, monkeypatch):
     rows = modeling.satisfaction_leaderboard(spark, data).collect()
     assert {r.model for r in rows} == {"GradientBoosting", "SVM"}
     assert all(0 <= v <= 1 for r in rows for v in (r.accuracy, r.f1_score, r.roc_auc))
+
+
+def test_fourier_features_approximate_the_gaussian_kernel(spark):
+    from marketlens.ml import models as md
+    rng = np.random.default_rng(3)
+    x = rng.normal(size=(60, 4))
+    df = spark.createDataFrame([(i, [float(v) for v in row]) for i, row in enumerate(x)], "i int, x array<double>")
+    rows = df.select("i", md.rff_columns(F.col("x"), 4, 0.25, components=4000).alias("z")).orderBy("i").collect()
+    z = np.array([r.z for r in rows])
+    want = np.exp(-0.25 * ((x[:, None] - x[None, :]) ** 2).sum(axis=2))
+    assert z.shape == (60, 4000) and np.abs(z @ z.T - want).max() < 0.1
+
+
+def test_folds_cache_the_narrow_features_once(spark):
+    from marketlens.ml import models as md
+    from marketlens.ml import selection as sel
+    rng = np.random.default_rng(4)
+    df = spark.createDataFrame([(f"k{i}", float(a), float(b), i % 2) for i, (a, b) in enumerate(rng.normal(size=(90, 2)))],
+                               "k string, a double, b double, y int")
+    folds = sel.make_folds(df, "k", "y", ["a", "b"], 3, extra=lambda params, x: md.rff_columns(x, 2, 0.5))
+    assert [f.n_train for f in folds] == [60, 60, 60]
+    for f in folds:
+        assert len(f.train.first().features) == 100 and not f.train.is_cached
+        assert [len(c.first().features) for c in f.cached] == [2, 2] and all(c.is_cached for c in f.cached)
+    assert sorted(r.k for f in folds for r in f.valid.select("k").collect()) == sorted(r.k for r in df.collect())
+    sel.release(folds)
+    assert not any(c.is_cached for f in folds for c in f.cached)
